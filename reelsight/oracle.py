@@ -1,0 +1,5 @@
+"""DuckDB SQL stating the results of the jobs that SQL can express, keyed by
+job name.  The tables are registered as views under their own names; tests
+compare each job with its statement."""
+
+ORACLE_SQL: dict[str, str] = {}
