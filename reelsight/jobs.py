@@ -108,7 +108,7 @@ def language_label(spark: SparkSession, root: str) -> DataFrame:
 def topic_scores(spark: SparkSession, root: str) -> DataFrame:
     """Zero-shot scores of each stored video's title + description."""
     sn = F.from_json("payload", "snippet STRUCT<title: STRING, description: STRING>")["snippet"]
-    rows = T.raw_content(spark, root).where(F.col("source") == "youtube").select(
+    rows = T.spread(T.raw_content(spark, root).where(F.col("source") == "youtube")).select(
         "id", F.concat_ws(" ", F.coalesce(sn["title"], F.lit("")), F.coalesce(sn["description"], F.lit(""))).alias("text"))
     return inference.score_texts(rows, "text").drop("text")
 

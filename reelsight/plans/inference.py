@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from reelsight import rules
 from reelsight.functions import text
+from reelsight.sources.tables import spread
 
 # Frequent function words per language (public stop-word knowledge).
 STOP_WORDS = {
@@ -74,7 +75,7 @@ def language_label(textcol: Column, languages: Sequence[str] = ("en", "fr", "de"
 
 
 def label_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    return docs.select(id_col, language_label(F.col(text_col)).alias("language"))
+    return spread(docs).select(id_col, language_label(F.col(text_col)).alias("language"))
 
 
 # --- zero-shot topic scores ---------------------------------------------------------
@@ -135,7 +136,7 @@ def classify_videos(raw: DataFrame, labels: Sequence[str] = rules.CLASSIFIER_LAB
     ``ml_classification`` (topics above the threshold, the label->score map,
     the scorer name and the threshold)."""
     sn = F.from_json("payload", "snippet STRUCT<title: STRING, description: STRING>")["snippet"]
-    rows = raw.where(F.col("source") == source).select("id", "external_id", sn.alias("s"))
+    rows = spread(raw.where(F.col("source") == source)).select("id", "external_id", sn.alias("s"))
     joined = F.concat(F.coalesce(F.col("s.title"), F.lit("")), F.lit(" "), F.coalesce(F.col("s.description"), F.lit("")))
     scored = with_topic_scores(rows.select("id", "external_id", joined.alias("text")), F.col("text"), labels, threshold)
     return scored.select("id", "external_id", F.struct(

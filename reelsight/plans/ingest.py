@@ -98,11 +98,10 @@ def relevant_documents(pages: DataFrame, max_pages: int = 2, **rule_args) -> Dat
     return judge(attach_channel_stats(merged, pages), **rule_args)
 
 
-def plan_ingest(pages: DataFrame, stored: DataFrame, fetched_at: dt.datetime, max_pages: int = 2,
-                source: str = "youtube", **rule_args) -> DataFrame:
-    """New relevant documents not stored yet, as raw-table rows with
-    ``_filter_metadata`` and the trending flag spliced into the payload."""
-    judged = relevant_documents(pages, max_pages, **rule_args)
+def new_documents(judged: DataFrame, stored: DataFrame, fetched_at: dt.datetime, source: str = "youtube") -> DataFrame:
+    """Relevant judged documents whose key is not stored yet, as raw-table
+    rows with ``_filter_metadata`` and the trending flag spliced into the
+    payload."""
     stamp = F.lit(fetched_at.astimezone(dt.timezone.utc).isoformat())
     kept = judged.where(F.col("is_relevant"))
     with_meta = kept.withColumn("doc", add_json_key(F.col("doc"), "_filter_metadata",
@@ -117,24 +116,39 @@ def plan_ingest(pages: DataFrame, stored: DataFrame, fetched_at: dt.datetime, ma
     return sinks.new_rows(rows, stored_keys, ["source", "external_id"])
 
 
+def plan_ingest(pages: DataFrame, stored: DataFrame, fetched_at: dt.datetime, max_pages: int = 2,
+                source: str = "youtube", **rule_args) -> DataFrame:
+    """New relevant documents not stored yet (the whole plan, unstaged)."""
+    return new_documents(relevant_documents(pages, max_pages, **rule_args), stored, fetched_at, source)
+
+
 def ingest_run(pages: DataFrame, stored: DataFrame, raw_table_path: str, lake_path: str, staging_root: str,
-               fetched_at: dt.datetime | None = None, max_pages: int = 2, **rule_args) -> tuple[DataFrame, dict]:
-    """Run one ingest: stage the new rows once under ``staging_root``, append
-    them to the raw table and the raw lake, and return the staged rows with a
-    report (fetched, after-filter and inserted counts per program, and the
-    filter funnel)."""
+               fetched_at: dt.datetime | None = None, max_pages: int = 2, source: str = "youtube",
+               **rule_args) -> tuple[DataFrame, dict]:
+    """Run one ingest.
+
+    The judged documents are written once under ``staging_root`` (cutting the
+    lineage of the page parsing and joins); the new rows are derived from
+    them, staged too, and only then appended to the raw table and the raw
+    lake, so both sinks receive the same set even though the first append
+    changes what is stored.  Returns the stored rows and a report: fetched,
+    after-filter and inserted counts per program, the filter funnel, and five
+    sample keys."""
     fetched_at = fetched_at or dt.datetime.now(dt.timezone.utc)
     spark = pages.sparkSession
-    delta = plan_ingest(pages, stored, fetched_at, max_pages, **rule_args)
-    delta = sinks.with_insert_ids(delta, stored, F.lit(fetched_at.astimezone(dt.timezone.utc).strftime(
-        "%Y-%m-%d %H:%M:%S.%f")).cast("timestamp"))
-    staged_path = f"{staging_root.rstrip('/')}/ingest-{uuid.uuid4().hex[:12]}"
-    delta.write.mode("errorifexists").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    run = f"{staging_root.rstrip('/')}/ingest-{uuid.uuid4().hex[:12]}"
+    judged_cols = ["video_id", "program", "doc", "trending", "language", "category_name", "topics", "titled",
+                   "audio_ok", "language_ok", "category_ok", "topics_ok", "is_relevant", "__s"]
+    relevant_documents(pages, max_pages, **rule_args).select(*judged_cols).write.parquet(f"{run}/judged")
+    judged = spark.read.parquet(f"{run}/judged")
+
+    delta = new_documents(judged, stored, fetched_at, source)
+    stamp = F.lit(fetched_at.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+    sinks.with_insert_ids(delta, stored, stamp).write.parquet(f"{run}/new")
+    staged = spark.read.parquet(f"{run}/new")
     sinks.append_raw(staged, raw_table_path)
     sinks.write_raw_lake(staged, lake_path)
 
-    judged = relevant_documents(pages, max_pages, **rule_args)
     fetched = judged.groupBy("program").agg(F.count(F.lit(1)).alias("fetched"),
                                              F.count_if(F.col("is_relevant")).alias("after_filter"))
     inserted = staged.groupBy("program").agg(F.count(F.lit(1)).alias("inserted"))

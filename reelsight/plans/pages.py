@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsight.functions import payload
+from reelsight.sources.tables import spread
 
 PAGE_COLUMNS = ["run_id", "program", "kind", "request", "request_ord", "page_no", "landed_at", "body"]
 QUARANTINE_REASONS = ("unparsable", "error", "duplicate", "ok")
@@ -38,8 +39,10 @@ def page_items(pages: DataFrame) -> DataFrame:
     """One row per item of each page: the page envelope, ``item_pos``
     (0-based) and ``item`` (the item's JSON text)."""
     items = F.from_json("body", "items ARRAY<STRING>")["items"]
-    return pages.select(*[c for c in pages.columns if c != "body"], F.posexplode(items).alias("item_pos", "item")) \
-        .where(F.col("item").isNotNull())
+    exploded = pages.select(*[c for c in pages.columns if c != "body"], F.posexplode(items).alias("item_pos", "item"))
+    # A few landed pages hold many items: spread the item rows before the
+    # per-item parsing that follows.
+    return spread(exploded.where(F.col("item").isNotNull()))
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelsight import rules
 from reelsight.functions import text
+from reelsight.sources.tables import spread
 
 
 def category_name(category_id: Column, names: dict[str, str] = rules.CATEGORY_NAMES) -> Column:
@@ -92,7 +93,8 @@ def snippet_fields(payload_col: Column) -> DataFrame:
 
 def relevance_recheck(raw: DataFrame, source: str = "youtube") -> DataFrame:
     """Every stored video of ``source`` re-judged under the current rules."""
-    rows = raw.where(F.col("source") == source).select("id", "external_id", snippet_fields(F.col("payload")).alias("s"))
+    rows = spread(raw.where(F.col("source") == source)).select(
+        "id", "external_id", snippet_fields(F.col("payload")).alias("s"))
     judged = verdicts(rows, F.col("s.title"), F.col("s.description"), F.col("s.categoryId"),
                       F.col("s.defaultAudioLanguage"))
     return judged.select("id", "external_id", "language", "category_name", "language_ok", "category_ok",
@@ -101,7 +103,8 @@ def relevance_recheck(raw: DataFrame, source: str = "youtube") -> DataFrame:
 
 def keyword_topics(raw: DataFrame, source: str = "youtube") -> DataFrame:
     """Lexicon topics of each stored video by falling weighted score."""
-    rows = raw.where(F.col("source") == source).select("id", "external_id", snippet_fields(F.col("payload")).alias("s"))
+    rows = spread(raw.where(F.col("source") == source)).select(
+        "id", "external_id", snippet_fields(F.col("payload")).alias("s"))
     return text.with_keyword_topics(rows, F.col("s.title"), F.col("s.description")).select(
         "id", "external_id", "topics", "top_score")
 

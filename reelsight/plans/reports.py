@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelsight.functions import payload, text
 from reelsight.operators.dedup import top_rows_per_key
 from reelsight.operators.ranking import exact_median
+from reelsight.sources.tables import spread
 
 
 def trending_top_per_category(mart: DataFrame, k: int = 10) -> DataFrame:
@@ -82,7 +83,7 @@ def url_parts(raw: DataFrame, parameter: str = "utm_source", source: str = "yout
     """Links in descriptions (tokens containing '://' or starting 'www.'),
     split into host, path and one query parameter."""
     desc = F.get_json_object("payload", "$.snippet.description")
-    tokens = raw.where(F.col("source") == source).select(
+    tokens = spread(raw.where(F.col("source") == source)).select(
         "id", F.posexplode(text.whitespace_tokens(desc)).alias("pos", "url"))
     links = tokens.where(F.col("url").contains("://") | F.col("url").startswith("www."))
     return links.select("id", F.col("pos").cast("int"), "url", text.url_host(F.col("url")).alias("host"),
@@ -95,7 +96,7 @@ def stored_document_drift(raw: DataFrame, source: str = "youtube") -> DataFrame:
     latest (greatest fetched_at, id): copies, view change, title change.
     Both ends come from one map-side aggregate."""
     doc = F.from_json("payload", "snippet STRUCT<title: STRING>, statistics STRUCT<viewCount: STRING>")
-    rows = raw.where(F.col("source") == source).select(
+    rows = spread(raw.where(F.col("source") == source)).select(
         "external_id", "id", "fetched_at", doc.alias("d"))
     rows = rows.select("external_id", "id", "fetched_at", F.col("d.snippet.title").alias("title"),
                        payload.try_bigint(F.col("d.statistics.viewCount")).alias("views"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelsight import rules
 from reelsight.functions import metrics, payload
 from reelsight.operators.dedup import top_row_per_key
+from reelsight.sources.tables import spread
 
 DEFAULT_AS_OF = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 
@@ -74,8 +75,11 @@ def stage_videos(raw: DataFrame, as_of: dt.datetime | str | None = None, source:
     """The staging table: one typed row per stored video of ``source``."""
     now = as_of_literal(as_of)
     doc = payload.parse_video(F.col("payload"))
-    parsed = first_writes(raw.select("id", "source", "external_id", "fetched_at", "payload"), source).select(
-        F.col("external_id").alias("video_id"), "fetched_at", doc.alias("d"))
+    rows = spread(raw.where(F.col("source") == source).select("id", "source", "external_id", "fetched_at", "payload"))
+    # Parse before the dedupe shuffle: the shuffle then carries typed fields,
+    # not whole documents, and parsing runs in the scan tasks.
+    parsed = first_writes(rows.select("id", "source", "external_id", "fetched_at", doc.alias("d")), source).select(
+        F.col("external_id").alias("video_id"), "fetched_at", "d")
 
     sn = F.col("d.snippet")
     st = F.col("d.statistics")

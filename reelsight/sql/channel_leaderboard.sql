@@ -1,0 +1,6 @@
+-- The fifty channels with the most total views.
+SELECT CAST(row_number() OVER (ORDER BY total_views DESC, channel_id) AS INTEGER) AS rank, * FROM (
+  SELECT channel_id, count(*) AS videos, CAST(sum(view_count) AS BIGINT) AS total_views,
+         count(*) FILTER (WHERE is_trending) AS trending, max(views_per_hour) AS peak_vph
+  FROM (@engagement_features@) WHERE channel_id IS NOT NULL GROUP BY channel_id)
+ORDER BY total_views DESC, channel_id LIMIT 50

@@ -1,0 +1,4 @@
+-- Engagement and trending summary per content type and age bucket.
+SELECT content_type, age_bucket, count(*) AS videos, median(engagement_ratio_raw) AS median_ratio,
+       count(*) FILTER (WHERE is_trending) AS trending, CAST(sum(view_count) AS BIGINT) AS total_views
+FROM (@engagement_features@) GROUP BY 1, 2

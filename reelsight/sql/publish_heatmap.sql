@@ -1,0 +1,3 @@
+-- Videos and trending videos by publish weekday and hour (UTC, Sunday = 0).
+SELECT day_of_week, hour_of_day, count(*) AS videos, count(*) FILTER (WHERE is_trending) AS trending
+FROM (@engagement_features@) WHERE published_at IS NOT NULL GROUP BY 1, 2

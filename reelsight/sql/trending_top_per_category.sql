@@ -1,0 +1,6 @@
+-- Top ten trending videos per category by views per hour.
+SELECT category_id, rank, video_id, views_per_hour FROM (
+  SELECT category_id, video_id, views_per_hour,
+         CAST(row_number() OVER (PARTITION BY category_id ORDER BY views_per_hour DESC, video_id) AS INTEGER) AS rank
+  FROM (@engagement_features@) WHERE is_trending)
+WHERE rank <= 10

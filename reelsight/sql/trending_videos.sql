@@ -1,0 +1,4 @@
+-- Trending rows of the mart with their cohort and velocity evidence.
+SELECT video_id, category_id, channel_id, age_bucket, views_per_hour, vph_pct_in_category, vph_pct_in_channel,
+       engagement_ratio_raw, trending_reason
+FROM (@engagement_features@) WHERE is_trending
