@@ -42,42 +42,16 @@ def split_percent_rank(df: DataFrame, cohort: Sequence[str], value: str, out: st
     """Same result as :func:`window_percent_rank` without sorting a whole
     cohort in one task (see the module notes)."""
     keys = list(cohort)
-    v = F.col(value)
-    tied = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__tie"))
-
-    cuts = [i / slices for i in range(1, slices)]
-    bounds = tied.groupBy(*keys).agg(F.percentile_approx(value, cuts, 10_000).alias("__cuts"))
-    sliced = (
-        tied.join(bounds, on=[tied[k].eqNullSafe(bounds[k]) for k in keys], how="inner")
-        .select(*[tied[k] for k in keys], tied[value], "__tie",
-                F.when(v.isNull(), F.lit(slices))
-                .otherwise(F.size(F.filter("__cuts", lambda c: c < v))).alias("__slice"))
-    )
-
-    within = Window.partitionBy(*keys, "__slice").orderBy(F.col(value).asc_nulls_last())
-    ranked = sliced.withColumn(
-        "__below_in_slice",
-        F.coalesce(F.sum("__tie").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
-
-    per_slice = sliced.groupBy(*keys, "__slice").agg(F.sum("__tie").alias("__slice_rows"))
-    across = Window.partitionBy(*keys).orderBy("__slice")
-    offsets = per_slice.select(
-        *keys, "__slice",
-        F.coalesce(F.sum("__slice_rows").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("__below_slices"),
-        F.sum("__slice_rows").over(Window.partitionBy(*keys)).alias("__cohort_rows"),
-    )
-    value_rank = (
-        ranked.join(offsets, on=[ranked[k].eqNullSafe(offsets[k]) for k in keys] + [ranked["__slice"] == offsets["__slice"]])
-        .select(*[ranked[k] for k in keys], ranked[value],
-                F.when(offsets["__cohort_rows"] > 1,
-                       (offsets["__below_slices"] + ranked["__below_in_slice"]).cast("double")
-                       / (offsets["__cohort_rows"] - 1).cast("double"))
-                .otherwise(F.lit(0.0)).alias(out))
-    )
-    cond = [df[k].eqNullSafe(value_rank[k]) for k in keys] + [df[value].eqNullSafe(value_rank[value])]
-    return df.join(value_rank, on=cond, how="left").select(df["*"], value_rank[out])
+    ranks = value_ranks(df, keys, value, split=True, slices=slices)
+    renamed = {k: f"__r{i}" for i, k in enumerate(keys + [value])}
+    table = ranks.select(*[F.col(c).alias(renamed[c]) for c in keys + [value]],
+                         F.when(F.col("n") > 1, F.col("below").cast("double") / (F.col("n") - 1).cast("double"))
+                         .otherwise(F.lit(0.0)).alias(out))
+    cond = [F.col(c).eqNullSafe(F.col(renamed[c])) for c in keys + [value]]
+    joined = df.join(table, on=cond, how="left")
+    # A NULL value ranks after every non-null value of its cohort.
+    nulls_after = F.when(F.col(value).isNull(), F.lit(None))
+    return joined.select(*df.columns, F.coalesce(F.col(out), nulls_after).alias(out))
 
 
 def largest_cohorts(df: DataFrame, cohorts: Sequence[Sequence[str]]) -> list[int]:
@@ -131,23 +105,24 @@ def value_ranks(df: DataFrame, cohort: Sequence[str], value: str, split: bool =
                            F.coalesce(F.sum("ties").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("below"),
                            F.sum("ties").over(Window.partitionBy(*keys)).alias("n"))
     cuts = [i / slices for i in range(1, slices)]
-    bounds = tied.groupBy(*keys).agg(F.percentile_approx(value, cuts, 10_000).alias("__cuts"))
+    alias = {k: f"__b{i}" for i, k in enumerate(keys)}
+    bounds = tied.groupBy(*keys).agg(F.percentile_approx(value, cuts, 10_000).alias("__cuts")).select(
+        *[F.col(k).alias(alias[k]) for k in keys], "__cuts")
     v = F.col(value)
-    sliced = tied.join(bounds, on=[tied[k].eqNullSafe(bounds[k]) for k in keys]).select(
-        *[tied[k] for k in keys], tied[value], "ties", F.size(F.filter("__cuts", lambda c: c < v)).alias("__slice"))
+    sliced = tied.join(bounds, on=[F.col(k).eqNullSafe(F.col(alias[k])) for k in keys]).select(
+        *keys, value, "ties", F.size(F.filter("__cuts", lambda c: c < v)).alias("__slice"))
     within = Window.partitionBy(*keys, "__slice").orderBy(value)
     ranked = sliced.withColumn(
         "__below_in_slice", F.coalesce(F.sum("ties").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     per_slice = sliced.groupBy(*keys, "__slice").agg(F.sum("ties").alias("__rows"))
     across = Window.partitionBy(*keys).orderBy("__slice")
     offsets = per_slice.select(
-        *keys, "__slice",
+        *[F.col(k).alias(alias[k]) for k in keys], F.col("__slice").alias("__oslice"),
         F.coalesce(F.sum("__rows").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"),
         F.sum("__rows").over(Window.partitionBy(*keys)).alias("n"))
-    joined = ranked.join(offsets, on=[ranked[k].eqNullSafe(offsets[k]) for k in keys]
-                         + [ranked["__slice"] == offsets["__slice"]])
-    return joined.select(*[ranked[k] for k in keys], ranked[value], "ties",
-                         (F.col("__off") + F.col("__below_in_slice")).alias("below"), "n")
+    joined = ranked.join(offsets, on=[F.col(k).eqNullSafe(F.col(alias[k])) for k in keys]
+                         + [F.col("__slice") == F.col("__oslice")])
+    return joined.select(*keys, value, "ties", (F.col("__off") + F.col("__below_in_slice")).alias("below"), "n")
 
 
 def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median",

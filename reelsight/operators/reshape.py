@@ -132,5 +132,5 @@ def date_spine(spark: SparkSession, datepart: str, start: str, end: str) -> Data
         seq = F.sequence("s", "e", F.expr(f"interval {step}"))
     else:
         seq = F.sequence(F.col("s").cast("date"), F.col("e").cast("date"), F.expr(f"interval 1 {unit}"))
-    return bounds.select(F.explode(seq).cast("timestamp").alias(f"date_{unit}"), "e").where(
-        F.col(f"date_{unit}") < F.col("e")).select(f"date_{unit}")
+    periods = bounds.select(F.explode(seq).alias("p"), "e").select(F.col("p").cast("timestamp").alias(f"date_{unit}"), "e")
+    return periods.where(F.col(f"date_{unit}") < F.col("e")).select(f"date_{unit}")
