@@ -59,5 +59,7 @@ def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
     partitions than that (a small table stored as one Parquet row group).
     CPU-heavy row work (JSON parsing, text scoring) then uses every core.
     Large inputs already have more partitions and pass through unshuffled."""
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism * per_core
     return df.repartition(target) if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism else df
