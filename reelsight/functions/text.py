@@ -45,28 +45,33 @@ def keyword_weight(keyword: str) -> int:
     return 1 if n == 1 else 2 * n
 
 
-def topic_score_columns(lowered_text: Column, lexicon=rules.TOPIC_LEXICON) -> list[Column]:
-    """One integer score per lexicon topic: the summed weights of its
-    keywords found as substrings of the (lower-cased) text."""
-    out = []
-    for topic, keywords in lexicon:
-        score = F.lit(0)
-        for kw in dict.fromkeys(keywords):
-            score = score + F.when(lowered_text.contains(kw), F.lit(keyword_weight(kw))).otherwise(F.lit(0))
-        out.append(score)
-    return out
-
-
-def ranked_topics(scores: list[Column], lexicon=rules.TOPIC_LEXICON) -> Column:
-    """Array of ``struct(neg_score, ord, topic)`` for topics with score >= 1,
-    sorted by falling score then lexicon order.  Built without lambdas
-    (``array_compact`` + ``sort_array`` on the struct order), so it stays in
-    generated code."""
+def sql_string(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def topic_scores_sql(text_column: str, lexicon=rules.TOPIC_LEXICON) -> str:
+    """SQL for an array of one integer score per lexicon topic: the summed
+    weights of its keywords found as substrings of ``text_column``.  Built as
+    one expression string so the rule set costs one round trip to the JVM."""
+    per_topic = []
+    for _, keywords in lexicon:
+        terms = [f"IF(contains({text_column}, {sql_string(kw)}), {keyword_weight(kw)}, 0)"
+                 for kw in dict.fromkeys(keywords)]
+        per_topic.append("(" + " + ".join(terms) + ")")
+    return "array(" + ", ".join(per_topic) + ")"
+
+
+def ranked_topics_sql(scores_column: str, lexicon=rules.TOPIC_LEXICON) -> str:
+    """SQL for ``struct(neg_score, ord, topic)`` of topics with score >= 1,
+    sorted by falling score then lexicon order, without lambdas
+    (``array_compact`` + ``sort_array`` on the struct order)."""
     entries = [
-        F.when(sc >= 1, F.struct((-sc).alias("neg_score"), F.lit(i).alias("ord"), F.lit(topic).alias("topic")))
-        for i, ((topic, _), sc) in enumerate(zip(lexicon, scores))
+        f"IF({scores_column}[{i}] >= 1, named_struct('neg_score', -{scores_column}[{i}], 'ord', {i}, "
+        f"'topic', {sql_string(topic)}), NULL)"
+        for i, (topic, _) in enumerate(lexicon)
     ]
-    return F.sort_array(F.array_compact(F.array(*entries)))
+    return "sort_array(array_compact(array(" + ", ".join(entries) + ")))"
 
 
 def lowered_title_text(title: Column, description: Column) -> Column:
@@ -79,15 +84,16 @@ def with_keyword_topics(df: DataFrame, title: Column, description: Column, lexic
     """Add the weighted keyword topics (by falling score, ties in lexicon
     order) and the top score (0 when none).
 
-    The lower-cased text is its own column first: referenced by every
-    keyword test, it is computed once per row instead of once per keyword."""
-    low = "__kw_text"
-    staged = df.withColumn(low, lowered_title_text(title, description))
-    ranked = staged.withColumn("__kw_ranked", ranked_topics(topic_score_columns(F.col(low), lexicon), lexicon))
+    The lower-cased text and the score array are their own columns: each is
+    referenced many times below, so Spark computes them once per row instead
+    of once per keyword."""
+    staged = df.withColumn("__kw_text", lowered_title_text(title, description))
+    scored = staged.withColumn("__kw_scores", F.expr(topic_scores_sql("__kw_text", lexicon)))
+    ranked = scored.withColumn("__kw_ranked", F.expr(ranked_topics_sql("__kw_scores", lexicon)))
     r = F.col("__kw_ranked")
     return ranked.withColumn(topics_col, F.coalesce(r["topic"], F.array().cast("array<string>"))) \
         .withColumn(score_col, F.coalesce(-F.try_element_at(r, F.lit(1))["neg_score"], F.lit(0)).cast("int")) \
-        .drop(low, "__kw_ranked")
+        .drop("__kw_text", "__kw_scores", "__kw_ranked")
 
 
 def url_host(url: Column) -> Column:

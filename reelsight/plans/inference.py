@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from reelsight import rules
 from reelsight.functions import text
+from reelsight.functions.text import sql_string
 from reelsight.sources.tables import spread
 
 # Frequent function words per language (public stop-word knowledge).
@@ -46,36 +47,37 @@ SIGNATURES = {
 }
 
 
-def _occurrences(lowered: Column, needle: str) -> Column:
-    return ((F.length(lowered) - F.length(F.replace(lowered, F.lit(needle), F.lit("")))) / len(needle))
+def _occurrences_sql(column: str, needle: str) -> str:
+    return f"((length({column}) - length(replace({column}, {sql_string(needle)}, ''))) / {len(needle)})"
 
 
-def _member_of(words: Sequence[str]):
-    listed = list(words)
-    return lambda t: t.isin(listed)
-
-
-def language_label(textcol: Column, languages: Sequence[str] = ("en", "fr", "de", "es"),
-                   signature_weight: float = 0.25) -> Column:
-    """ISO 639-1 code of the best-scoring language, ``unknown`` when the text
-    is NULL, blank or has no evidence.  Deterministic for equal texts."""
-    lowered = F.lower(F.coalesce(textcol, F.lit("")))
-    tokens = text.whitespace_tokens(F.regexp_replace(lowered, r"[^\p{L}\s'-]", " "))
-    scores = []
+def _language_scores_sql(tokens: str, lowered: str, languages: Sequence[str], signature_weight: float) -> str:
+    entries = []
     for lang in languages:
-        words = F.size(F.filter(tokens, _member_of(STOP_WORDS[lang])))
-        sig = F.lit(0.0)
-        for s in SIGNATURES[lang]:
-            sig = sig + _occurrences(lowered, s)
-        score = words.cast("double") + F.lit(signature_weight) * sig
-        scores.append(F.struct(score.alias("score"), F.lit(lang).alias("lang")))
-    best = F.array_max(F.array(*scores))
-    return F.when(F.trim(lowered) == "", F.lit("unknown")).when(best["score"] <= 0, F.lit("unknown")) \
-        .otherwise(best["lang"])
+        words = ", ".join(sql_string(w) for w in STOP_WORDS[lang])
+        sig = " + ".join(_occurrences_sql(lowered, x) for x in SIGNATURES[lang])
+        score = f"(size(filter({tokens}, t -> t IN ({words}))) + {signature_weight} * ({sig}))"
+        entries.append(f"named_struct('score', CAST({score} AS DOUBLE), 'lang', {sql_string(lang)})")
+    return "array_max(array(" + ", ".join(entries) + "))"
+
+
+def with_language(df: DataFrame, text_col: Column, out: str = "language",
+                  languages: Sequence[str] = ("en", "fr", "de", "es"), signature_weight: float = 0.25) -> DataFrame:
+    """Add the ISO 639-1 code of the best-scoring language, ``unknown`` when
+    the text is NULL, blank or has no evidence.  Deterministic for equal
+    texts, whatever the partitioning."""
+    staged = df.withColumn("__lang_low", F.lower(F.coalesce(text_col, F.lit("")))).withColumn(
+        "__lang_tokens", text.whitespace_tokens(F.regexp_replace(F.col("__lang_low"), r"[^\p{L}\s'-]", " ")))
+    best = staged.withColumn("__lang_best", F.expr(
+        _language_scores_sql("__lang_tokens", "__lang_low", languages, signature_weight)))
+    label = (F.when(F.trim(F.col("__lang_low")) == "", F.lit("unknown"))
+             .when(F.col("__lang_best.score") <= 0, F.lit("unknown"))
+             .otherwise(F.col("__lang_best.lang")))
+    return best.withColumn(out, label).drop("__lang_low", "__lang_tokens", "__lang_best")
 
 
 def label_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    return spread(docs).select(id_col, language_label(F.col(text_col)).alias("language"))
+    return with_language(spread(docs).select(id_col, text_col), F.col(text_col)).select(id_col, "language")
 
 
 # --- zero-shot topic scores ---------------------------------------------------------
@@ -100,19 +102,17 @@ def with_topic_scores(df: DataFrame, text_col: Column, labels: Sequence[str] = r
     so no lambda re-evaluates the keyword tests."""
     staged = df.withColumn("__low", F.lower(F.coalesce(text_col, F.lit("")))).withColumn(
         "__sample", F.substring(F.coalesce(text_col, F.lit("")), 1, 100))
-    low = F.col("__low")
     evidence = []
     for label in labels:
-        ev = F.lit(0.0)
-        for kw in dict.fromkeys(_label_keywords(label)):
-            ev = ev + F.when(low.contains(kw), F.lit(float(text.keyword_weight(kw)))).otherwise(F.lit(0.0))
-        evidence.append(F.exp(ev / temperature))
-    total = evidence[0]
-    for e in evidence[1:]:
-        total = total + e
-    entries = [F.struct((-(e / total)).alias("neg"), F.lit(i).alias("ord"), F.lit(lbl).alias("label"),
-                        (e / total).alias("score")) for i, (lbl, e) in enumerate(zip(labels, evidence))]
-    scored = staged.withColumn("__blank", F.trim(low) == "").withColumn("__sorted", F.sort_array(F.array(*entries)))
+        terms = [f"IF(contains(__low, {sql_string(kw)}), {float(text.keyword_weight(kw))}, 0.0)"
+                 for kw in dict.fromkeys(_label_keywords(label))]
+        evidence.append(f"exp(({' + '.join(terms)}) / {float(temperature)})")
+    with_ev = staged.withColumn("__ev", F.expr("array(" + ", ".join(evidence) + ")"))
+    total = " + ".join(f"__ev[{i}]" for i in range(len(labels)))
+    entries = [f"named_struct('neg', -__ev[{i}] / ({total}), 'ord', {i}, 'label', {sql_string(lbl)}, "
+               f"'score', __ev[{i}] / ({total}))" for i, lbl in enumerate(labels)]
+    scored = with_ev.withColumn("__blank", F.trim(F.col("__low")) == "").withColumn(
+        "__sorted", F.expr("sort_array(array(" + ", ".join(entries) + "))"))
     srt = F.col("__sorted")
     blank = F.col("__blank")
     return scored.select(

@@ -21,7 +21,7 @@ from reelsight.sources.tables import spread
 
 def category_name(category_id: Column, names: dict[str, str] = rules.CATEGORY_NAMES) -> Column:
     """Category id to name; missing or unmapped is ``Unknown``."""
-    lookup = F.create_map(*[F.lit(x) for kv in names.items() for x in kv])
+    lookup = F.expr("map(" + ", ".join(f"{text.sql_string(k)}, {text.sql_string(v)}" for k, v in names.items()) + ")")
     return F.coalesce(F.try_element_at(lookup, category_id), F.lit("Unknown"))
 
 
