@@ -40,6 +40,12 @@ def stage_videos(spark: SparkSession, root: str) -> DataFrame:
     return staging.publish_staging(staging.stage_videos(T.raw_content(spark, root), AS_OF))
 
 
+def staging_parse_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Stored first-write rows whose counters or publish time did not parse,
+    one row per bad field: the staging job's data-repair worklist."""
+    return staging.parse_issues(T.raw_content(spark, root))
+
+
 def engagement_features(spark: SparkSession, root: str) -> DataFrame:
     return _mart(spark, root)
 
@@ -148,6 +154,24 @@ def quarantine_bad_pages(spark: SparkSession, root: str) -> DataFrame:
     return pages.quarantine_pages(T.api_pages(spark, root), f"{base}/quarantine", f"{base}/clean")
 
 
+def filter_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Relevance funnel over every merged candidate of the landed pages:
+    total, untitled, language / category / topic failures, passed, pass %."""
+    return relevance.filter_funnel(ingest.relevant_documents(T.api_pages(spark, root)))
+
+
+def ingest_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per discovery program: candidates fetched, relevant after the filter,
+    and new (not yet stored) videos an ingest of the landed pages would add."""
+    landed, stored = T.api_pages(spark, root), T.raw_content(spark, root)
+    judged = ingest.relevant_documents(landed)
+    fetched = judged.groupBy("program").agg(F.count(F.lit(1)).alias("fetched"),
+                                             F.count_if(F.col("is_relevant")).alias("after_filter"))
+    new = ingest.new_documents(judged, stored, AS_OF).groupBy("program").agg(F.count(F.lit(1)).alias("new_videos"))
+    return fetched.join(new, "program", "left").select(
+        "program", "fetched", "after_filter", F.coalesce(F.col("new_videos"), F.lit(0)).alias("new_videos"))
+
+
 def ingest_run(spark: SparkSession, root: str) -> DataFrame:
     """One ingest replay into a fresh raw-table folder and lake folder; the
     stored keys are the existing raw table plus anything already appended."""
