@@ -1,0 +1,16 @@
+-- Failure counts of the thirteen declared checks over the raw, staging and mart tables.
+WITH stg AS (@stage_videos@), mart AS (@engagement_features@)
+SELECT 'raw_content.source.not_null' AS check_name, count(*) FILTER (WHERE source IS NULL) AS failures FROM raw_content
+UNION ALL SELECT 'raw_content.external_id.not_null', count(*) FILTER (WHERE external_id IS NULL) FROM raw_content
+UNION ALL SELECT 'raw_content.payload.not_null', count(*) FILTER (WHERE payload IS NULL) FROM raw_content
+UNION ALL SELECT 'stg_youtube.video_id.unique', count(*) FROM (SELECT video_id FROM stg WHERE video_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'stg_youtube.video_id.not_null', count(*) FILTER (WHERE video_id IS NULL) FROM stg
+UNION ALL SELECT 'stg_youtube.published_at.not_null', count(*) FILTER (WHERE published_at IS NULL) FROM stg
+UNION ALL SELECT 'stg_youtube.view_count.not_null', count(*) FILTER (WHERE view_count IS NULL) FROM stg
+UNION ALL SELECT 'stg_youtube.engagement_rate.accepted_range', count(*) FILTER (WHERE engagement_rate < 0) FROM stg
+UNION ALL SELECT 'stg_youtube.engagement_ratio_raw.accepted_range', count(*) FILTER (WHERE engagement_ratio_raw < 0) FROM stg
+UNION ALL SELECT 'features_content_engagement.video_id.unique', count(*) FROM (SELECT video_id FROM mart WHERE video_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'features_content_engagement.video_id.not_null', count(*) FILTER (WHERE video_id IS NULL) FROM mart
+UNION ALL SELECT 'features_content_engagement.engagement_tier.accepted_values',
+  count(*) FILTER (WHERE engagement_tier IS NOT NULL AND engagement_tier NOT IN ('high', 'medium', 'low', 'very_low')) FROM mart
+UNION ALL SELECT 'features_content_engagement.is_trending.not_null', count(*) FILTER (WHERE is_trending IS NULL) FROM mart
