@@ -67,7 +67,8 @@ def publish_heatmap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def engagement_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    return reports.engagement_by_segment(_mart(spark, root))
+    raw = T.raw_content(spark, root)
+    return reports.engagement_by_segment(features.engagement_features(raw, AS_OF), features.input_rows(raw))
 
 
 def approx_velocity_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -77,11 +77,17 @@ def max_window_rows(df: DataFrame) -> int:
 
 
 def cohort_percent_ranks(df: DataFrame, specs: Sequence[tuple[Sequence[str], str, str]],
-                         limit: int | None = None) -> DataFrame:
+                         limit: int | None = None, row_bound: int | None = None) -> DataFrame:
     """Add one percentile-rank column per ``(cohort, value, out)`` spec, each by
     the plain window when its largest cohort fits ``limit`` rows, else by the
-    split plan.  The sizes are measured in one aggregate pass."""
+    split plan.  ``row_bound`` (an upper bound on the rows of ``df``, such as a
+    metadata-only count of its input) settles small inputs without a pass;
+    otherwise the cohort sizes are measured in one aggregate pass."""
     limit = max_window_rows(df) if limit is None else limit
+    if row_bound is not None and row_bound <= limit:
+        for cohort, value, out in specs:
+            df = window_percent_rank(df, cohort, value, out)
+        return df
     largest = largest_cohorts(df, [list(c) for c, _, _ in specs])
     for (cohort, value, out), biggest in zip(specs, largest):
         if biggest <= limit:
@@ -126,11 +132,14 @@ def value_ranks(df: DataFrame, cohort: Sequence[str], value: str, split: bool =
 
 
 def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median",
-                 limit: int | None = None) -> DataFrame:
+                 limit: int | None = None, row_bound: int | None = None) -> DataFrame:
     """Exact median per group (mean of the two middle values for an even
-    count), without collecting a group's values in one task: the values at
-    the two middle ranks are picked from :func:`value_ranks`."""
+    count).  When ``row_bound`` shows every group fits one task, Spark's exact
+    ``median`` aggregate is used; otherwise the values at the two middle ranks
+    are picked from :func:`value_ranks`, so no task holds a whole group."""
     limit = max_window_rows(df) if limit is None else limit
+    if row_bound is not None and row_bound <= limit:
+        return df.groupBy(*group).agg(F.median(value).alias(out))
     biggest = largest_cohorts(df, [list(group)])[0]
     ranks = value_ranks(df, group, value, split=biggest > limit)
     lo = F.floor((F.col("n") - 1) / 2)
