@@ -173,6 +173,59 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
         "program", "fetched", "after_filter", F.coalesce(F.col("new_videos"), F.lit(0)).alias("new_videos"))
 
 
+def search_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Video ids found by the search terms (first page cap 10), first seen wins."""
+    return ingest.program_candidates(T.api_pages(spark, root), "keywords", 10)
+
+
+def channel_upload_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Video ids from the competitors' upload playlists, with the channel each
+    seed handle resolves to (NULL for unknown handles), first seen wins."""
+    landed = T.api_pages(spark, root)
+    found = ingest.program_candidates(landed, "competitors", 10)
+    handles = pages.resolve_handles(T.channel_seeds(spark, root), landed).select(
+        F.lower("handle").alias("__h"), "channel_id")
+    return found.join(handles, F.lower(pages.normalize_handle(F.col("request"))) == F.col("__h"), "left").drop("__h")
+
+
+def trending_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Video ids on the regional charts (regions upper-cased), first seen wins."""
+    return ingest.program_candidates(T.api_pages(spark, root), "trending", 10)
+
+
+def hydrate(spark: SparkSession, root: str) -> DataFrame:
+    """Discovered search and upload ids with their latest landed documents."""
+    return ingest.hydrate(T.api_pages(spark, root)).select("video_id", F.col("doc").alias("payload"))
+
+
+def attach_channel_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Hydrated documents with ``_channel_metadata`` from the latest channel details."""
+    landed = T.api_pages(spark, root)
+    docs = ingest.hydrate(landed)
+    return ingest.attach_channel_stats(docs, landed).select("video_id", F.col("doc").alias("payload"))
+
+
+def merge_programs(spark: SparkSession, root: str) -> DataFrame:
+    """One candidate per id across programs (keywords, then competitors, then
+    trending), with the chart flag OR-ed over all programs."""
+    return ingest.merge_programs(ingest.candidates(T.api_pages(spark, root))).select("video_id", "program", "trending")
+
+
+def relevance_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Merged, enriched candidates that pass the relevance rules, with their verdict fields."""
+    judged = ingest.relevant_documents(T.api_pages(spark, root))
+    return judged.where(F.col("is_relevant")).select("video_id", "program", "trending", "language", "category_name",
+                                                     "topics")
+
+
+def skip_recent(spark: SparkSession, root: str) -> DataFrame:
+    """Stored YouTube keys fetched in the 7 days before the as-of time: an
+    ingest can skip them."""
+    raw = T.raw_content(spark, root)
+    since = staging.as_of_literal(AS_OF) - F.expr("INTERVAL 7 DAYS")
+    return raw.where((F.col("source") == "youtube") & (F.col("fetched_at") >= since)).select("external_id").distinct()
+
+
 def ingest_run(spark: SparkSession, root: str) -> DataFrame:
     """One ingest replay into a fresh raw-table folder and lake folder; the
     stored keys are the existing raw table plus anything already appended."""
@@ -220,6 +273,14 @@ def column_values(spark: SparkSession, root: str) -> DataFrame:
     return reshape.column_values(T.snapshots(spark, root), "external_id", 100)
 
 
+def date_spine(spark: SparkSession, root: str) -> DataFrame:
+    """Every UTC day from the first snapshot day up to, not including, the last."""
+    bounds = T.snapshots(spark, root).agg(F.min(F.to_date("fetched_at")).alias("s"),
+                                          F.max(F.to_date("fetched_at")).alias("e"))
+    return bounds.select(F.explode(F.sequence("s", "e")).alias("date_day"), "e").where(
+        F.col("date_day") < F.col("e")).select("date_day")
+
+
 def surrogate_key(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.snapshot_keys(T.snapshots(spark, root))
 
@@ -255,6 +316,12 @@ def audio_retention(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.audio_candidates(objects)
 
 
+def raw_lake_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw-lake object under raw/youtube/ with its video id and audio
+    language; bodies that are not JSON objects are flagged, not dropped."""
+    return maintenance.raw_lake_scan(T.lake_objects(spark, root))
+
+
 def lake_inventory(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.lake_inventory(T.lake_objects(spark, root), "raw/youtube/", True)
 

@@ -27,6 +27,25 @@ from reelsight.sources import sinks
 PROGRAM_PRIORITY = {"keywords": 0, "competitors": 1, "trending": 2}
 
 
+def program_candidates(pages: DataFrame, program: str, max_pages: int = 10) -> DataFrame:
+    """Ids one discovery program found within the page cap, first seen wins
+    (by request order, page, item position), with where they were found.
+    For the chart the request (a region code) is upper-cased."""
+    found = discovered_ids(pages).where((F.col("program") == program) & (F.col("page_no") <= max_pages))
+    firsts = first_seen(found, "video_id", [F.col("landed_at"), F.col("request_ord"), F.col("page_no"),
+                                            F.col("item_pos")])
+    request = F.upper(F.trim("request")) if program == "trending" else F.col("request")
+    return firsts.select("video_id", request.alias("request"), "request_ord", "page_no", "item_pos", "landed_at")
+
+
+def hydrate(pages: DataFrame, max_pages: int = 2) -> DataFrame:
+    """Search and upload ids with their full documents from the detail pages;
+    ids without details vanish."""
+    found = discovered_ids(pages).where((F.col("program") != "trending") & (F.col("page_no") <= max_pages))
+    ids = found.select("video_id").distinct()
+    return ids.join(video_details(pages), "video_id")
+
+
 def video_details(pages: DataFrame) -> DataFrame:
     """Latest-landed document per video id from video-detail pages."""
     items = page_items(usable_pages(pages).where(F.col("kind") == "videos"))

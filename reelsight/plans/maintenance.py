@@ -128,6 +128,17 @@ def audio_retention(objects: DataFrame, out_path: str | None = None, dry_run: bo
     return report
 
 
+def raw_lake_scan(objects: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
+    """Objects under ``prefix``: ``key, parsable, video_id, audio_language``.
+    A body that does not parse as a JSON object has ``parsable`` false."""
+    rows = objects.where(F.col("key").startswith(prefix))
+    parsable = F.coalesce(F.json_object_keys("body").isNotNull(), F.lit(False))
+    return rows.select(
+        "key", parsable.alias("parsable"),
+        F.when(parsable, payload.video_id(F.get_json_object("body", "$.id"))).alias("video_id"),
+        F.when(parsable, F.get_json_object("body", "$.snippet.defaultAudioLanguage")).alias("audio_language"))
+
+
 # --- listings ---------------------------------------------------------------------
 
 def lake_inventory(objects: DataFrame, prefix: str = RAW_PREFIX, recursive: bool = True) -> DataFrame:
