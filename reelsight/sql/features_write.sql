@@ -1,0 +1,4 @@
+-- Rows and distinct videos per exported publish-day partition.
+SELECT coalesce(strftime(timezone('UTC', published_at), '%Y-%m-%d'), 'unknown') AS dt, count(*) AS row_count,
+       count(DISTINCT video_id) AS video_count
+FROM (@engagement_features@) GROUP BY 1
