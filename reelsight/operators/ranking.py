@@ -71,6 +71,16 @@ def largest_cohorts(df: DataFrame, cohorts: Sequence[Sequence[str]]) -> list[int
     return [int(got.get(i) or 0) for i in ids]
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder before it is read twice (once
+    to measure cohorts, once to rank), so the input is computed once and the
+    lineage is cut."""
+    from reelsight.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def max_window_rows(df: DataFrame) -> int:
     conf = df.sparkSession.conf.get(MAX_WINDOW_ROWS_CONF, None)
     return int(conf) if conf else DEFAULT_MAX_WINDOW_ROWS
@@ -88,6 +98,7 @@ def cohort_percent_ranks(df: DataFrame, specs: Sequence[tuple[Sequence[str], str
         for cohort, value, out in specs:
             df = window_percent_rank(df, cohort, value, out)
         return df
+    df = materialize(df)
     largest = largest_cohorts(df, [list(c) for c, _, _ in specs])
     for (cohort, value, out), biggest in zip(specs, largest):
         if biggest <= limit:
@@ -140,6 +151,7 @@ def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "me
     limit = max_window_rows(df) if limit is None else limit
     if row_bound is not None and row_bound <= limit:
         return df.groupBy(*group).agg(F.median(value).alias(out))
+    df = materialize(df)
     biggest = largest_cohorts(df, [list(group)])[0]
     ranks = value_ranks(df, group, value, split=biggest > limit)
     lo = F.floor((F.col("n") - 1) / 2)
