@@ -9,6 +9,7 @@ and return what they wrote, so every run is independent and repeatable.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,72 +25,99 @@ from reelsight.streaming import ingest as stream_ing
 from reelsight.streaming import snapshots as stream_snap
 
 AS_OF = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
+
+
+def job(fn):
+    """Mark a job: all stored timestamps are UTC, so the session time zone is
+    pinned to UTC before the job's plan is built (days, hours and weekdays are
+    then UTC ones whatever the session default was)."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        return fn(spark, root)
+
+    return run
 PROGRAMS = ("keywords", "competitors", "trending")
 PAGE_KINDS = ("search", "channels", "playlistItems", "chart", "videos")
 
 
+@job
 def _mart(spark: SparkSession, root: str) -> DataFrame:
     return features.engagement_features(T.raw_content(spark, root), AS_OF)
 
 
 # --- staging, mart and trend reports ------------------------------------------
 
+@job
 def stage_videos(spark: SparkSession, root: str) -> DataFrame:
     """Staging rows; published as the ``stg_youtube`` view.  Parse failures
     are available from :func:`reelsight.plans.staging.parse_issues`."""
     return staging.publish_staging(staging.stage_videos(T.raw_content(spark, root), AS_OF))
 
 
+@job
 def staging_parse_issues(spark: SparkSession, root: str) -> DataFrame:
     """Stored first-write rows whose counters or publish time did not parse,
     one row per bad field: the staging job's data-repair worklist."""
     return staging.parse_issues(T.raw_content(spark, root))
 
 
+@job
 def engagement_features(spark: SparkSession, root: str) -> DataFrame:
     return _mart(spark, root)
 
 
+@job
 def trending_videos(spark: SparkSession, root: str) -> DataFrame:
     return features.trending_videos(_mart(spark, root))
 
 
+@job
 def trending_top_per_category(spark: SparkSession, root: str) -> DataFrame:
     return reports.trending_top_per_category(_mart(spark, root))
 
 
+@job
 def channel_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return reports.channel_leaderboard(_mart(spark, root))
 
 
+@job
 def publish_heatmap(spark: SparkSession, root: str) -> DataFrame:
     return reports.publish_heatmap(_mart(spark, root))
 
 
+@job
 def engagement_by_segment(spark: SparkSession, root: str) -> DataFrame:
     raw = T.raw_content(spark, root)
     return reports.engagement_by_segment(features.engagement_features(raw, AS_OF), features.input_rows(raw))
 
 
+@job
 def approx_velocity_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_velocity_quantiles(_mart(spark, root))
 
 
+@job
 def tag_frequency(spark: SparkSession, root: str) -> DataFrame:
     return reports.tag_frequency(staging.stage_videos(T.raw_content(spark, root), AS_OF))
 
 
+@job
 def topic_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     raw = T.raw_content(spark, root)
     first = staging.first_writes(raw)
     return reports.topic_daily_volume(staging.stage_videos(raw, AS_OF), relevance.keyword_topics(first))
 
 
+@job
 def features_write(spark: SparkSession, root: str) -> DataFrame:
     """Export the mart to a fresh lake folder, all publish days."""
     return export.features_write(_mart(spark, root), scratch_path(spark, "features"))
 
 
+@job
 def dq_suite(spark: SparkSession, root: str) -> DataFrame:
     raw = T.raw_content(spark, root)
     staged = staging.stage_videos(raw, AS_OF)
@@ -100,18 +128,22 @@ def dq_suite(spark: SparkSession, root: str) -> DataFrame:
 
 # --- relevance and labelling ----------------------------------------------------
 
+@job
 def relevance_recheck(spark: SparkSession, root: str) -> DataFrame:
     return relevance.relevance_recheck(T.raw_content(spark, root))
 
 
+@job
 def keyword_topics(spark: SparkSession, root: str) -> DataFrame:
     return relevance.keyword_topics(T.raw_content(spark, root))
 
 
+@job
 def language_label(spark: SparkSession, root: str) -> DataFrame:
     return inference.label_documents(T.documents(spark, root))
 
 
+@job
 def topic_scores(spark: SparkSession, root: str) -> DataFrame:
     """Zero-shot scores of each stored video's title + description."""
     sn = F.from_json("payload", "snippet STRUCT<title: STRING, description: STRING>")["snippet"]
@@ -120,47 +152,57 @@ def topic_scores(spark: SparkSession, root: str) -> DataFrame:
     return inference.score_texts(rows, "text").drop("text")
 
 
+@job
 def classify_videos(spark: SparkSession, root: str) -> DataFrame:
     return inference.classify_videos(T.raw_content(spark, root))
 
 
+@job
 def url_parts(spark: SparkSession, root: str) -> DataFrame:
     return reports.url_parts(T.raw_content(spark, root))
 
 
+@job
 def stored_document_drift(spark: SparkSession, root: str) -> DataFrame:
     return reports.stored_document_drift(T.raw_content(spark, root))
 
 
 # --- landed pages ------------------------------------------------------------------
 
+@job
 def seed_lists(spark: SparkSession, root: str) -> DataFrame:
     return pages.seed_lists(T.channel_seeds(spark, root), T.search_terms(spark, root))
 
 
+@job
 def resolve_handles(spark: SparkSession, root: str) -> DataFrame:
     return pages.resolve_handles(T.channel_seeds(spark, root), T.api_pages(spark, root))
 
 
+@job
 def program_overlap(spark: SparkSession, root: str) -> DataFrame:
     return pages.program_overlap(T.api_pages(spark, root))
 
 
+@job
 def keyword_yield(spark: SparkSession, root: str) -> DataFrame:
     return pages.keyword_yield(T.api_pages(spark, root), T.raw_content(spark, root))
 
 
+@job
 def quarantine_bad_pages(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "landing")
     return pages.quarantine_pages(T.api_pages(spark, root), f"{base}/quarantine", f"{base}/clean")
 
 
+@job
 def filter_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Relevance funnel over every merged candidate of the landed pages:
     total, untitled, language / category / topic failures, passed, pass %."""
     return relevance.filter_funnel(ingest.relevant_documents(T.api_pages(spark, root)))
 
 
+@job
 def ingest_report(spark: SparkSession, root: str) -> DataFrame:
     """Per discovery program: candidates fetched, relevant after the filter,
     and new (not yet stored) videos an ingest of the landed pages would add."""
@@ -173,11 +215,13 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
         "program", "fetched", "after_filter", F.coalesce(F.col("new_videos"), F.lit(0)).alias("new_videos"))
 
 
+@job
 def search_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Video ids found by the search terms (first page cap 10), first seen wins."""
     return ingest.program_candidates(T.api_pages(spark, root), "keywords", 10)
 
 
+@job
 def channel_upload_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Video ids from the competitors' upload playlists, with the channel each
     seed handle resolves to (NULL for unknown handles), first seen wins."""
@@ -188,16 +232,19 @@ def channel_upload_candidates(spark: SparkSession, root: str) -> DataFrame:
     return found.join(handles, F.lower(pages.normalize_handle(F.col("request"))) == F.col("__h"), "left").drop("__h")
 
 
+@job
 def trending_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Video ids on the regional charts (regions upper-cased), first seen wins."""
     return ingest.program_candidates(T.api_pages(spark, root), "trending", 10)
 
 
+@job
 def hydrate(spark: SparkSession, root: str) -> DataFrame:
     """Discovered search and upload ids with their latest landed documents."""
     return ingest.hydrate(T.api_pages(spark, root)).select("video_id", F.col("doc").alias("payload"))
 
 
+@job
 def attach_channel_stats(spark: SparkSession, root: str) -> DataFrame:
     """Hydrated documents with ``_channel_metadata`` from the latest channel details."""
     landed = T.api_pages(spark, root)
@@ -205,12 +252,14 @@ def attach_channel_stats(spark: SparkSession, root: str) -> DataFrame:
     return ingest.attach_channel_stats(docs, landed).select("video_id", F.col("doc").alias("payload"))
 
 
+@job
 def merge_programs(spark: SparkSession, root: str) -> DataFrame:
     """One candidate per id across programs (keywords, then competitors, then
     trending), with the chart flag OR-ed over all programs."""
     return ingest.merge_programs(ingest.candidates(T.api_pages(spark, root))).select("video_id", "program", "trending")
 
 
+@job
 def relevance_filter(spark: SparkSession, root: str) -> DataFrame:
     """Merged, enriched candidates that pass the relevance rules, with their verdict fields."""
     judged = ingest.relevant_documents(T.api_pages(spark, root))
@@ -218,6 +267,7 @@ def relevance_filter(spark: SparkSession, root: str) -> DataFrame:
                                                      "topics")
 
 
+@job
 def skip_recent(spark: SparkSession, root: str) -> DataFrame:
     """Stored YouTube keys fetched in the 7 days before the as-of time: an
     ingest can skip them."""
@@ -226,6 +276,7 @@ def skip_recent(spark: SparkSession, root: str) -> DataFrame:
     return raw.where((F.col("source") == "youtube") & (F.col("fetched_at") >= since)).select("external_id").distinct()
 
 
+@job
 def ingest_run(spark: SparkSession, root: str) -> DataFrame:
     """One ingest replay into a fresh raw-table folder and lake folder; the
     stored keys are the existing raw table plus anything already appended."""
@@ -238,6 +289,7 @@ def ingest_run(spark: SparkSession, root: str) -> DataFrame:
 
 # --- snapshots -----------------------------------------------------------------------
 
+@job
 def snapshot_append(spark: SparkSession, root: str) -> DataFrame:
     rows = snapshots.snapshot_rows(T.api_pages(spark, root))
     path = scratch_path(spark, "snapshots")
@@ -245,34 +297,42 @@ def snapshot_append(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*snapshots.SNAPSHOT_COLUMNS)
 
 
+@job
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.latest_snapshot(T.snapshots(spark, root))
 
 
+@job
 def view_deltas(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.view_deltas(T.snapshots(spark, root), 24)
 
 
+@job
 def video_daily_views(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.video_daily_views(T.snapshots(spark, root), "2026-11-30")
 
 
+@job
 def channel_daily_growth(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.channel_daily_growth(T.snapshots(spark, root), T.raw_content(spark, root))
 
 
+@job
 def snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.snapshot_gaps(T.snapshots(spark, root))
 
 
+@job
 def approx_daily_distinct_videos(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.approx_daily_distinct_videos(T.snapshots(spark, root))
 
 
+@job
 def column_values(spark: SparkSession, root: str) -> DataFrame:
     return reshape.column_values(T.snapshots(spark, root), "external_id", 100)
 
 
+@job
 def date_spine(spark: SparkSession, root: str) -> DataFrame:
     """Every UTC day from the first snapshot day up to, not including, the last."""
     bounds = T.snapshots(spark, root).agg(F.min(F.to_date("fetched_at")).alias("s"),
@@ -281,28 +341,34 @@ def date_spine(spark: SparkSession, root: str) -> DataFrame:
         F.col("date_day") < F.col("e")).select("date_day")
 
 
+@job
 def surrogate_key(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.snapshot_keys(T.snapshots(spark, root))
 
 
+@job
 def safe_arithmetic(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.counter_arithmetic(T.snapshots(spark, root))
 
 
+@job
 def width_bucket(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.view_buckets(T.snapshots(spark, root), 0, 1_000_000, 10)
 
 
+@job
 def unpivot(spark: SparkSession, root: str) -> DataFrame:
     return reshape.unpivot(T.snapshots(spark, root), ["id", "external_id", "fetched_at"], ["source"])
 
 
 # --- maintenance and lake --------------------------------------------------------------
 
+@job
 def channels_missing_metadata(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.channels_missing_metadata(T.raw_content(spark, root))
 
 
+@job
 def backfill_channel_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Write the backfilled raw table to a fresh folder; return the updated rows."""
     raw, landed = T.raw_content(spark, root), T.api_pages(spark, root)
@@ -310,37 +376,44 @@ def backfill_channel_metadata(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.backfill_updates(raw, landed).drop("new_payload")
 
 
+@job
 def audio_retention(spark: SparkSession, root: str) -> DataFrame:
     objects = T.lake_objects(spark, root)
     maintenance.audio_retention(objects, scratch_path(spark, "lake_retained"))
     return maintenance.audio_candidates(objects)
 
 
+@job
 def raw_lake_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every raw-lake object under raw/youtube/ with its video id and audio
     language; bodies that are not JSON objects are flagged, not dropped."""
     return maintenance.raw_lake_scan(T.lake_objects(spark, root))
 
 
+@job
 def lake_inventory(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.lake_inventory(T.lake_objects(spark, root), "raw/youtube/", True)
 
 
+@job
 def lake_table_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.lake_table_reconcile(T.lake_objects(spark, root), T.raw_content(spark, root))
 
 
 # --- table utilities ----------------------------------------------------------------------
 
+@job
 def pivot(spark: SparkSession, root: str) -> DataFrame:
     return reshape.pivot_counts(T.api_pages(spark, root), "program", "kind", PAGE_KINDS)
 
 
+@job
 def deduplicate(spark: SparkSession, root: str) -> DataFrame:
     return top_row_per_key(T.raw_content(spark, root), ["source", "external_id"],
                            [F.col("fetched_at").desc(), F.col("id").desc()])
 
 
+@job
 def union_relations(spark: SparkSession, root: str) -> DataFrame:
     return reshape.union_relations([(T.RAW_CONTENT, T.raw_content(spark, root)),
                                     (T.SNAPSHOTS, T.snapshots(spark, root))])
@@ -359,89 +432,109 @@ def list_tables(spark: SparkSession, root: str) -> dict[str, str]:
     return out
 
 
+@job
 def union_by_pattern(spark: SparkSession, root: str) -> DataFrame:
     return reshape.union_by_pattern(spark, list_tables(spark, root), "raw%")
 
 
+@job
 def select_except(spark: SparkSession, root: str) -> DataFrame:
     return reshape.select_except(T.raw_content(spark, root), ["PAYLOAD"], prefix="rc_")
 
 
+@job
 def blank_to_null(spark: SparkSession, root: str) -> DataFrame:
     return reshape.blank_to_null(T.channel_seeds(spark, root))
 
 
 # --- data checks ------------------------------------------------------------------------------
 
+@job
 def dq_not_null(spark: SparkSession, root: str) -> DataFrame:
     return quality.not_null(T.snapshots(spark, root), "view_count", ["id", "external_id", "fetched_at"])
 
 
+@job
 def dq_unique(spark: SparkSession, root: str) -> DataFrame:
     return quality.unique(T.raw_content(spark, root), "external_id")
 
 
+@job
 def dq_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     return quality.accepted_values(T.api_pages(spark, root), "program", PROGRAMS)
 
 
+@job
 def dq_accepted_range(spark: SparkSession, root: str) -> DataFrame:
     return quality.accepted_range(T.api_pages(spark, root), "page_no", 1, 10).select(
         "run_id", "program", "kind", "request", "page_no")
 
 
+@job
 def dq_not_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     return quality.not_accepted_values(T.raw_content(spark, root), "source", ["reddit", "x"])
 
 
+@job
 def dq_not_empty_string(spark: SparkSession, root: str) -> DataFrame:
     return quality.not_empty_string(T.search_terms(spark, root), "term", True).select("term_ord", "term")
 
 
+@job
 def dq_expression(spark: SparkSession, root: str) -> DataFrame:
     return quality.expression_is_true(T.snapshots(spark, root), F.col("like_count") <= F.col("view_count")).select(
         "id", "like_count", "view_count")
 
 
+@job
 def dq_at_least_one(spark: SparkSession, root: str) -> DataFrame:
     return quality.at_least_one(T.snapshots(spark, root), "view_count", ["external_id"])
 
 
+@job
 def dq_not_constant(spark: SparkSession, root: str) -> DataFrame:
     return quality.not_constant(T.snapshots(spark, root), "view_count", ["external_id"])
 
 
+@job
 def dq_not_null_proportion(spark: SparkSession, root: str) -> DataFrame:
     return quality.not_null_proportion(T.snapshots(spark, root), "like_count", ["source"], 0.99, 1.0)
 
 
+@job
 def dq_unique_combination(spark: SparkSession, root: str) -> DataFrame:
     return quality.unique_combination(T.snapshots(spark, root), ["source", "external_id", "fetched_at"])
 
 
+@job
 def dq_recency(spark: SparkSession, root: str) -> DataFrame:
     return quality.recency(T.raw_content(spark, root), "fetched_at", ["source"], staging.as_of_literal(AS_OF), "1 day")
 
 
+@job
 def dq_relationships(spark: SparkSession, root: str) -> DataFrame:
     return quality.relationships(T.snapshots(spark, root), "external_id", T.raw_content(spark, root), "external_id",
                                  F.col("source") == "youtube", F.col("source") == "youtube").select("id", "external_id")
 
 
+@job
 def dq_equal_rowcount(spark: SparkSession, root: str) -> DataFrame:
     return quality.equal_rowcount(T.raw_content(spark, root), T.snapshots(spark, root), ["source"])
 
 
+@job
 def dq_fewer_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.fewer_rows_than(T.raw_content(spark, root), T.snapshots(spark, root), ["source"])
 
 
+@job
 def dq_equality(spark: SparkSession, root: str) -> DataFrame:
     a = T.search_terms(spark, root).select(F.col("term").alias("value"))
     b = T.api_pages(spark, root).where(F.col("program") == "keywords").select(F.col("request").alias("value"))
     return quality.equality(a, b, ["value"])
 
 
+@job
 def dq_exclusive_ranges(spark: SparkSession, root: str) -> DataFrame:
     ranges = T.api_pages(spark, root).groupBy("run_id", "program").agg(
         F.min("landed_at").alias("lower_bound"), F.max("landed_at").alias("upper_bound"))
@@ -449,35 +542,41 @@ def dq_exclusive_ranges(spark: SparkSession, root: str) -> DataFrame:
         "run_id", "program", "lower_bound", "upper_bound")
 
 
+@job
 def dq_sequential(spark: SparkSession, root: str) -> DataFrame:
     return quality.sequential_values(T.api_pages(spark, root), "page_no", ["run_id", "program", "kind", "request"]) \
         .select("run_id", "program", "kind", "request", "page_no", "previous_page_no")
 
 
+@job
 def dq_cardinality_equality(spark: SparkSession, root: str) -> DataFrame:
     return quality.cardinality_equality(T.raw_content(spark, root), "external_id", T.snapshots(spark, root), "external_id")
 
 
 # --- streams -------------------------------------------------------------------------------------
 
+@job
 def stream_snapshot_append(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-snapshots")
     return stream_snap.stream_snapshot_append(spark, T.table_path(root, T.API_PAGES), T.api_pages(spark, root).schema,
                                               f"{base}/table", f"{base}/checkpoint")
 
 
+@job
 def stream_view_deltas(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-deltas")
     return stream_snap.stream_view_deltas(spark, T.table_path(root, T.SNAPSHOTS), T.snapshots(spark, root).schema,
                                           f"{base}/received", f"{base}/deltas", f"{base}/checkpoint")
 
 
+@job
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-ingest")
     return stream_ing.stream_ingest(spark, T.table_path(root, T.API_PAGES), T.api_pages(spark, root).schema,
                                     T.raw_content(spark, root), f"{base}/table", f"{base}/lake", f"{base}/checkpoint")
 
 
+@job
 def stream_filter_funnel(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-funnel")
     return stream_ing.stream_filter_funnel(spark, T.table_path(root, T.API_PAGES), T.api_pages(spark, root).schema,
