@@ -144,3 +144,48 @@ def classify_videos(raw: DataFrame, labels: Sequence[str] = rules.CLASSIFIER_LAB
         F.map_from_arrays(F.col("labels"), F.col("scores")).alias("topic_scores"),
         F.lit(LEXICON_SCORER).alias("model_used"),
         F.lit(float(threshold)).alias("confidence_threshold")).alias("ml_classification"))
+
+
+# --- pluggable model scoring ------------------------------------------------------------
+
+def with_model_scores(df: DataFrame, text_col: str, make_scorer, labels: Sequence[str] = rules.CLASSIFIER_LABELS,
+                      threshold: float = rules.CLASSIFIER_THRESHOLD) -> DataFrame:
+    """Score a text column with an external model, in Arrow batches.
+
+    ``make_scorer()`` is called once per task (so a model is loaded once per
+    task, not per row) and returns a function mapping a list of texts to a
+    list of per-label score lists (in ``labels`` order).  Adds ``labels,
+    scores, detected_topics`` like :func:`with_topic_scores`; blank text gives
+    empty arrays and a text whose scoring raises gets empty arrays too."""
+    import pandas as pd
+    from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+
+    out_schema = StructType(df.schema.fields + [
+        StructField("labels", ArrayType(StringType())), StructField("scores", ArrayType(DoubleType())),
+        StructField("detected_topics", ArrayType(StringType()))])
+    names = list(labels)
+
+    def score_batches(batches):
+        scorer = make_scorer()
+        for pdf in batches:
+            texts = pdf[text_col].fillna("").astype(str).tolist()
+            blank = [not t.strip() for t in texts]
+            try:
+                raw = scorer([t for t, b in zip(texts, blank) if not b])
+            except Exception:
+                raw = None
+            it = iter(raw or [])
+            lab, sco, det = [], [], []
+            for b in blank:
+                row = None if b or raw is None else next(it, None)
+                if row is None:
+                    lab.append([]), sco.append([]), det.append([])
+                    continue
+                pairs = sorted(zip(names, (float(x) for x in row)), key=lambda p: (-p[1], names.index(p[0])))
+                lab.append([p[0] for p in pairs])
+                sco.append([p[1] for p in pairs])
+                det.append([p[0] for p in pairs if p[1] >= threshold])
+            yield pdf.assign(labels=pd.Series(lab, dtype=object), scores=pd.Series(sco, dtype=object),
+                             detected_topics=pd.Series(det, dtype=object))
+
+    return df.mapInPandas(score_batches, out_schema)

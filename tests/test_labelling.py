@@ -38,3 +38,39 @@ def test_topic_scores_single_label_mode(spark):
     # Scores do not depend on how the rows are partitioned.
     again = {r["id"]: r["scores"] for r in inference.score_texts(df.repartition(2), "text").collect()}
     assert again[1] == rows[1]["scores"]
+
+
+def _keyword_softmax_scorer():
+    """A plain-Python stand-in model: the same keyword evidence and softmax
+    as the native scorer, loaded once per task."""
+    import math
+
+    from reelsight import rules
+    from reelsight.functions.text import keyword_weight
+
+    words = [inference._label_keywords(lbl) for lbl in rules.CLASSIFIER_LABELS]
+
+    def score(texts):
+        out = []
+        for t in texts:
+            low = t.lower()
+            ev = [math.exp(sum(keyword_weight(k) for k in dict.fromkeys(ws) if k in low)) for ws in words]
+            total = sum(ev)
+            out.append([e / total for e in ev])
+        return out
+
+    return score
+
+
+def test_model_scores_match_native_scores(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/raw_content.parquet")
+    texts = raw.select("id", F.concat_ws(" ", F.get_json_object("payload", "$.snippet.title"),
+                                         F.get_json_object("payload", "$.snippet.description")).alias("text"))
+    texts = texts.unionByName(spark.createDataFrame([(-1, "  "), (-2, None)], "id long, text string"))
+    native = {r["id"]: r for r in inference.score_texts(texts, "text").collect()}
+    model = {r["id"]: r for r in inference.with_model_scores(texts.repartition(3), "text", _keyword_softmax_scorer).collect()}
+    assert set(native) == set(model)
+    for k, r in native.items():
+        assert model[k]["detected_topics"] == r["detected_topics"]
+        assert model[k]["scores"] == pytest.approx(r["scores"])
+    assert model[-1]["labels"] == [] and model[-2]["labels"] == []
