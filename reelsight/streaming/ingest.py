@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reelsight.functions import payload
 from reelsight.operators.dedup import first_seen
@@ -25,34 +25,47 @@ def arriving_documents(pages: DataFrame) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, pages_path: str, pages_schema: StructType, stored: DataFrame,
-                  table_root: str, lake_root: str, checkpoint: str, source: str = "youtube",
+                  table_root: str, lake_root: str, checkpoint: str, source: str = "youtube", buckets: int = 64,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Store each relevant arriving document whose key was never stored (by
     the table before the stream, or by an earlier batch); the first arriving
     document of a key wins.  Rows go to ``table_root`` and the raw lake, one
-    folder per batch id; returns ``external_id, landed_at`` of stored keys."""
+    folder per batch id; returns ``external_id, landed_at`` of stored keys.
+
+    Keys are kept partitioned by a hash bucket: the keys of the table before
+    the stream are written once per start under ``table_root/batch_id=-1``,
+    and each batch reads back only the buckets of its own candidate keys, so
+    a batch's work follows its size, not the number of keys ever stored."""
     pages = file_stream(spark, pages_path, pages_schema, max_files_per_trigger)
-    before = stored.where(F.col("source") == source).select("external_id")
+    keyed = StructType(STORED_SCHEMA.fields + [StructField("bucket", IntegerType())])
+    before = stored.where(F.col("source") == source).select("external_id").distinct()
+    write_batch(before.select(F.lit(source).alias("source"), "external_id", F.lit(None).cast("timestamp").alias("landed_at"),
+                              F.lit(None).cast("string").alias("payload"), key_bucket(buckets)),
+                table_root, -1, partition_by="bucket")
 
     def each(df: DataFrame, batch_id: int) -> None:
         docs = judge(arriving_documents(df)).where((F.col("video_id") != "") & F.col("is_relevant"))
         firsts = first_seen(docs, "video_id", [F.col("landed_at"), F.col("item_pos")])
-        earlier = read_batches(spark, table_root, STORED_SCHEMA, below=batch_id).select("external_id")
-        seen = before.unionByName(earlier)
         rows = firsts.select(F.lit(source).alias("source"), F.col("video_id").alias("external_id"), "landed_at",
-                             F.col("doc").alias("payload"))
+                             F.col("doc").alias("payload")).withColumn("bucket", key_bucket(buckets))
+        hit = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+        seen = read_batches(spark, table_root, keyed, below=batch_id).where(F.col("bucket").isin(hit))
         new = sinks.new_rows(rows, seen, ["external_id"])
-        write_batch(new, table_root, batch_id)
-        written = spark.read.parquet(f"{table_root.rstrip('/')}/batch_id={batch_id}")
+        write_batch(new, table_root, batch_id, partition_by="bucket")
+        written = spark.read.schema(keyed).parquet(f"{table_root.rstrip('/')}/batch_id={batch_id}")
         (written.select(F.col("payload").alias("value"), F.lit(source).alias("source"),
                         F.date_format("landed_at", "yyyy-MM-dd").alias("dt"))
          .write.mode("overwrite").partitionBy("source", "dt").text(f"{lake_root.rstrip('/')}/batch_id={batch_id}"))
 
     q = pages.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
-    return read_batches(spark, table_root, STORED_SCHEMA).select("external_id", "landed_at")
+    stored_rows = read_batches(spark, table_root, keyed).where(F.col("batch_id") >= 0)
+    return stored_rows.select("external_id", "landed_at")
 
 
+def key_bucket(buckets: int) -> Column:
+    """Hash bucket of a video id (stable across runs and batches)."""
+    return F.pmod(F.xxhash64("external_id"), F.lit(buckets)).cast("int").alias("bucket")
 
 
 def stream_filter_funnel(spark: SparkSession, pages_path: str, pages_schema: StructType, counts_root: str,
