@@ -73,16 +73,14 @@ def verdicts(df: DataFrame, title: Column, description: Column, category_id: Col
     out = topical.select(
         *[c for c in topical.columns if c not in ("topics", "top_score")],
         F.explode(F.array(F.struct("topics", "top_score"))).alias("__kw"))
-    out = out.select(*[c for c in out.columns if c != "__kw"], "__kw.topics", "__kw.top_score")
-    out = out.select(
-        "*",
-        F.col("language").isin(list(allowed_languages)).alias("language_ok"),
-        category_ok(F.col("category_name"), allowed_categories, denied_categories).alias("category_ok"),
-        topics_ok(F.col("topics"), required_topics).alias("topics_ok"),
-    )
-    return out.withColumn(
-        "is_relevant",
-        F.col("language_ok") & F.col("category_ok") & F.col("topics_ok") & F.col("audio_ok") & F.col("titled"))
+    language_ok = F.col("language").isin(list(allowed_languages))
+    cat_ok = category_ok(F.col("category_name"), allowed_categories, denied_categories)
+    topic_ok = topics_ok(F.col("__kw.topics"), required_topics)
+    return out.select(
+        *[c for c in out.columns if c != "__kw"], F.col("__kw.topics").alias("topics"),
+        F.col("__kw.top_score").alias("top_score"),
+        language_ok.alias("language_ok"), cat_ok.alias("category_ok"), topic_ok.alias("topics_ok"),
+        (language_ok & cat_ok & topic_ok & F.col("audio_ok") & F.col("titled")).alias("is_relevant"))
 
 
 def snippet_fields(payload_col: Column) -> DataFrame:
