@@ -172,10 +172,11 @@ def ingest_run(pages: DataFrame, stored: DataFrame, raw_table_path: str, lake_pa
                                              F.count_if(F.col("is_relevant")).alias("after_filter"))
     inserted = staged.groupBy("program").agg(F.count(F.lit(1)).alias("inserted"))
     per_program = fetched.join(inserted, "program", "left").fillna(0, ["inserted"])
+    programs = [r.asDict() for r in per_program.orderBy("program").collect()]
     report = {
-        "per_program": [r.asDict() for r in per_program.orderBy("program").collect()],
+        "per_program": programs,
         "funnel": filter_funnel(judged).first().asDict(),
-        "inserted": staged.count(),
+        "inserted": int(sum(p["inserted"] for p in programs)),
         "sample_keys": [r["external_id"] for r in staged.orderBy("external_id").limit(5).collect()],
     }
     return staged.select("external_id", "program", "yt_trending_seen", "category_name", "detected_topics"), report
