@@ -10,15 +10,18 @@ Two documents are linked when their sets of word shingles overlap by at least
 2. Classes that agree on all rows of one of the signature's bands share a
    bucket. Two sets at the threshold meet in some bucket with a probability of
    ``1 - (1 - s^ROWS)^BANDS``, that is all but about 6 in a million.
-3. Instead of all pairs of a bucket, each member is first compared with one
-   leader, the member met most often in other buckets too: the text the others
-   were copied from, if there is one. Only members that are still in different
-   groups after that are then compared with each other.
+3. Instead of all pairs of a bucket, each member is compared with one leader,
+   the member met most often in other buckets too: the text the others were
+   copied from, if there is one.
 4. A pair's signatures are compared batch by batch. As soon as the posterior
    probability that the similarity reaches the threshold falls below
    ``MISS``, the pair is dropped.
 5. The shingle sets of the remaining pairs are compared in full. Each leader's
    set is held once while its members stream past.
+6. Where members of one leader are still in different groups, those outside the
+   commonest group are held in blocks while all members stream past, and their
+   sets are compared in full. So no link is missed, and no pairs are written
+   out but links.
 
 Null and empty texts have no shingles and are linked with nothing. Rows with a
 null id are left out, as nothing can name them; repeated rows are one document
@@ -165,6 +168,69 @@ def confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int,
             .mapInArrow(compare, "a long, b long"))
 
 
+def _links_between(held: list[tuple], passing: list[tuple], percent: int) -> list[tuple[int, int]]:
+    """Linked ids of two lists of (id, component, shingles), components differing."""
+    if not held or not passing:
+        return []
+    ids, components, sets = zip(*passing)
+    sizes = np.array([len(shingles) for shingles in sets])
+    shingles, starts, components = np.concatenate(sets), np.cumsum(sizes) - sizes, np.array(components)
+    links = []
+    for doc_id, component, own in held:
+        places = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
+        common = np.add.reduceat((own[places] == shingles).astype(np.int64), starts)
+        linked = (100 * common >= percent * (sizes + len(own) - common)) & (components != component)
+        links += [(doc_id, ids[i]) for i in np.flatnonzero(linked)]
+    return links
+
+
+def links_across(leaders: DataFrame, groups: DataFrame, documents: DataFrame, words: int, percent: int,
+                 block: int = 400, stretch: int = 20_000) -> DataFrame:
+    """Links (``a, b``) between members of one leader that ``groups`` has in different components.
+
+    ``leaders`` holds each member ``a`` with its leader ``b``. Members outside
+    the leader's commonest component are dealt into blocks of about ``block``;
+    each block meets all members, in stretches of about ``stretch``.
+    """
+    members = leaders.union(leaders.select("b", "b").distinct())
+    members = members.join(groups, F.col("a") == F.col("node"), "left").select(
+        F.col("a").alias("_id"), "b", F.coalesce("component", "a").alias("component"))
+    counts = members.groupBy("b", "component").agg(F.count("*").alias("rows"))
+    common = (counts.groupBy("b").agg(F.max_by("component", "rows").alias("common"), F.sum("rows").alias("all"),
+                                      F.max("rows").alias("most")).where("most < all")
+              .select("b", "common", F.ceil((F.col("all") - F.col("most")) / block).cast("int").alias("blocks"),
+                      F.ceil(F.col("all") / stretch).cast("int").alias("stretches")))
+    members = members.join(common, "b")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    some = lambda count: F.pmod(F.xxhash64("_id"), F.col(count)).cast("int")
+    held = members.where("component <> common").withColumn("block", some("blocks")).withColumn("stretch", every("stretches"))
+    passing = members.withColumn("stretch", some("stretches")).withColumn("block", every("blocks"))
+    columns = ["_id", "b", "component", "block", "stretch"]
+    wanted = held.select(*columns, F.lit(0).alias("later")).union(passing.select(*columns, F.lit(1).alias("later")))
+    rows = (documents.select("doc_id", "text").join(wanted.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"))
+            .select("b", "block", "stretch", "later", "component", "doc_id", "text"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held_sets = None, []
+        for batch in batches:
+            links, waiting = [], []
+            for b, block_, stretch_, later, component, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if group != (b, block_, stretch_) or len(waiting) >= 500:
+                    links += _links_between(held_sets, waiting, percent)
+                    waiting = []
+                if group != (b, block_, stretch_):
+                    group, held_sets = (b, block_, stretch_), []
+                shingles = shingle_set(text, words)
+                if len(shingles):
+                    (waiting if later else held_sets).append((doc_id, component, shingles))
+            links += _links_between(held_sets, waiting, percent)
+            yield pa.record_batch({"a": pa.array([a for a, _ in links], pa.int64()),
+                                   "b": pa.array([b for _, b in links], pa.int64())})
+
+    return (rows.repartition("b", "block", "stretch").sortWithinPartitions("b", "block", "stretch", "later")
+            .mapInArrow(compare, "a long, b long").distinct())
+
+
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: ``doc_id, n_shingles, component_id`` (smallest id of its group) and ``kept``."""
     spark = documents.sparkSession
@@ -187,22 +253,14 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     ranked = members.join(met, "doc_id")
     chosen = ranked.groupBy("band").agg(F.max("met").alias("met"))
     chosen = ranked.join(chosen, ["band", "met"]).groupBy("band").agg(F.min("doc_id").alias("b"))
-    pairs = members.join(chosen, "band").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+    pairs = stored(members.join(chosen, "band").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct(),
+                   "leaders")
 
     signatures, similarity = leading.select("doc_id", "signature"), percent / 100
     links = stored(confirmed(similar_signatures(pairs, signatures, similarity), documents, words, percent), "first-links")
     groups = stored(connected_components(links), "first-groups")
 
-    # Members of one bucket that are still apart; every pair not compared yet.
-    named = members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    apart = named.groupBy("band").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
-    named = stored(named.join(apart.select("band"), "band"), "apart")
-    other = named.select("band", F.col("doc_id").alias("b"), F.col("component").alias("_other"))
-    rest = (named.join(other, "band").where("component < _other")
-            .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
-    rest = rest.join(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
-    more = stored(confirmed(similar_signatures(rest, signatures, similarity), documents, words, percent), "more-links")
+    more = stored(links_across(pairs, groups, documents, words, percent), "more-links")
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
                                   .where("a <> b").union(more))
 
