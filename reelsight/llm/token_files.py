@@ -43,7 +43,7 @@ _CHUNK = regex.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 class ChunkEncoder:
     """Encodes texts in chunks that start at a space, and remembers up to ``limit`` chunks."""
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 1_200_000):
         self.library = Tokenizer.from_file(path)
         self.library.no_padding()
         self.library.no_truncation()
