@@ -33,8 +33,10 @@ def engagement_rate(views: Column, likes: Column, comments: Column) -> Column:
     exact integer arithmetic: hundredths = (20000*n + v) div (2*v)."""
     n = F.coalesce(likes, F.lit(0)).cast("long") + F.coalesce(comments, F.lit(0)).cast("long")
     v = views.cast("long")
-    hundredths = (F.abs(n) * 20000 + v).cast("decimal(38,0)") / (v * 2).cast("decimal(38,0)")
-    signed = F.signum(n) * F.floor(hundredths)
+    whole, part = (F.abs(n) * 20000 + v).cast("decimal(38,0)"), (v * 2).cast("decimal(38,0)")
+    # Without its remainder the division is exact, so nothing is rounded on the way.
+    hundredths = F.when(views > 0, (whole - whole % part) / part)
+    signed = F.signum(n) * hundredths
     return F.when(views > 0, signed.cast("double") / 100.0).otherwise(F.lit(0.0))
 
 

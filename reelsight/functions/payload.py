@@ -61,13 +61,9 @@ def try_boolean(text: Column) -> Column:
 
 
 def try_timestamp(text: Column) -> Column:
-    """ISO-8601 text to a UTC timestamp; offsets are honoured, bad text is NULL."""
-    return _try_cast(text, "timestamp")
-
-
-def plain_integer(text: Column) -> Column:
-    """Bigint when the text is digits only, else NULL (no sign, no space)."""
-    return F.when(text.rlike(r"^[0-9]+$"), _try_cast(text, "bigint"))
+    """ISO-8601 text to a UTC timestamp; offsets are honoured, bad text is NULL,
+    and so is text without a full date, which would become a time of today."""
+    return F.when(text.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), _try_cast(text, "timestamp"))
 
 
 def string_array(arr: Column) -> Column:

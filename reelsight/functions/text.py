@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelsight import rules
 
-_WS_SPLIT = r"[\s]+"
+_WS_SPLIT = r"(?U)\s+"
 
 
 def whitespace_tokens(text: Column) -> Column:

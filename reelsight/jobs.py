@@ -90,8 +90,7 @@ def publish_heatmap(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def engagement_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    raw = T.raw_content(spark, root)
-    return reports.engagement_by_segment(features.engagement_features(raw, AS_OF), features.input_rows(raw))
+    return reports.engagement_by_segment(_mart(spark, root))
 
 
 @job
@@ -207,7 +206,7 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
     """Per discovery program: candidates fetched, relevant after the filter,
     and new (not yet stored) videos an ingest of the landed pages would add."""
     landed, stored = T.api_pages(spark, root), T.raw_content(spark, root)
-    judged = ingest.relevant_documents(landed)
+    judged = ingest.relevant_documents(landed, max_pages=ingest.INGEST_PAGES)
     fetched = judged.groupBy("program").agg(F.count(F.lit(1)).alias("fetched"),
                                              F.count_if(F.col("is_relevant")).alias("after_filter"))
     new = ingest.new_documents(judged, stored, AS_OF).groupBy("program").agg(F.count(F.lit(1)).alias("new_videos"))
@@ -217,8 +216,8 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def search_candidates(spark: SparkSession, root: str) -> DataFrame:
-    """Video ids found by the search terms (first page cap 10), first seen wins."""
-    return ingest.program_candidates(T.api_pages(spark, root), "keywords", 10)
+    """Video ids found by the search terms first seen wins."""
+    return ingest.program_candidates(T.api_pages(spark, root), "keywords")
 
 
 @job
@@ -226,7 +225,7 @@ def channel_upload_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Video ids from the competitors' upload playlists, with the channel each
     seed handle resolves to (NULL for unknown handles), first seen wins."""
     landed = T.api_pages(spark, root)
-    found = ingest.program_candidates(landed, "competitors", 10)
+    found = ingest.program_candidates(landed, "competitors")
     handles = pages.resolve_handles(T.channel_seeds(spark, root), landed).select(
         F.lower("handle").alias("__h"), "channel_id")
     return found.join(handles, F.lower(pages.normalize_handle(F.col("request"))) == F.col("__h"), "left").drop("__h")
@@ -235,7 +234,7 @@ def channel_upload_candidates(spark: SparkSession, root: str) -> DataFrame:
 @job
 def trending_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Video ids on the regional charts (regions upper-cased), first seen wins."""
-    return ingest.program_candidates(T.api_pages(spark, root), "trending", 10)
+    return ingest.program_candidates(T.api_pages(spark, root), "trending")
 
 
 @job

@@ -1,163 +1,54 @@
-"""Exact percentile rank within cohorts, safe for oversized cohorts.
+"""Exact percentile ranks and medians within cohorts of any size.
 
-``percent_rank() over (partition by cohort order by value)`` sorts each whole
-cohort in one task.  When one cohort holds a large share of the rows (a big
-category's ``7d_plus`` bucket, say) that task becomes the job.  The split plan
-gives the same exact numbers without that task:
-
-1. collapse ties: ``(cohort, value) -> rows``, aggregated map-side;
-2. cut each cohort's distinct values into ``slices`` value ranges using
-   approximate quantiles (only the cut points are approximate; the ranks stay
-   exact because every value lands in exactly one range);
-3. rank distinct values inside each (cohort, range) with a window;
-4. add the row counts of all lower ranges of the cohort, from a tiny
-   per-range total table;
-5. attach ``rank`` to the rows with an equi-join on (cohort, value).
-
-``cohort_percent_rank`` picks the plain window when the largest cohort is at
-most ``max_window_rows`` rows and the split plan otherwise.
+A window over a whole cohort sorts it in one task. Here a cohort is first cut
+into slices by a fixed, non-decreasing function of the value, so a task sorts
+one slice of it. The rows in the slices below, added up per slice before any
+row is exchanged, turn a rank within the slice into the rank within the cohort.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_WINDOW_ROWS = 4_000_000
-DEFAULT_SLICES = 64
-MAX_WINDOW_ROWS_CONF = "reelsight.rank.maxWindowRows"
-
-
-def window_percent_rank(df: DataFrame, cohort: Sequence[str], value: str, out: str) -> DataFrame:
-    """(rank - 1) / (n - 1) by ascending ``value`` within the cohort; ties
-    share the lowest rank; a lone row gets 0; NULL keys form a cohort."""
-    w = Window.partitionBy(*cohort).orderBy(F.col(value).asc_nulls_last())
-    return df.withColumn(out, F.percent_rank().over(w))
-
-
-def split_percent_rank(df: DataFrame, cohort: Sequence[str], value: str, out: str,
-                       slices: int = DEFAULT_SLICES) -> DataFrame:
-    """Same result as :func:`window_percent_rank` without sorting a whole
-    cohort in one task (see the module notes)."""
-    keys = list(cohort)
-    ranks = value_ranks(df, keys, value, split=True, slices=slices)
-    renamed = {k: f"__r{i}" for i, k in enumerate(keys + [value])}
-    table = ranks.select(*[F.col(c).alias(renamed[c]) for c in keys + [value]],
-                         F.when(F.col("n") > 1, F.col("below").cast("double") / (F.col("n") - 1).cast("double"))
-                         .otherwise(F.lit(0.0)).alias(out))
-    cond = [F.col(c).eqNullSafe(F.col(renamed[c])) for c in keys + [value]]
-    joined = df.join(table, on=cond, how="left")
-    # A NULL value ranks after every non-null value of its cohort.
-    nulls_after = F.when(F.col(value).isNull(), F.lit(None))
-    return joined.select(*df.columns, F.coalesce(F.col(out), nulls_after).alias(out))
-
-
-def largest_cohorts(df: DataFrame, cohorts: Sequence[Sequence[str]]) -> list[int]:
-    """Row count of the largest cohort under each grouping, in one pass over
-    ``df`` (grouping sets, partial aggregation)."""
-    cols = sorted({c for g in cohorts for c in g})
-    ids = []
-    for g in cohorts:
-        bits = 0
-        for i, c in enumerate(cols):
-            if c not in g:
-                bits |= 1 << (len(cols) - 1 - i)
-        ids.append(bits)
-    sizes = df.groupingSets([[F.col(c) for c in g] for g in cohorts], *cols).agg(
-        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n"))
-    got = {r["gid"]: r["m"] for r in sizes.groupBy("gid").agg(F.max("n").alias("m")).collect()}
-    return [int(got.get(i) or 0) for i in ids]
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared folder before it is read twice (once
-    to measure cohorts, once to rank), so the input is computed once and the
-    lineage is cut."""
-    from reelsight.session import shared_dir
-
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def max_window_rows(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get(MAX_WINDOW_ROWS_CONF, None)
-    return int(conf) if conf else DEFAULT_MAX_WINDOW_ROWS
-
-
-def cohort_percent_ranks(df: DataFrame, specs: Sequence[tuple[Sequence[str], str, str]],
-                         limit: int | None = None, row_bound: int | None = None) -> DataFrame:
-    """Add one percentile-rank column per ``(cohort, value, out)`` spec, each by
-    the plain window when its largest cohort fits ``limit`` rows, else by the
-    split plan.  ``row_bound`` (an upper bound on the rows of ``df``, such as a
-    metadata-only count of its input) settles small inputs without a pass;
-    otherwise the cohort sizes are measured in one aggregate pass."""
-    limit = max_window_rows(df) if limit is None else limit
-    if row_bound is not None and row_bound <= limit:
-        for cohort, value, out in specs:
-            df = window_percent_rank(df, cohort, value, out)
-        return df
-    df = materialize(df)
-    largest = largest_cohorts(df, [list(c) for c, _, _ in specs])
-    for (cohort, value, out), biggest in zip(specs, largest):
-        if biggest <= limit:
-            df = window_percent_rank(df, cohort, value, out)
-        else:
-            df = split_percent_rank(df, cohort, value, out)
-    return df
-
-
-def value_ranks(df: DataFrame, cohort: Sequence[str], value: str, split: bool = False,
-                slices: int = DEFAULT_SLICES) -> DataFrame:
-    """Per (cohort, distinct non-null value): ``below`` = rows of the cohort
-    with a smaller value, ``ties`` = rows with this value, ``n`` = non-null
-    rows of the cohort.  With ``split`` the ordering runs per value slice (see
-    the module notes) instead of per whole cohort."""
-    keys = list(cohort)
-    tied = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("ties"))
-    if not split:
-        w = Window.partitionBy(*keys).orderBy(value)
-        return tied.select(*keys, value, "ties",
-                           F.coalesce(F.sum("ties").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("below"),
-                           F.sum("ties").over(Window.partitionBy(*keys)).alias("n"))
-    cuts = [i / slices for i in range(1, slices)]
-    alias = {k: f"__b{i}" for i, k in enumerate(keys)}
-    bounds = tied.groupBy(*keys).agg(F.percentile_approx(value, cuts, 10_000).alias("__cuts")).select(
-        *[F.col(k).alias(alias[k]) for k in keys], "__cuts")
-    v = F.col(value)
-    sliced = tied.join(bounds, on=[F.col(k).eqNullSafe(F.col(alias[k])) for k in keys]).select(
-        *keys, value, "ties", F.size(F.filter("__cuts", lambda c: c < v)).alias("__slice"))
-    within = Window.partitionBy(*keys, "__slice").orderBy(value)
-    ranked = sliced.withColumn(
-        "__below_in_slice", F.coalesce(F.sum("ties").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    per_slice = sliced.groupBy(*keys, "__slice").agg(F.sum("ties").alias("__rows"))
-    across = Window.partitionBy(*keys).orderBy("__slice")
-    offsets = per_slice.select(
-        *[F.col(k).alias(alias[k]) for k in keys], F.col("__slice").alias("__oslice"),
-        F.coalesce(F.sum("__rows").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"),
-        F.sum("__rows").over(Window.partitionBy(*keys)).alias("n"))
-    joined = ranked.join(offsets, on=[F.col(k).eqNullSafe(F.col(alias[k])) for k in keys]
-                         + [F.col("__slice") == F.col("__oslice")])
-    return joined.select(*keys, value, "ties", (F.col("__off") + F.col("__below_in_slice")).alias("below"), "n")
-
-
-def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median",
-                 limit: int | None = None, row_bound: int | None = None) -> DataFrame:
-    """Exact median per group (mean of the two middle values for an even
-    count).  When ``row_bound`` shows every group fits one task, Spark's exact
-    ``median`` aggregate is used; otherwise the values at the two middle ranks
-    are picked from :func:`value_ranks`, so no task holds a whole group."""
-    limit = max_window_rows(df) if limit is None else limit
-    if row_bound is not None and row_bound <= limit:
-        return df.groupBy(*group).agg(F.median(value).alias(out))
-    df = materialize(df)
-    biggest = largest_cohorts(df, [list(group)])[0]
-    ranks = value_ranks(df, group, value, split=biggest > limit)
-    lo = F.floor((F.col("n") - 1) / 2)
-    hi = F.ceil((F.col("n") - 1) / 2)
-    hit_lo = (F.col("below") <= lo) & (lo < F.col("below") + F.col("ties"))
-    hit_hi = (F.col("below") <= hi) & (hi < F.col("below") + F.col("ties"))
-    picked = ranks.where(hit_lo | hit_hi).groupBy(*group).agg(
-        F.max(F.when(hit_lo, F.col(value))).alias("__lo"), F.max(F.when(hit_hi, F.col(value))).alias("__hi"))
-    return picked.select(*group, ((F.col("__lo") + F.col("__hi")) / 2.0).alias(out))
+# Slices per doubling of the value.
+STEPS = 8
+
+
+def value_slice(value: Column) -> Column:
+    """Slice number, ascending with the value; nulls come last."""
+    size = F.floor(F.log2(1 + F.abs(value.cast("double"))) * STEPS)
+    return F.when(value.isNull(), F.lit(1_000_000)).when(value < 0, -size).otherwise(size).cast("long")
+
+
+def _with_slice_offsets(df: DataFrame, cohort: Sequence[str], value: str) -> DataFrame:
+    """Add ``__slice``, ``__below`` (cohort rows in lower slices) and ``__rows`` (all cohort rows)."""
+    sliced = df.withColumn("__slice", value_slice(F.col(value)))
+    keys = [*cohort, "__slice"]
+    own = {key: f"__own{i}" for i, key in enumerate(keys)}
+    sizes = sliced.groupBy(*keys).agg(F.count("*").alias("__size")).withColumnsRenamed(own)
+    cohorts = Window.partitionBy(*[own[key] for key in cohort])
+    lower = cohorts.orderBy(own["__slice"]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*own.values(), F.coalesce(F.sum("__size").over(lower), F.lit(0)).alias("__below"),
+                           F.sum("__size").over(cohorts).alias("__rows"))
+    return sliced.join(offsets, [F.col(key).eqNullSafe(F.col(own[key])) for key in keys]).drop(*own.values())
+
+
+def cohort_percent_rank(df: DataFrame, cohort: Sequence[str], value: str, out: str) -> DataFrame:
+    """(rank - 1) / (n - 1) by ascending ``value`` within the cohort; ties share
+    the lowest rank, a lone row gets 0, null values rank last and null keys
+    form a cohort. The result of ``percent_rank()`` over the whole cohort."""
+    rank = F.rank().over(Window.partitionBy(*cohort, "__slice").orderBy(value)) - 1 + F.col("__below")
+    ranked = F.when(F.col("__rows") > 1, rank.cast("double") / (F.col("__rows") - 1)).otherwise(F.lit(0.0))
+    return _with_slice_offsets(df, cohort, value).withColumn(out, ranked).drop("__slice", "__below", "__rows")
+
+
+def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median") -> DataFrame:
+    """Median of the non-null values per group: the mean of the two middle ones if their number is even."""
+    placed = _with_slice_offsets(df.where(F.col(value).isNotNull()).select(*group, value), group, value)
+    place = F.row_number().over(Window.partitionBy(*group, "__slice").orderBy(value)) - 1 + F.col("__below")
+    middle = (F.col("__rows") - 1) / 2
+    return (placed.withColumn("__place", place).where(F.abs(F.col("__place") - middle) < 1)
+            .groupBy(*group).agg(F.avg(value).alias(out)))

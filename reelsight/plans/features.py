@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelsight import rules
 from reelsight.functions import text
-from reelsight.operators.ranking import cohort_percent_ranks
+from reelsight.operators.ranking import cohort_percent_rank
 from reelsight.plans.staging import as_of_literal, stage_videos
 
 MART_COLUMNS = [
@@ -119,26 +119,17 @@ def trending_reason() -> Column:
             .otherwise(F.lit("velocity_percentile")))
 
 
-def score(enriched: DataFrame, row_bound: int | None = None) -> DataFrame:
-    """Add both cohort percentiles, the flag and the reason.  ``row_bound``
-    is an upper bound on the rows (see :func:`input_rows`)."""
-    ranked = cohort_percent_ranks(enriched, [
-        (("category_id", "age_bucket"), "views_per_hour", "vph_pct_in_category"),
-        (("channel_id", "age_bucket"), "views_per_hour", "vph_pct_in_channel"),
-    ], row_bound=row_bound)
+def score(enriched: DataFrame) -> DataFrame:
+    """Add both cohort percentiles, the flag and the reason."""
+    ranked = cohort_percent_rank(enriched, ("category_id", "age_bucket"), "views_per_hour", "vph_pct_in_category")
+    ranked = cohort_percent_rank(ranked, ("channel_id", "age_bucket"), "views_per_hour", "vph_pct_in_channel")
     return ranked.select(*MART_COLUMNS[:-2], trending_flag().alias("is_trending"),
                          trending_reason().alias("trending_reason"))
 
 
-def input_rows(raw: DataFrame) -> int:
-    """Rows of the stored table, an upper bound on the mart's rows.  Counting a
-    Parquet scan without a filter reads only file footers."""
-    return raw.count()
-
-
 def engagement_features(raw: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
     """The full mart from stored raw documents."""
-    return score(enrich(stage_videos(raw, as_of), as_of), input_rows(raw))
+    return score(enrich(stage_videos(raw, as_of), as_of))
 
 
 def trending_videos(mart: DataFrame) -> DataFrame:

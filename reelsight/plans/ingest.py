@@ -24,24 +24,31 @@ from reelsight.plans.pages import discovered_ids, latest_channels, page_items, u
 from reelsight.plans.relevance import filter_funnel, verdicts
 from reelsight.sources import sinks
 
+# Pages per request that one ingest reads.
+INGEST_PAGES = 2
 PROGRAM_PRIORITY = {"keywords": 0, "competitors": 1, "trending": 2}
 
 
-def program_candidates(pages: DataFrame, program: str, max_pages: int = 10) -> DataFrame:
+def within(found: DataFrame, max_pages: int | None) -> DataFrame:
+    """Rows found on the first ``max_pages`` pages of a request; all rows without a cap."""
+    return found if max_pages is None else found.where(F.col("page_no") <= max_pages)
+
+
+def program_candidates(pages: DataFrame, program: str, max_pages: int | None = None) -> DataFrame:
     """Ids one discovery program found within the page cap, first seen wins
     (by request order, page, item position), with where they were found.
     For the chart the request (a region code) is upper-cased."""
-    found = discovered_ids(pages).where((F.col("program") == program) & (F.col("page_no") <= max_pages))
+    found = within(discovered_ids(pages), max_pages).where(F.col("program") == program)
     firsts = first_seen(found, "video_id", [F.col("landed_at"), F.col("request_ord"), F.col("page_no"),
                                             F.col("item_pos")])
     request = F.upper(F.trim("request")) if program == "trending" else F.col("request")
     return firsts.select("video_id", request.alias("request"), "request_ord", "page_no", "item_pos", "landed_at")
 
 
-def hydrate(pages: DataFrame, max_pages: int = 2) -> DataFrame:
+def hydrate(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     """Search and upload ids with their full documents from the detail pages;
     ids without details vanish."""
-    found = discovered_ids(pages).where((F.col("program") != "trending") & (F.col("page_no") <= max_pages))
+    found = within(discovered_ids(pages), max_pages).where(F.col("program") != "trending")
     ids = found.select("video_id").distinct()
     return ids.join(video_details(pages), "video_id")
 
@@ -56,11 +63,11 @@ def video_details(pages: DataFrame) -> DataFrame:
         .select("video_id", F.col("item").alias("doc"))
 
 
-def candidates(pages: DataFrame, max_pages: int = 2) -> DataFrame:
+def candidates(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     """Discovered ids within the page cap, each with its document: hydrated
     details for search and upload ids (unknown ids vanish), the chart item
     itself for trending."""
-    found = discovered_ids(pages).where(F.col("page_no") <= max_pages)
+    found = within(discovered_ids(pages), max_pages)
     details = video_details(pages)
     hydrated = found.where(F.col("program") != "trending").join(details, "video_id")
     chart = found.where(F.col("program") == "trending").withColumn("doc", F.col("item"))
@@ -111,7 +118,7 @@ def filter_metadata(filtered_at: Column) -> Column:
         F.col("audio_ok").alias("audio_language_ok"), filtered_at.alias("filtered_at"))
 
 
-def relevant_documents(pages: DataFrame, max_pages: int = 2, **rule_args) -> DataFrame:
+def relevant_documents(pages: DataFrame, max_pages: int | None = None, **rule_args) -> DataFrame:
     """Merged, enriched and judged documents (all of them, with verdicts)."""
     merged = merge_programs(candidates(pages, max_pages))
     return judge(attach_channel_stats(merged, pages), **rule_args)
@@ -135,14 +142,14 @@ def new_documents(judged: DataFrame, stored: DataFrame, fetched_at: dt.datetime,
     return sinks.new_rows(rows, stored_keys, ["source", "external_id"])
 
 
-def plan_ingest(pages: DataFrame, stored: DataFrame, fetched_at: dt.datetime, max_pages: int = 2,
+def plan_ingest(pages: DataFrame, stored: DataFrame, fetched_at: dt.datetime, max_pages: int = INGEST_PAGES,
                 source: str = "youtube", **rule_args) -> DataFrame:
     """New relevant documents not stored yet (the whole plan, unstaged)."""
     return new_documents(relevant_documents(pages, max_pages, **rule_args), stored, fetched_at, source)
 
 
 def ingest_run(pages: DataFrame, stored: DataFrame, raw_table_path: str, lake_path: str, staging_root: str,
-               fetched_at: dt.datetime | None = None, max_pages: int = 2, source: str = "youtube",
+               fetched_at: dt.datetime | None = None, max_pages: int = INGEST_PAGES, source: str = "youtube",
                **rule_args) -> tuple[DataFrame, dict]:
     """Run one ingest.
 
@@ -150,7 +157,8 @@ def ingest_run(pages: DataFrame, stored: DataFrame, raw_table_path: str, lake_pa
     lineage of the page parsing and joins); the new rows are derived from
     them, staged too, and only then appended to the raw table and the raw
     lake, so both sinks receive the same set even though the first append
-    changes what is stored.  Returns the stored rows and a report: fetched,
+    changes what is stored.  Keys that ``raw_table_path`` already holds count as
+    stored, so a repeated run adds nothing.  Returns the stored rows and a report: fetched,
     after-filter and inserted counts per program, the filter funnel, and five
     sample keys."""
     fetched_at = fetched_at or dt.datetime.now(dt.timezone.utc)
@@ -161,6 +169,7 @@ def ingest_run(pages: DataFrame, stored: DataFrame, raw_table_path: str, lake_pa
     relevant_documents(pages, max_pages, **rule_args).select(*judged_cols).write.parquet(f"{run}/judged")
     judged = spark.read.parquet(f"{run}/judged")
 
+    stored = sinks.with_appended(stored, raw_table_path)
     delta = new_documents(judged, stored, fetched_at, source)
     stamp = F.lit(fetched_at.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
     sinks.with_insert_ids(delta, stored, stamp).write.parquet(f"{run}/new")

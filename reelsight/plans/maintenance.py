@@ -53,12 +53,14 @@ def channel_metadata(channels: DataFrame) -> DataFrame:
 
 
 def add_json_key(doc: Column, key: str, value_json: Column) -> Column:
-    """Splice ``"key": value`` into a JSON object's text before its closing
-    brace; every other byte of the document stays as it was."""
+    """Set ``key`` in a JSON object's text: in place of its flat value if it has
+    one, else before the closing brace; every other byte stays as it was."""
+    old = F.regexp_extract(doc, rf'"{key}"\s*:\s*(\{{[^{{}}]*\}}|null)', 0)
+    replaced = F.replace(doc, old, F.concat(F.lit(f'"{key}": '), value_json))
     empty = doc.rlike(r"^\s*\{\s*\}\s*$")
     body = F.regexp_replace(doc, r"\}\s*$", "")
     entry = F.concat(F.lit(f'"{key}": '), value_json, F.lit("}"))
-    return F.when(empty, F.concat(F.lit("{"), entry)).otherwise(F.concat(body, F.lit(", "), entry))
+    return F.when(old != "", replaced).when(empty, F.concat(F.lit("{"), entry)).otherwise(F.concat(body, F.lit(", "), entry))
 
 
 def meta_json(meta: Column) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsight.functions import payload
-from reelsight.sources.tables import spread
 
 PAGE_COLUMNS = ["run_id", "program", "kind", "request", "request_ord", "page_no", "landed_at", "body"]
 QUARANTINE_REASONS = ("unparsable", "error", "duplicate", "ok")
@@ -20,8 +19,12 @@ WHITE_SPACE_TRIM = r"(?U)^\s+|\s+$"
 
 
 def body_keys(body: Column) -> Column:
-    """Top-level keys of a JSON object body; NULL when the body is not one."""
-    return F.json_object_keys(body)
+    """Top-level keys of a JSON object body; NULL when the body is not one.
+
+    The key reader stops at the closing brace. As the only item of an array the
+    whole text has to be valid."""
+    whole = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.when(whole, F.json_object_keys(body))
 
 
 def is_usable(body: Column) -> Column:
@@ -40,9 +43,7 @@ def page_items(pages: DataFrame) -> DataFrame:
     (0-based) and ``item`` (the item's JSON text)."""
     items = F.from_json("body", "items ARRAY<STRING>")["items"]
     exploded = pages.select(*[c for c in pages.columns if c != "body"], F.posexplode(items).alias("item_pos", "item"))
-    # A few landed pages hold many items: spread the item rows before the
-    # per-item parsing that follows.
-    return spread(exploded.where(F.col("item").isNotNull()))
+    return exploded.where(F.col("item").isNotNull())
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
@@ -126,8 +127,9 @@ def detail_ids(pages: DataFrame) -> DataFrame:
 def keyword_yield(pages: DataFrame, raw: DataFrame, source: str = "youtube") -> DataFrame:
     """Per search term: distinct ids found, how many had details, and how many
     of those are not stored yet."""
-    search = usable_pages(pages).where((F.col("program") == "keywords") & (F.col("kind") == "search"))
-    terms = search.select(F.col("request").alias("term")).distinct()
+    parsable = pages.where((F.col("program") == "keywords") & (F.col("kind") == "search") & body_keys(F.col("body")).isNotNull())
+    terms = parsable.select(F.col("request").alias("term")).distinct()
+    search = usable_pages(parsable)
     found = (page_items(search).select(F.col("request").alias("term"), search_video_ids().alias("video_id"))
              .where(F.col("video_id").isNotNull() & (F.col("video_id") != "")).distinct())
     hydrated = detail_ids(pages).withColumn("__h", F.lit(True))

@@ -50,24 +50,13 @@ def publish_heatmap(mart: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("videos"), F.count_if(F.col("is_trending")).alias("trending"))
 
 
-def engagement_by_segment(mart: DataFrame, row_bound: int | None = None) -> DataFrame:
-    """Per content type and age bucket: videos, exact median ratio, trending
-    count and total views.  ``row_bound`` bounds the mart's rows."""
+def engagement_by_segment(mart: DataFrame) -> DataFrame:
+    """Per content type and age bucket: videos, exact median ratio, trending count and total views."""
     keys = ["content_type", "age_bucket"]
     sums = mart.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("videos"), F.count_if(F.col("is_trending")).alias("trending"),
         F.sum("view_count").cast("long").alias("total_views"))
-    limit = None
-    if row_bound is not None:
-        from reelsight.operators.ranking import max_window_rows
-
-        limit = max_window_rows(mart)
-        if row_bound <= limit:
-            return mart.groupBy(*keys).agg(
-                F.count(F.lit(1)).alias("videos"), F.median("engagement_ratio_raw").alias("median_ratio"),
-                F.count_if(F.col("is_trending")).alias("trending"),
-                F.sum("view_count").cast("long").alias("total_views"))
-    medians = exact_median(mart, keys, "engagement_ratio_raw", "median_ratio", limit=limit)
+    medians = exact_median(mart, keys, "engagement_ratio_raw", "median_ratio")
     return sums.join(medians, keys, "left").select(*keys, "videos", "median_ratio", "trending", "total_views")
 
 

@@ -54,12 +54,12 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, DOCUMENTS)
 
 
-def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it arrives in fewer
-    partitions than that (a small table stored as one Parquet row group).
-    CPU-heavy row work (JSON parsing, text scoring) then uses every core.
-    Large inputs already have more partitions and pass through unshuffled."""
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism * per_core
-    return df.repartition(target) if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism else df
+SPREAD_CONF = "reelsight.scan.partitions"
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a plain table scan out to the number of partitions that the session
+    setting ``reelsight.scan.partitions`` names, before CPU-heavy row work. For
+    tables stored as a few large row groups; without the setting nothing moves."""
+    partitions = scan.sparkSession.conf.get(SPREAD_CONF, None)
+    return scan.repartition(int(partitions)) if partitions and not scan.isStreaming else scan

@@ -1,5 +1,5 @@
 -- Ids found by the search terms within 10 pages, first seen (landing time, request, page, position) wins.
-WITH ok AS (SELECT * FROM api_pages WHERE program = 'keywords' AND kind = 'search' AND page_no <= 10 AND json_valid(body)
+WITH ok AS (SELECT * FROM api_pages WHERE program = 'keywords' AND kind = 'search' AND json_valid(body)
                                       AND json_type(body) = 'OBJECT' AND NOT list_contains(json_keys(body), 'error')),
 items AS (SELECT request, request_ord, page_no, landed_at, pos - 1 AS item_pos, items[pos] AS item FROM (
             SELECT *, CAST(json_extract(body, '$.items') AS JSON[]) AS items,

@@ -32,7 +32,7 @@ def _vid(item):
 def test_search_candidates_first_seen(spark, data_dir):
     seen = {}
     for row, items in _pages(data_dir):
-        if row.program != "keywords" or row.kind != "search" or row.page_no > 10:
+        if row.program != "keywords" or row.kind != "search":
             continue
         for pos, item in enumerate(items):
             vid = ((item or {}).get("id") or {}).get("videoId") if isinstance((item or {}).get("id"), dict) else None
@@ -53,11 +53,11 @@ def test_hydrate_latest_documents(spark, data_dir):
         for pos, item in enumerate(items):
             if not isinstance(item, dict):
                 continue
-            if row.page_no <= 2 and row.program == "keywords" and row.kind == "search":
+            if row.program == "keywords" and row.kind == "search":
                 vid = (item.get("id") or {}).get("videoId") if isinstance(item.get("id"), dict) else None
                 if vid:
                     wanted.add(vid)
-            if row.page_no <= 2 and row.program == "competitors" and row.kind == "playlistItems":
+            if row.program == "competitors" and row.kind == "playlistItems":
                 vid = (item.get("contentDetails") or {}).get("videoId")
                 if vid:
                     wanted.add(vid)

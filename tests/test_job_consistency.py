@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from reelsight import jobs
+from reelsight.plans import ingest
+from reelsight.sources import tables as T
 
 
 def test_funnel_report_and_ingest_agree(spark, data_dir):
@@ -13,7 +15,9 @@ def test_funnel_report_and_ingest_agree(spark, data_dir):
     assert funnel["total"] == jobs.merge_programs(spark, root).count()
     assert funnel["untitled"] + funnel["passed"] <= funnel["total"]
     report = {r["program"]: r for r in jobs.ingest_report(spark, root).collect()}
-    assert sum(r["after_filter"] for r in report.values()) == funnel["passed"]
+    # The report forecasts an ingest, which reads the first pages of each request only.
+    first_pages = ingest.relevant_documents(T.api_pages(spark, root), ingest.INGEST_PAGES)
+    assert sum(r["after_filter"] for r in report.values()) == first_pages.where("is_relevant").count() <= funnel["passed"]
     stored = jobs.ingest_run(spark, root)
     per_program = {r["program"]: r["n"] for r in stored.groupBy("program").agg(F.count("*").alias("n")).collect()}
     assert per_program == {p: r["new_videos"] for p, r in report.items() if r["new_videos"]}

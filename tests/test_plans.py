@@ -23,7 +23,7 @@ def test_core_plan_stays_in_the_jvm_and_partitions_windows(spark, data_dir, name
     for line in plan.splitlines():
         if re.search(r"\bWindow \[", line):
             # The second bracket group is the partition spec; it must name a column.
-            groups = re.findall(r"\], \[([^\]]*)\], \[", line)
+            groups = re.findall(r"\], \[([^\]]*)\]", line)
             assert groups and groups[0].strip(), line
 
 

@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from reelsight.operators.ranking import cohort_percent_rank
 from reelsight.functions import metrics, text
 from reelsight.plans import features, relevance, snapshots, staging
 
@@ -94,11 +95,8 @@ def test_title_lexicons_whole_words(spark):
 def test_cohort_percentile_ties_and_lone_rows(spark):
     rows = [("a", "c1", 1.0), ("b", "c1", 1.0), ("c", "c1", 2.0), ("d", "c1", 3.0), ("e", "c2", 5.0), ("f", None, 1.0)]
     df = spark.createDataFrame(rows, "video_id string, cohort string, v double")
-    from reelsight.operators.ranking import split_percent_rank, window_percent_rank
-
-    for fn in (window_percent_rank, split_percent_rank):
-        got = {r["video_id"]: r["p"] for r in fn(df, ["cohort"], "v", "p").collect()}
-        assert got == pytest.approx({"a": 0.0, "b": 0.0, "c": 2 / 3, "d": 1.0, "e": 0.0, "f": 0.0})
+    got = {r["video_id"]: r["p"] for r in cohort_percent_rank(df, ["cohort"], "v", "p").collect()}
+    assert got == pytest.approx({"a": 0.0, "b": 0.0, "c": 2 / 3, "d": 1.0, "e": 0.0, "f": 0.0})
 
 
 def test_keyword_topics(spark):

@@ -1,42 +1,43 @@
-"""The skew-safe plans give the same answers as the simple ones."""
+"""Sliced ranks and medians equal the plain window and aggregate, whatever the cohort's size."""
 
 import random
 import statistics
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelsight import jobs
-from reelsight.operators.ranking import MAX_WINDOW_ROWS_CONF, exact_median, split_percent_rank, window_percent_rank
-from tests.compare import spark_rows
+from reelsight.operators.ranking import cohort_percent_rank, exact_median
 
 
-def test_split_rank_equals_window_rank_with_a_hot_cohort(spark):
+def test_percent_rank_with_nulls_ties_and_a_hot_cohort(spark):
     rnd = random.Random(7)
-    rows = [("hot" if i % 3 else rnd.choice(["a", "b", None]), float(rnd.randint(0, 40))) for i in range(3000)]
-    df = spark.createDataFrame(rows, "cohort string, v double").withColumn("rid", F.monotonically_increasing_id())
-    want = {r["rid"]: r["p"] for r in window_percent_rank(df, ["cohort"], "v", "p").collect()}
-    got = {r["rid"]: r["p"] for r in split_percent_rank(df, ["cohort"], "v", "p", slices=8).collect()}
-    assert got == pytest.approx(want)
+    rows = [("hot" if i % 3 else rnd.choice(["a", "b", None]), rnd.choice([None, 0.0, rnd.uniform(-5, 9000), float(rnd.randint(0, 40))]))
+            for i in range(3000)] + [("three", 1.0), ("three", 2.0), ("three", None), ("lone", None)]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "rid int, cohort string, v double")
+    plain = F.percent_rank().over(Window.partitionBy("cohort").orderBy(F.col("v").asc_nulls_last()))
+    want = {r.rid: r.p for r in df.select("rid", plain.alias("p")).collect()}
+    assert {r.rid: r.p for r in cohort_percent_rank(df, ["cohort"], "v", "p").collect()} == pytest.approx(want)
+    assert [want[i] for i in (3000, 3001, 3002, 3003)] == [0, 0.5, 1, 0]
 
 
-def test_exact_median_both_plans(spark):
+def test_exact_median(spark):
     rnd = random.Random(3)
-    rows = [(g, rnd.random()) for g in ("x", "y", "z") for _ in range(rnd.randint(1, 400))]
-    rows += [("x", 0.5)] * 50
+    rows = [(g, rnd.random() * 100) for g in ("x", "y", None) for _ in range(rnd.randint(1, 400))]
+    rows += [("x", 0.5)] * 50 + [("even", 1.0), ("even", 4.0), ("even", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    want = {g: statistics.median([v for k, v in rows if k == g]) for g in ("x", "y", "z")}
-    for limit in (10**9, 1):
-        got = {r["g"]: r["m"] for r in exact_median(df, ["g"], "v", "m", limit=limit).collect()}
-        assert got == pytest.approx(want)
+    want = {g: statistics.median([v for k, v in rows if k == g and v is not None]) for g in ("x", "y", None, "even")}
+    assert {r.g: r.m for r in exact_median(df, ["g"], "v", "m").collect()} == pytest.approx(want)
 
 
-def test_mart_is_the_same_when_cohorts_are_split(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
-    plain = spark_rows(jobs.engagement_features(spark, root))
-    spark.conf.set(MAX_WINDOW_ROWS_CONF, "1")
+def test_building_the_mart_runs_nothing(spark, data_dir):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("mart", "building only")
     try:
-        split = spark_rows(jobs.engagement_features(spark, root))
+        spark.read.parquet(f"{data_dir}/sf0.001/raw_content.parquet")
+        before = len(tracker.getJobIdsForGroup("mart"))
+        jobs.engagement_features(spark, f"{data_dir}/sf0.001")
+        assert len(tracker.getJobIdsForGroup("mart")) <= before + 1  # reading the table's schema
     finally:
-        spark.conf.unset(MAX_WINDOW_ROWS_CONF)
-    assert plain == split
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
