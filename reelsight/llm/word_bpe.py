@@ -26,6 +26,7 @@ from functools import lru_cache
 from hashlib import sha256
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column
@@ -212,10 +213,12 @@ def encoded_text(vocabulary_file: str, text: str = "text") -> Column:
     @F.pandas_udf("n_tokens long, ids array<int>, decoded string")
     def encode(texts: pd.Series) -> pd.DataFrame:
         bpe = load(vocabulary_file)
-        rows = [bpe.encode(t) for t in texts]
-        return pd.DataFrame({"n_tokens": [len(ids.split()) for ids in rows],
-                             "ids": [[int(i) for i in ids.split()] for ids in rows],
-                             "decoded": [bpe.decode(ids) for ids in rows]})
+        ids, decoded = [], []
+        for text in texts:
+            found = bpe.encode(text)
+            ids.append(np.array(found.split(), dtype=np.int32))
+            decoded.append(bpe.decode(found))
+        return pd.DataFrame({"n_tokens": [len(i) for i in ids], "ids": ids, "decoded": decoded})
 
     return encode(F.col(text))
 
