@@ -79,7 +79,7 @@ def haversine(lat1: Column, lon1: Column, lat2: Column, lon2: Column, unit: str
     dlat = F.radians(lat2 - lat1)
     dlon = F.radians(lon2 - lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlon / 2), 2)
-    miles = F.lit(2 * EARTH_RADIUS_MILES) * F.asin(F.sqrt(a))
+    miles = F.lit(2 * EARTH_RADIUS_MILES) * F.asin(F.least(F.sqrt(a), F.lit(1.0)))
     return miles * KM_PER_MILE if unit == "km" else miles
 
 

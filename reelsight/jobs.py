@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsight import rules
+from reelsight.functions import metrics
 from reelsight.operators import quality, reshape
 from reelsight.operators.dedup import top_row_per_key
 from reelsight.plans import (export, features, inference, ingest, maintenance, pages, relevance, reports,
@@ -580,3 +581,16 @@ def stream_filter_funnel(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-funnel")
     return stream_ing.stream_filter_funnel(spark, T.table_path(root, T.API_PAGES), T.api_pages(spark, root).schema,
                                            f"{base}/counts", f"{base}/checkpoint")
+
+
+# --- places --------------------------------------------------------------------------
+
+@job
+def haversine(spark: SparkSession, root: str) -> DataFrame:
+    """How far from its channel's base each tagged video was recorded. A point
+    that is missing or left at 0, 0 gives no distance."""
+    places = T.read_table(spark, root, "video_places")
+    points = [F.col(c) for c in ("latitude", "longitude", "home_latitude", "home_longitude")]
+    unset = ((points[0] == 0) & (points[1] == 0)) | ((points[2] == 0) & (points[3] == 0))
+    return places.select("id", "external_id", *[F.when(~unset, metrics.haversine(*points, unit=unit)).alias(f"distance_{unit}")
+                                                for unit in ("mi", "km")])

@@ -1,5 +1,6 @@
 """The trend rule at its limits, the reports on the mart, and values that are easy to get wrong, from hand-made rows."""
 
+import math
 import statistics
 from collections import defaultdict
 
@@ -93,3 +94,20 @@ def test_ingest_twice_stores_once(spark, data_dir, tmp_path):
     first = ingest.ingest_run(landed, stored, *places, fetched_at=jobs.AS_OF)[1]["inserted"]
     assert first > 0 and ingest.ingest_run(landed, stored, *places, fetched_at=jobs.AS_OF)[1]["inserted"] == 0
     assert spark.read.parquet(places[0]).count() == first
+
+
+def test_distances_from_home(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    places = {r.id: r for r in spark.read.parquet(f"{root}/video_places.parquet").collect()}
+    found = jobs.haversine(spark, root).collect()
+    assert len(found) == len(places)
+    for r in found:
+        p = places[r.id]
+        ends = [(p.latitude, p.longitude), (p.home_latitude, p.home_longitude)]
+        if (0, 0) in ends or any(v is None for end in ends for v in end):
+            assert r.distance_mi is None and r.distance_km is None
+            continue
+        (lat1, lon1), (lat2, lon2) = [tuple(map(math.radians, end)) for end in ends]
+        half = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
+        miles = 2 * 3961.0 * math.asin(min(1, math.sqrt(half)))
+        assert (r.distance_mi, r.distance_km) == pytest.approx((miles, miles * 1.60934))
