@@ -583,6 +583,21 @@ def stream_filter_funnel(spark: SparkSession, root: str) -> DataFrame:
                                            f"{base}/counts", f"{base}/checkpoint")
 
 
+@job
+def snapshot_freshness(spark: SparkSession, root: str, limit_hours: float = 24) -> DataFrame:
+    """Per video, the hours since its latest snapshot as of the as-of time, and
+    whether that is above the limit. Stored videos that were never polled are
+    stale. Tasks keep one row per video before rows are exchanged."""
+    as_of = staging.as_of_literal(AS_OF)
+    known = (F.col("source") == "youtube") & (F.col("fetched_at") <= as_of)
+    polled = T.snapshots(spark, root).where(known).select("external_id", F.col("fetched_at").alias("polled_at"))
+    stored = T.raw_content(spark, root).where(known).select("external_id", F.lit(None).cast("timestamp").alias("polled_at"))
+    latest = polled.unionByName(stored).groupBy("external_id").agg(F.max("polled_at").alias("last_fetched_at"))
+    hours = (F.unix_micros(as_of) - F.unix_micros("last_fetched_at")) / 3.6e9
+    return latest.withColumn("hours_since", hours).withColumn(
+        "is_stale", F.coalesce(F.col("hours_since") > limit_hours, F.lit(True)))
+
+
 # --- places --------------------------------------------------------------------------
 
 @job
