@@ -18,8 +18,8 @@ from reelsight import rules
 from reelsight.functions import metrics
 from reelsight.operators import quality, reshape
 from reelsight.operators.dedup import top_row_per_key
-from reelsight.plans import (export, features, inference, ingest, maintenance, pages, relevance, reports,
-                             snapshots, staging, suite)
+from reelsight.plans import (competitors, export, features, inference, ingest, maintenance, pages, relevance, reports,
+                             snapshots, staging, suite, trends)
 from reelsight.session import scratch_path
 from reelsight.sources import tables as T
 from reelsight.streaming import ingest as stream_ing
@@ -609,3 +609,75 @@ def haversine(spark: SparkSession, root: str) -> DataFrame:
     unset = ((points[0] == 0) & (points[1] == 0)) | ((points[2] == 0) & (points[3] == 0))
     return places.select("id", "external_id", *[F.when(~unset, metrics.haversine(*points, unit=unit)).alias(f"distance_{unit}")
                                                 for unit in ("mi", "km")])
+
+
+# --- week by week ----------------------------------------------------------------------
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write rows that a job reads more than once to the shared folder."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _observations(spark: SparkSession, root: str) -> DataFrame:
+    scored = trends.weekly_observations(T.raw_content(spark, root), T.snapshots(spark, root))
+    return _stored(scored.select("video_id", "channel_id", "week", "observed_at", "view_count", "content_type", "age_bucket",
+                                 "views_per_hour", "is_trending"), "observations")
+
+
+@job
+def channel_velocity_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Which channels are rising: median views per hour and trending share per channel and week."""
+    return trends.channel_velocity_trend(_observations(spark, root))
+
+
+@job
+def trend_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Whether videos flagged as trending gained more views in the week after than others."""
+    gains = trends.observation_gains(_observations(spark, root), T.snapshots(spark, root))
+    return trends.trend_backtest(_stored(gains, "gains"))
+
+
+@job
+def category_engagement_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How each category's median engagement ratio changes from week to week."""
+    return trends.category_engagement_drift(T.raw_content(spark, root))
+
+
+@job
+def title_feature_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Which title features go with success, within each format."""
+    mart = _mart(spark, root).select("content_type", "vph_pct_in_category", "is_trending", *trends.TITLE_FEATURES)
+    return trends.title_feature_effect(_stored(mart, "title-features"))
+
+
+@job
+def rising_title_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Two-word phrases that titles use more often than in the four weeks before."""
+    return trends.rising_title_phrases(staging.stage_videos(T.raw_content(spark, root), AS_OF))
+
+
+# --- competitors and repairs -----------------------------------------------------------
+
+@job
+def competitor_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """All uploads of each competitor with their details."""
+    return competitors.competitor_catalogue(T.channel_seeds(spark, root), T.api_pages(spark, root))
+
+
+@job
+def competitor_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Channels worth adding to the competitors: those tagged most like them."""
+    profiles = competitors.tag_profiles(staging.stage_videos(T.raw_content(spark, root), AS_OF))
+    return competitors.competitor_suggestions(_stored(profiles, "tag-profiles"), resolve_handles(spark, root))
+
+
+@job
+def restore_from_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Append stored videos that only the raw lake still holds to a fresh raw-table folder; the counts lie beside it."""
+    base = scratch_path(spark, "restore")
+    restored, report = maintenance.restore_from_lake(T.lake_objects(spark, root), T.raw_content(spark, root),
+                                                     f"{base}/raw_content_appends", f"{base}/staging")
+    spark.createDataFrame([report], "scanned long, unusable long, restored long").write.json(f"{base}/report")
+    return restored

@@ -45,10 +45,11 @@ def cohort_percent_rank(df: DataFrame, cohort: Sequence[str], value: str, out: s
     return _with_slice_offsets(df, cohort, value).withColumn(out, ranked).drop("__slice", "__below", "__rows")
 
 
-def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median") -> DataFrame:
-    """Median of the non-null values per group: the mean of the two middle ones if their number is even."""
+def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median", count: str | None = None) -> DataFrame:
+    """Median of the non-null values per group: the mean of the two middle ones if their number is even.
+    ``count`` names a further column for that number."""
     placed = _with_slice_offsets(df.where(F.col(value).isNotNull()).select(*group, value), group, value)
     place = F.row_number().over(Window.partitionBy(*group, "__slice").orderBy(value)) - 1 + F.col("__below")
     middle = (F.col("__rows") - 1) / 2
     return (placed.withColumn("__place", place).where(F.abs(F.col("__place") - middle) < 1)
-            .groupBy(*group).agg(F.avg(value).alias(out)))
+            .groupBy(*group).agg(F.avg(value).alias(out), *([F.max("__rows").alias(count)] if count else [])))

@@ -10,6 +10,7 @@ cohorts, a trending flag and a reason label.  Age is measured from an explicit
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +42,8 @@ def _bands(col: Column, bands: list[tuple[float, str]], otherwise: str) -> Colum
     return out.otherwise(F.lit(otherwise))
 
 
-def enrich(staged: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
-    """Row-wise features (everything except the cohort percentiles)."""
+def enrich(staged: DataFrame, as_of: dt.datetime | str | Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Row-wise features (everything except the cohort percentiles), and the columns in ``keep``."""
     now = as_of_literal(as_of)
     title = F.col("title")
     hours = (F.unix_micros(now) - F.unix_micros(F.col("published_at"))).cast("double") / HOURS_MICROS
@@ -79,6 +80,7 @@ def enrich(staged: DataFrame, as_of: dt.datetime | str | None = None) -> DataFra
         views_per_hour.alias("views_per_hour"),
         F.when(subs.isNotNull() & (subs > 0), views_per_hour / (subs.cast("double") / 1000.0))
         .alias("views_per_hour_per_1k_subs"),
+        *keep,
     )
 
 
@@ -119,12 +121,12 @@ def trending_reason() -> Column:
             .otherwise(F.lit("velocity_percentile")))
 
 
-def score(enriched: DataFrame) -> DataFrame:
-    """Add both cohort percentiles, the flag and the reason."""
-    ranked = cohort_percent_rank(enriched, ("category_id", "age_bucket"), "views_per_hour", "vph_pct_in_category")
-    ranked = cohort_percent_rank(ranked, ("channel_id", "age_bucket"), "views_per_hour", "vph_pct_in_channel")
+def score(enriched: DataFrame, within: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Add both cohort percentiles, the flag and the reason. Cohorts are split further by the columns in ``within``."""
+    ranked = cohort_percent_rank(enriched, ("category_id", "age_bucket", *within), "views_per_hour", "vph_pct_in_category")
+    ranked = cohort_percent_rank(ranked, ("channel_id", "age_bucket", *within), "views_per_hour", "vph_pct_in_channel")
     return ranked.select(*MART_COLUMNS[:-2], trending_flag().alias("is_trending"),
-                         trending_reason().alias("trending_reason"))
+                         trending_reason().alias("trending_reason"), *within, *keep)
 
 
 def engagement_features(raw: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsight.functions import payload
-from reelsight.plans.pages import latest_channels
+from reelsight.operators.dedup import top_row_per_key
+from reelsight.plans.pages import body_keys, latest_channels
 from reelsight.plans.relevance import audio_ok
+from reelsight.sources.sinks import append_raw, with_appended, with_insert_ids
 
 RAW_PREFIX = "raw/youtube/"
 ARCHIVE_PREFIX = "archive/raw/youtube/"
@@ -99,7 +101,7 @@ def audio_candidates(objects: DataFrame) -> DataFrame:
     """Lake objects under ``raw/youtube/`` whose JSON body has a non-English
     audio language: ``key, audio_language, archive_key``.  Bodies that are not
     JSON objects are skipped (they stay)."""
-    rows = objects.where(F.col("key").startswith(RAW_PREFIX) & F.json_object_keys("body").isNotNull())
+    rows = objects.where(F.col("key").startswith(RAW_PREFIX) & body_keys(F.col("body")).isNotNull())
     lang = F.get_json_object("body", "$.snippet.defaultAudioLanguage")
     rows = rows.select("key", lang.alias("audio_language"))
     return rows.where(~audio_ok(F.col("audio_language"), empty_ok=True)).select(
@@ -134,13 +136,53 @@ def raw_lake_scan(objects: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     """Objects under ``prefix``: ``key, parsable, video_id, audio_language``.
     A body that does not parse as a JSON object has ``parsable`` false."""
     rows = objects.where(F.col("key").startswith(prefix))
-    parsable = F.coalesce(F.json_object_keys("body").isNotNull(), F.lit(False))
+    parsable = F.coalesce(body_keys(F.col("body")).isNotNull(), F.lit(False))
     return rows.select(
         "key", parsable.alias("parsable"),
         F.when(parsable, payload.video_id(F.get_json_object("body", "$.id"))).alias("video_id"),
         F.when(parsable, F.get_json_object("body", "$.snippet.defaultAudioLanguage")).alias("audio_language"))
 
 
+# --- restoring lost videos ---------------------------------------------------------
+
+def lost_videos(objects: DataFrame, stored: DataFrame, source: str = "youtube") -> DataFrame:
+    """``external_id, fetched_at, key, payload`` of videos that the raw lake holds and ``stored`` lacks.
+
+    A video comes from its earliest object (ties: smallest key). Objects that are
+    not one whole JSON object with a video id restore nothing."""
+    found = usable_objects(objects).select(video_id_of_body().alias("external_id"), F.col("last_modified").alias("fetched_at"),
+                                           "key", F.col("body").alias("payload"))
+    known = stored.where(F.col("source") == source).select("external_id").distinct()
+    return top_row_per_key(found.join(known, "external_id", "left_anti"), ["external_id"],
+                           [F.col("fetched_at").asc(), F.col("key").asc()])
+
+
+def video_id_of_body() -> Column:
+    return payload.video_id(F.get_json_object("body", "$.id"))
+
+
+def usable_objects(objects: DataFrame) -> DataFrame:
+    """Video files of the raw lake that hold one JSON object with a video id."""
+    files = objects.where(F.col("key").startswith(RAW_PREFIX) & F.col("key").endswith(".json"))
+    return files.where(body_keys(F.col("body")).isNotNull() & (video_id_of_body() != ""))
+
+
+def restore_from_lake(objects: DataFrame, stored: DataFrame, table_path: str, staging_path: str,
+                      source: str = "youtube") -> tuple[DataFrame, dict]:
+    """Append the lost videos to the raw table at ``table_path``; return them and the counts.
+
+    Rows that ``table_path`` has from an earlier run count as stored, so a second
+    run restores nothing. The rows are staged once and appended from there."""
+    known = with_appended(stored, table_path)
+    lost = lost_videos(objects, known, source).withColumn("source", F.lit(source))
+    with_insert_ids(lost, known, F.col("fetched_at")).write.parquet(staging_path)
+    restored = objects.sparkSession.read.parquet(staging_path)
+    append_raw(restored, table_path)
+    scanned = objects.where(F.col("key").startswith(RAW_PREFIX) & F.col("key").endswith(".json")).count()
+    report = {"scanned": scanned, "unusable": scanned - usable_objects(objects).count(), "restored": restored.count()}
+    return restored.select("external_id", "fetched_at", "key", "payload"), report
+
+
 # --- listings ---------------------------------------------------------------------
 
 def lake_inventory(objects: DataFrame, prefix: str = RAW_PREFIX, recursive: bool = True) -> DataFrame:
@@ -160,7 +202,7 @@ def lake_inventory(objects: DataFrame, prefix: str = RAW_PREFIX, recursive: bool
 def lake_table_reconcile(objects: DataFrame, raw: DataFrame, source: str = "youtube") -> DataFrame:
     """Video ids present in only one of the raw lake and the raw table."""
     lake = objects.where((F.col("key").startswith(RAW_PREFIX) | F.col("key").startswith(ARCHIVE_PREFIX))
-                         & F.json_object_keys("body").isNotNull())
+                         & body_keys(F.col("body")).isNotNull())
     lake_ids = (lake.select(payload.video_id(F.get_json_object("body", "$.id")).alias("video_id"))
                 .where(F.col("video_id") != "").groupBy("video_id").agg(F.count(F.lit(1)).alias("lake_objects")))
     table_ids = raw.where((F.col("source") == source) & (F.col("external_id") != "")).select(

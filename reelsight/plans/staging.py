@@ -30,8 +30,10 @@ STAGING_COLUMNS = [
 ]
 
 
-def as_of_literal(as_of: dt.datetime | str | None) -> Column:
-    """A timestamp literal for ``as_of`` (UTC); the default is 2026-12-01 00:00."""
+def as_of_literal(as_of: dt.datetime | str | Column | None) -> Column:
+    """A timestamp literal for ``as_of`` (UTC); the default is 2026-12-01 00:00. A column stays as it is."""
+    if isinstance(as_of, Column):
+        return as_of
     if as_of is None:
         as_of = DEFAULT_AS_OF
     if isinstance(as_of, str):
