@@ -18,7 +18,7 @@ from reelsight import rules
 from reelsight.functions import metrics
 from reelsight.operators import quality, reshape
 from reelsight.operators.dedup import top_row_per_key
-from reelsight.plans import (competitors, export, features, inference, ingest, maintenance, pages, relevance, reports,
+from reelsight.plans import (competitors, export, features, forecast, inference, ingest, maintenance, pages, relevance, reports,
                              snapshots, staging, suite, trends)
 from reelsight.session import scratch_path
 from reelsight.sources import tables as T
@@ -658,6 +658,15 @@ def rising_title_phrases(spark: SparkSession, root: str) -> DataFrame:
     return trends.rising_title_phrases(staging.stage_videos(T.raw_content(spark, root), AS_OF))
 
 
+@job
+def view_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Views of each video a week after publishing, forecast from its first day; the test error lies beside the rows."""
+    videos = _stored(forecast.first_day_and_week(T.raw_content(spark, root), T.snapshots(spark, root)), "first-days")
+    predicted = forecast.with_forecast(videos)
+    forecast.forecast_errors(predicted).write.json(scratch_path(spark, "forecast-errors"))
+    return predicted.drop("early_hours")
+
+
 # --- competitors and repairs -----------------------------------------------------------
 
 @job
