@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,13 @@ def job(fn):
         return fn(spark, root)
 
     return run
+
+
+def _store_report(spark: SparkSession, report: dict, path: str) -> None:
+    """Keep the counts of a job beside its output, as one line of JSON."""
+    spark.createDataFrame([(json.dumps(report),)], "value string").write.text(path)
+
+
 PROGRAMS = ("keywords", "competitors", "trending")
 PAGE_KINDS = ("search", "channels", "playlistItems", "chart", "videos")
 
@@ -107,8 +115,8 @@ def tag_frequency(spark: SparkSession, root: str) -> DataFrame:
 @job
 def topic_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     raw = T.raw_content(spark, root)
-    first = staging.first_writes(raw)
-    return reports.topic_daily_volume(staging.stage_videos(raw, AS_OF), relevance.keyword_topics(first))
+    topics = top_row_per_key(relevance.keyword_topics(raw), ["external_id"], [F.col("id").asc()])
+    return reports.topic_daily_volume(staging.stage_videos(raw, AS_OF), topics)
 
 
 @job
@@ -282,8 +290,9 @@ def ingest_run(spark: SparkSession, root: str) -> DataFrame:
     stored keys are the existing raw table plus anything already appended."""
     base = scratch_path(spark, "ingest")
     stored = T.raw_content(spark, root)
-    out, _report = ingest.ingest_run(T.api_pages(spark, root), stored, f"{base}/raw_content_appends",
-                                     f"{base}/lake", f"{base}/staging", fetched_at=AS_OF)
+    out, report = ingest.ingest_run(T.api_pages(spark, root), stored, f"{base}/raw_content_appends",
+                                    f"{base}/lake", f"{base}/staging", fetched_at=AS_OF)
+    _store_report(spark, report, f"{base}/report")
     return out
 
 
@@ -293,7 +302,7 @@ def ingest_run(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_append(spark: SparkSession, root: str) -> DataFrame:
     rows = snapshots.snapshot_rows(T.api_pages(spark, root))
     path = scratch_path(spark, "snapshots")
-    snapshots.append_snapshots(rows, path)
+    snapshots.append_snapshots(rows, T.snapshots(spark, root), path)
     return spark.read.parquet(path).select(*snapshots.SNAPSHOT_COLUMNS)
 
 
@@ -370,16 +379,18 @@ def channels_missing_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def backfill_channel_metadata(spark: SparkSession, root: str) -> DataFrame:
-    """Write the backfilled raw table to a fresh folder; return the updated rows."""
+    """Write the backfilled raw table to a fresh folder, the count beside it; return the updated rows."""
     raw, landed = T.raw_content(spark, root), T.api_pages(spark, root)
-    maintenance.backfill_channel_metadata(raw, landed, scratch_path(spark, "raw_content_backfilled"))
+    path = scratch_path(spark, "raw_content_backfilled")
+    _store_report(spark, {"updated": maintenance.backfill_channel_metadata(raw, landed, path)}, f"{path}-report")
     return maintenance.backfill_updates(raw, landed).drop("new_payload")
 
 
 @job
 def audio_retention(spark: SparkSession, root: str) -> DataFrame:
     objects = T.lake_objects(spark, root)
-    maintenance.audio_retention(objects, scratch_path(spark, "lake_retained"))
+    path = scratch_path(spark, "lake_retained")
+    _store_report(spark, maintenance.audio_retention(objects, path), f"{path}-report")
     return maintenance.audio_candidates(objects)
 
 
@@ -688,5 +699,5 @@ def restore_from_lake(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "restore")
     restored, report = maintenance.restore_from_lake(T.lake_objects(spark, root), T.raw_content(spark, root),
                                                      f"{base}/raw_content_appends", f"{base}/staging")
-    spark.createDataFrame([report], "scanned long, unusable long, restored long").write.json(f"{base}/report")
+    _store_report(spark, report, f"{base}/report")
     return restored

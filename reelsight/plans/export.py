@@ -29,7 +29,7 @@ def features_write(mart: DataFrame, base_path: str, days: Iterable[str] | None =
     else:
         wanted = sorted(set(days))
         chosen = rows.where(F.col("dt").isin(wanted))
-    (chosen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (chosen.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source", "dt").parquet(base_path))
     if days is not None:
         present = {r["dt"] for r in chosen.select("dt").distinct().collect()}

@@ -8,7 +8,7 @@ then publishes (write new, then swap).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelsight.functions import payload
@@ -83,30 +83,38 @@ def backfill_updates(raw: DataFrame, pages: DataFrame, source: str = "youtube")
 
 
 def backfill_channel_metadata(raw: DataFrame, pages: DataFrame, out_path: str, source: str = "youtube") -> int:
-    """Write a new version of the raw table to ``out_path`` with channel
-    metadata filled in where the key is absent; return the rows updated.  The
-    update set is joined back by ``id`` so untouched rows are copied as-is."""
-    updates = backfill_updates(raw, pages, source).select("id", "new_payload")
-    patched = raw.join(updates, "id", "left").select(
-        *[F.coalesce(F.col("new_payload"), F.col("payload")).alias("payload") if c == "payload" else F.col(c)
-          for c in raw.columns])
-    patched.write.mode("errorifexists").parquet(out_path)
-    written = raw.sparkSession.read.parquet(out_path)
-    return written.join(updates.select("id"), "id", "left_semi").count()
+    """Write a new version of the raw table to ``out_path`` with channel metadata
+    filled in where the key is absent; return the rows updated.
+
+    One join and one write. Rows that need nothing join on their own id, which
+    matches no channel, so they do not meet in one task."""
+    details = channel_metadata(latest_channels(pages)).select(F.col("channel_id").alias("__channel"), F.col("meta").alias("__meta"))
+    lacking = (F.col("source") == source) & lacks_key(F.col("payload"), "_channel_metadata")
+    channel = F.when(lacking, F.get_json_object("payload", "$.snippet.channelId"))
+    joined = raw.join(details, F.coalesce(channel, F.concat(F.lit("row "), F.col("id"))) == F.col("__channel"), "left")
+    patched = F.when(F.col("__meta").isNotNull(), add_json_key(F.col("payload"), "_channel_metadata", meta_json(F.col("__meta"))))
+    updated = Observation()
+    (joined.observe(updated, F.count_if(F.col("__meta").isNotNull()).alias("rows"))
+     .withColumn("payload", F.coalesce(patched, F.col("payload"))).select(*raw.columns)
+     .write.mode("errorifexists").parquet(out_path))
+    return updated.get["rows"]
 
 
 # --- audio retention -------------------------------------------------------------
 
+def archive_key() -> Column:
+    """Where an object of the raw lake goes if its audio language is not English, else NULL."""
+    lang = F.get_json_object("body", "$.snippet.defaultAudioLanguage")
+    moves = F.col("key").startswith(RAW_PREFIX) & body_keys(F.col("body")).isNotNull() & ~audio_ok(lang, empty_ok=True)
+    return F.when(moves, F.concat(F.lit(ARCHIVE_PREFIX), F.substring("key", len(RAW_PREFIX) + 1, 1 << 30)))
+
+
 def audio_candidates(objects: DataFrame) -> DataFrame:
     """Lake objects under ``raw/youtube/`` whose JSON body has a non-English
     audio language: ``key, audio_language, archive_key``.  Bodies that are not
     JSON objects are skipped (they stay)."""
-    rows = objects.where(F.col("key").startswith(RAW_PREFIX) & body_keys(F.col("body")).isNotNull())
-    lang = F.get_json_object("body", "$.snippet.defaultAudioLanguage")
-    rows = rows.select("key", lang.alias("audio_language"))
-    return rows.where(~audio_ok(F.col("audio_language"), empty_ok=True)).select(
-        "key", "audio_language",
-        F.concat(F.lit(ARCHIVE_PREFIX), F.substring("key", len(RAW_PREFIX) + 1, 1 << 30)).alias("archive_key"))
+    lang = F.get_json_object("body", "$.snippet.defaultAudioLanguage").alias("audio_language")
+    return objects.select("key", lang, archive_key().alias("archive_key")).where("archive_key is not null")
 
 
 def audio_retention(objects: DataFrame, out_path: str | None = None, dry_run: bool = False) -> dict:
@@ -123,9 +131,7 @@ def audio_retention(objects: DataFrame, out_path: str | None = None, dry_run: bo
         return report
     if out_path is None:
         raise ValueError("out_path is required unless dry_run")
-    moved = objects.join(cands.select("key", "archive_key"), "key", "left").select(
-        F.coalesce(F.col("archive_key"), F.col("key")).alias("key"), *[c for c in objects.columns if c != "key"])
-    moved.write.mode("errorifexists").parquet(out_path)
+    objects.withColumn("key", F.coalesce(archive_key(), F.col("key"))).write.mode("errorifexists").parquet(out_path)
     after = objects.sparkSession.read.parquet(out_path)
     report["kept"] = after.where(F.col("key").startswith(RAW_PREFIX)).count()
     report["archived"] = report["candidates"]

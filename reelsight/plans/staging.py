@@ -137,16 +137,12 @@ def parse_issues(raw: DataFrame, source: str = "youtube") -> DataFrame:
     """Stored first-write rows whose counters or publish time did not parse:
     ``id, external_id, field, raw_value``, one row per bad field."""
     doc = payload.parse_video(F.col("payload"))
-    rows = first_writes(raw.select("id", "source", "external_id", "payload"), source).select(
-        "id", "external_id", doc.alias("d"))
-    fields = {
-        "viewCount": F.col("d.statistics.viewCount"),
-        "likeCount": F.col("d.statistics.likeCount"),
-        "commentCount": F.col("d.statistics.commentCount"),
-        "publishedAt": F.col("d.snippet.publishedAt"),
-    }
+    fields = {name: doc["statistics"][name] for name in ("viewCount", "likeCount", "commentCount")}
+    fields["publishedAt"] = doc["snippet"]["publishedAt"]
+    rows = first_writes(raw.select("id", "source", "external_id", *[v.alias(name) for name, v in fields.items()]), source)
     checks = []
-    for name, value in fields.items():
+    for name in fields:
+        value = F.col(name)
         parsed = payload.try_timestamp(value) if name == "publishedAt" else payload.try_bigint(value)
         checks.append(F.when(value.isNotNull() & parsed.isNull(),
                              F.struct(F.lit(name).alias("field"), value.alias("raw_value"))))
