@@ -21,7 +21,7 @@ from reelsight.operators import quality, reshape
 from reelsight.operators.dedup import top_row_per_key
 from reelsight.plans import (competitors, export, features, forecast, inference, ingest, maintenance, pages, relevance, reports,
                              snapshots, staging, suite, trends)
-from reelsight.session import scratch_path
+from reelsight.session import DEFAULT_CONF, scratch_path
 from reelsight.sources import tables as T
 from reelsight.streaming import ingest as stream_ing
 from reelsight.streaming import snapshots as stream_snap
@@ -29,14 +29,19 @@ from reelsight.streaming import snapshots as stream_snap
 AS_OF = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 
 
+# UTC, as all stored timestamps are. One video can own a large share of all snapshots, so Spark has to split a hot
+# key's join even where that costs a further shuffle.
+JOB_CONF = ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin")
+
+
 def job(fn):
-    """Mark a job: all stored timestamps are UTC, so the session time zone is
-    pinned to UTC before the job's plan is built (days, hours and weekdays are
-    then UTC ones whatever the session default was)."""
+    """Mark a job: the settings in ``JOB_CONF`` hold before its plan is built, whatever session the caller brings."""
 
     @functools.wraps(fn)
     def run(spark: SparkSession, root: str) -> DataFrame:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        for key in JOB_CONF:
+            spark.conf.set(key, DEFAULT_CONF[key])
         return fn(spark, root)
 
     return run
@@ -51,7 +56,6 @@ PROGRAMS = ("keywords", "competitors", "trending")
 PAGE_KINDS = ("search", "channels", "playlistItems", "chart", "videos")
 
 
-@job
 def _mart(spark: SparkSession, root: str) -> DataFrame:
     return features.engagement_features(T.raw_content(spark, root), AS_OF)
 
@@ -74,7 +78,11 @@ def staging_parse_issues(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def engagement_features(spark: SparkSession, root: str) -> DataFrame:
-    return _mart(spark, root)
+    """Rebuild the mart in a fresh folder, publish it, and store the results of its checks beside it."""
+    path = scratch_path(spark, "mart")
+    mart = features.publish_mart(_mart(spark, root), path)
+    suite.run_checks({suite.MART: mart}, f"{path}-violations").write.parquet(f"{path}-checks")
+    return mart
 
 
 @job
@@ -127,11 +135,13 @@ def features_write(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def dq_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Failures of each declared check; staging and mart are built once, and the violating rows are stored."""
+    path = scratch_path(spark, "checks")
     raw = T.raw_content(spark, root)
-    staged = staging.stage_videos(raw, AS_OF)
-    mart = features.engagement_features(raw, AS_OF)
-    suite.store_violations(raw, staged, mart, scratch_path(spark, "dq-violations"))
-    return suite.suite_failures(raw, staged, mart)
+    staging.stage_videos(raw, AS_OF).write.parquet(f"{path}/staging")
+    staged = spark.read.parquet(f"{path}/staging")
+    mart = features.publish_mart(features.score(features.enrich(staged, AS_OF)), f"{path}/mart")
+    return suite.run_checks({suite.RAW: raw, suite.STAGING: staged, suite.MART: mart}, f"{path}/violations")
 
 
 # --- relevance and labelling ----------------------------------------------------

@@ -108,26 +108,21 @@ def relationships(child: DataFrame, column: str, parent: DataFrame, field: str,
         keys, kids[column] == keys["__parent"], "left_anti")
 
 
-def _counts(df: DataFrame, group_by: Sequence[str], name: str) -> DataFrame:
-    return df.groupBy(*group_by).agg(F.count(F.lit(1)).alias(name))
-
-
 def _paired_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    ca, cb = _counts(a, group_by, "count_a"), _counts(b, group_by, "count_b")
-    cond = [ca[g].eqNullSafe(cb[g]) for g in group_by]
-    return ca.join(cb, cond, "full_outer").select(
-        *[F.coalesce(ca[g], cb[g]).alias(g) for g in group_by],
-        F.coalesce(ca["count_a"], F.lit(0)).alias("count_a"),
-        F.coalesce(cb["count_b"], F.lit(0)).alias("count_b"))
+    """Rows of both tables per group (NULL is a group); one row without ``group_by``."""
+    rows = a.select(*group_by, F.lit(1).alias("__a"), F.lit(0).alias("__b")).union(
+        b.select(*group_by, F.lit(0), F.lit(1)))
+    total = lambda side: F.coalesce(F.sum(side), F.lit(0))
+    return rows.groupBy(*group_by).agg(total("__a").alias("count_a"), total("__b").alias("count_b"))
 
 
-def equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str]) -> DataFrame:
+def equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     """Groups whose counts differ; a group missing on one side counts 0."""
     return (_paired_counts(a, b, group_by).withColumn("difference", F.col("count_a") - F.col("count_b"))
             .where(F.col("difference") != 0))
 
 
-def fewer_rows_than(a: DataFrame, b: DataFrame, group_by: Sequence[str]) -> DataFrame:
+def fewer_rows_than(a: DataFrame, b: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     """Groups where ``a`` is not strictly smaller: the excess, or 1 when equal."""
     d = F.col("count_a") - F.col("count_b")
     return (_paired_counts(a, b, group_by).where(d >= 0)
@@ -165,13 +160,15 @@ def mutually_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_b
 
 
 def sequential_values(df: DataFrame, column: str, group_by: Sequence[str], order_by: Sequence[str] | None = None,
-                      interval: int = 1) -> DataFrame:
-    """Rows whose value is not the previous value + ``interval``; the first
-    row of a group passes.  Adds ``previous_<column>``."""
+                      interval: int | str = 1) -> DataFrame:
+    """Rows whose value is not the previous value + ``interval`` (a number, or
+    for dates and times a text like ``1 day``); the first row of a group
+    passes.  Adds ``previous_<column>``."""
+    step = F.expr(f"interval {interval}") if isinstance(interval, str) else F.lit(interval)
     w = Window.partitionBy(*group_by).orderBy(*[F.col(c).asc_nulls_last() for c in (order_by or [column])])
     prev = f"previous_{column}"
     return (df.withColumn(prev, F.lag(column).over(w))
-            .where(F.col(prev).isNotNull() & ~F.coalesce(F.col(column) == F.col(prev) + interval, F.lit(False))))
+            .where(F.col(prev).isNotNull() & ~F.coalesce(F.col(column) == F.col(prev) + step, F.lit(False))))
 
 
 def cardinality_equality(a: DataFrame, column_a: str, b: DataFrame, column_b: str) -> DataFrame:

@@ -141,6 +141,9 @@ def trending_videos(mart: DataFrame) -> DataFrame:
         "vph_pct_in_category", "vph_pct_in_channel", "engagement_ratio_raw", "trending_reason")
 
 
-def publish_mart(mart: DataFrame, path: str) -> None:
-    """Rebuild the mart table in full, replacing the previous one."""
-    mart.write.mode("overwrite").parquet(path)
+def publish_mart(mart: DataFrame, path: str, view_name: str = "features_content_engagement") -> DataFrame:
+    """Write a full rebuild of the mart to the new folder ``path`` and point the view at it instead of the previous one."""
+    mart.write.parquet(path)
+    published = mart.sparkSession.read.parquet(path)
+    published.createOrReplaceTempView(view_name)
+    return published

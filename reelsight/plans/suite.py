@@ -1,68 +1,60 @@
 """The declared data checks over the raw, staging and mart tables.
 
-Thirteen checks; failures are counted with one aggregate per table (plus one
-grouping per uniqueness check), and each check's violating rows can be
-written for inspection."""
+All rules of a table are tested in one pass over it. Each violating row is
+stored as JSON under the name of its check, and the counts come from there."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsight.operators import quality
 
-ENGAGEMENT_TIERS = ("high", "medium", "low", "very_low")
-
-
-def _checks(raw: DataFrame, staged: DataFrame, mart: DataFrame) -> list[tuple[str, DataFrame, Column | None]]:
-    """(check_name, table, violation predicate); a None predicate is a uniqueness check."""
-    def in_range_bad(c: str) -> Column:
-        return F.col(c).isNotNull() & (F.col(c) < 0)
-
-    def not_accepted(c: str, values) -> Column:
-        return F.col(c).isNotNull() & ~F.col(c).isin(list(values))
-
-    return [
-        ("raw_content.source.not_null", raw, F.col("source").isNull()),
-        ("raw_content.external_id.not_null", raw, F.col("external_id").isNull()),
-        ("raw_content.payload.not_null", raw, F.col("payload").isNull()),
-        ("stg_youtube.video_id.unique", staged, None),
-        ("stg_youtube.video_id.not_null", staged, F.col("video_id").isNull()),
-        ("stg_youtube.published_at.not_null", staged, F.col("published_at").isNull()),
-        ("stg_youtube.view_count.not_null", staged, F.col("view_count").isNull()),
-        ("stg_youtube.engagement_rate.accepted_range", staged, in_range_bad("engagement_rate")),
-        ("stg_youtube.engagement_ratio_raw.accepted_range", staged, in_range_bad("engagement_ratio_raw")),
-        ("features_content_engagement.video_id.unique", mart, None),
-        ("features_content_engagement.video_id.not_null", mart, F.col("video_id").isNull()),
-        ("features_content_engagement.engagement_tier.accepted_values", mart, not_accepted("engagement_tier", ENGAGEMENT_TIERS)),
-        ("features_content_engagement.is_trending.not_null", mart, F.col("is_trending").isNull()),
-    ]
-
-
-def suite_failures(raw: DataFrame, staged: DataFrame, mart: DataFrame) -> DataFrame:
-    """``check_name, failures`` for the thirteen checks."""
-    checks = _checks(raw, staged, mart)
-    parts = []
-    for table in (raw, staged, mart):
-        mine = [(n, p) for n, t, p in checks if t is table and p is not None]
-        if mine:
-            counts = table.agg(*[F.count_if(p).alias(f"c{i}") for i, (_, p) in enumerate(mine)])
-            stack = F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(f"c{i}").alias("failures"))
-                                        for i, (n, _) in enumerate(mine)]))
-            parts.append(counts.select(stack.alias("r")).select("r.*"))
-    for name, table, pred in checks:
-        if pred is None:
-            column = name.split(".")[1]
-            dup = quality.unique(table, column)
-            parts.append(dup.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("check_name"), "failures"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("check_name", F.col("failures").cast("long"))
-
-
-def store_violations(raw: DataFrame, staged: DataFrame, mart: DataFrame, out_root: str) -> None:
-    """Write each check's violating rows under ``out_root/<check_name>``."""
-    for name, table, pred in _checks(raw, staged, mart):
-        rows = quality.unique(table, name.split(".")[1]) if pred is None else table.where(pred)
-        rows.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{name}")
+RAW, STAGING, MART = "raw_content", "stg_youtube", "features_content_engagement"
+
+# What a violating row looks like, per table and check.
+VIOLATIONS = {
+    RAW: {
+        "source.not_null": "source is null",
+        "external_id.not_null": "external_id is null",
+        "payload.not_null": "payload is null",
+    },
+    STAGING: {
+        "video_id.not_null": "video_id is null",
+        "published_at.not_null": "published_at is null",
+        "view_count.not_null": "view_count is null",
+        "engagement_rate.accepted_range": "engagement_rate < 0",
+        "engagement_ratio_raw.accepted_range": "engagement_ratio_raw < 0",
+    },
+    MART: {
+        "video_id.not_null": "video_id is null",
+        "engagement_tier.accepted_values": "engagement_tier not in ('high', 'medium', 'low', 'very_low')",
+        "is_trending.not_null": "is_trending is null",
+    },
+}
+UNIQUE = {RAW: (), STAGING: ("video_id",), MART: ("video_id",)}
+
+
+def violations(name: str, table: DataFrame) -> DataFrame:
+    """``check_name, row``: each row (as JSON) that breaks a rule of the table ``name``, once per rule; for a
+    uniqueness check, each repeated value with its count."""
+    broken = [F.when(F.expr(rule), F.lit(f"{name}.{check}")) for check, rule in VIOLATIONS[name].items()]
+    found = table.select(F.explode(F.array_compact(F.array(*broken))).alias("check_name"), F.to_json(F.struct("*")).alias("row"))
+    for column in UNIQUE[name]:
+        repeated = quality.unique(table, column)
+        found = found.union(repeated.select(F.lit(f"{name}.{column}.unique"), F.to_json(F.struct("*"))))
+    return found
+
+
+def run_checks(tables: dict[str, DataFrame], path: str) -> DataFrame:
+    """Store all violations of the named tables under ``path``, one folder per check; return ``check_name, failures``."""
+    reduce(DataFrame.union, [violations(*item) for item in tables.items()]).write.partitionBy("check_name").parquet(path)
+    spark = next(iter(tables.values())).sparkSession
+    stored = spark.read.schema("row string, check_name string").parquet(path)
+    names = [f"{name}.{check}" for name in tables
+             for check in [*VIOLATIONS[name], *(f"{column}.unique" for column in UNIQUE[name])]]
+    return (spark.createDataFrame([(name,) for name in names], "check_name string")
+            .join(stored.groupBy("check_name").agg(F.count("*").alias("failures")), "check_name", "left")
+            .select("check_name", F.coalesce("failures", F.lit(0)).alias("failures")))

@@ -116,3 +116,20 @@ def test_date_spine_and_series(spark):
     assert [r[0] for r in reshape.number_series(spark, 3).collect()] == [1, 2, 3]
     with pytest.raises(ValueError):
         reshape.number_series(spark, 0)
+
+
+def test_row_counts_with_and_without_groups(spark):
+    a = spark.createDataFrame([("x",), ("x",), (None,)], "g string")
+    b = spark.createDataFrame([("x",), ("y",), (None,)], "g string")
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=str)
+    assert rows(quality.equal_rowcount(a, b)) == [] and rows(quality.fewer_rows_than(a, b)) == [(1,)]
+    assert rows(quality.equal_rowcount(a, b, ["g"])) == [("x", 2, 1, 1), ("y", 0, 1, -1)]
+    assert rows(quality.fewer_rows_than(a, b, ["g"])) == [("x", 1), (None, 1)]
+    assert rows(quality.equal_rowcount(a.limit(0), b)) == [(0, 3, -3)] and rows(quality.fewer_rows_than(a.limit(0), b)) == []
+
+
+def test_sequence_of_days_and_months(spark):
+    days = spark.createDataFrame([(dt.date(2026, 1, 31),), (dt.date(2026, 2, 1),), (dt.date(2026, 2, 3),)], "d date")
+    assert [r.d for r in quality.sequential_values(days, "d", [], interval="1 day").collect()] == [dt.date(2026, 2, 3)]
+    months = spark.createDataFrame([(dt.datetime(2026, 1, 1),), (dt.datetime(2026, 2, 1),), (dt.datetime(2026, 4, 1),)], "t timestamp")
+    assert [r.t for r in quality.sequential_values(months, "t", [], interval="1 month").collect()] == [dt.datetime(2026, 4, 1)]
