@@ -6,14 +6,16 @@ partitions and keep whole-stage code generation:
 * the language detector scores each candidate language by its stop words
   (whole white-space tokens, looked up in a hash set) and its characteristic
   letter sequences (counted over the whole text), and picks the best;
-* the topic scorer turns weighted keyword evidence per label into a softmax
-  over the candidate labels (single-label mode: the scores sum to 1), then
+* the topic scorer finds each label's keywords as whole words, weighs them by
+  their rarity among all texts, and turns the evidence into a softmax over the candidate labels (single-label mode: the scores sum to 1), then
   keeps the labels at or above the threshold.  Its name is reported in
   ``model_used`` so stored results say which scorer produced them.
 """
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -82,52 +84,65 @@ def label_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 # --- zero-shot topic scores ---------------------------------------------------------
 
-LEXICON_SCORER = "keyword-softmax-v1"
+LEXICON_SCORER = "keyword-rarity-softmax-v2"
+# Evidence of a keyword that every text has. Alone, it lifts one label of ten above a score of 0.3.
+LEAST_WEIGHT = 1.5
 
 
-def _label_keywords(label: str) -> tuple[str, ...]:
-    for topic, words in rules.TOPIC_LEXICON:
-        if topic == label:
-            return words
-    return tuple(label.lower().split())
+def _words(value: str) -> str:
+    """Lower-cased words with one space around each, so that whole words and phrases are found as substrings."""
+    return " " + " ".join(re.findall(r"[^\W_]+", value.lower())) + " "
 
 
-def with_topic_scores(df: DataFrame, text_col: Column, labels: Sequence[str] = rules.CLASSIFIER_LABELS,
-                      threshold: float = rules.CLASSIFIER_THRESHOLD, temperature: float = 1.0) -> DataFrame:
+def _words_sql(column: str) -> str:
+    return f"concat(' ', regexp_replace(lower(coalesce({column}, '')), '[^\\\\p{{L}}\\\\p{{N}}]+', ' '), ' ')"
+
+
+def _label_keywords(label: str) -> list[str]:
+    """The lexicon's keywords for a label and the label itself, as words."""
+    return list(dict.fromkeys(map(_words, (label, *dict(rules.TOPIC_LEXICON).get(label, ())))))
+
+
+def keyword_weights(df: DataFrame, text_col: str, labels: Sequence[str] = rules.CLASSIFIER_LABELS) -> dict[str, float]:
+    """Weight of each keyword of the labels: the rarer it is among the texts, the more it tells.
+
+    One aggregate over all texts; the result has one number per keyword."""
+    keywords = sorted({keyword for label in labels for keyword in _label_keywords(label)})
+    texts = df.select(F.expr(_words_sql(text_col)).alias("words"))
+    found = texts.agg(F.count("*"), *[F.count_if(F.contains("words", F.lit(k))) for k in keywords]).first()
+    return {k: LEAST_WEIGHT + math.log((1 + found[0]) / (1 + n)) for k, n in zip(keywords, found[1:])}
+
+
+def with_topic_scores(df: DataFrame, text_col: str, weights: dict[str, float],
+                      labels: Sequence[str] = rules.CLASSIFIER_LABELS,
+                      threshold: float = rules.CLASSIFIER_THRESHOLD) -> DataFrame:
     """Add ``labels, scores, detected_topics, sample``: every candidate label
-    with a softmax score of its keyword evidence (labels by falling score),
-    the labels at or above ``threshold``, and the first 100 characters of the
-    text.  Blank text gives empty arrays.  The lower-cased text and the sorted
-    scores are materialised once per row, and sorting uses the struct order,
-    so no lambda re-evaluates the keyword tests."""
-    staged = df.withColumn("__low", F.lower(F.coalesce(text_col, F.lit("")))).withColumn(
-        "__sample", F.substring(F.coalesce(text_col, F.lit("")), 1, 100))
+    with a softmax score of the weights of its keywords in the text (labels by
+    falling score), the labels at or above ``threshold``, and the first 100
+    characters of the text.  Blank text gives empty arrays."""
     evidence = []
     for label in labels:
-        terms = [f"IF(contains(__low, {sql_string(kw)}), {float(text.keyword_weight(kw))}, 0.0)"
-                 for kw in dict.fromkeys(_label_keywords(label))]
-        evidence.append(f"exp(({' + '.join(terms)}) / {float(temperature)})")
-    with_ev = staged.withColumn("__ev", F.expr("array(" + ", ".join(evidence) + ")"))
-    total = " + ".join(f"__ev[{i}]" for i in range(len(labels)))
-    entries = [f"named_struct('neg', -__ev[{i}] / ({total}), 'ord', {i}, 'label', {sql_string(lbl)}, "
-               f"'score', __ev[{i}] / ({total}))" for i, lbl in enumerate(labels)]
-    scored = with_ev.withColumn("__blank", F.trim(F.col("__low")) == "").withColumn(
-        "__sorted", F.expr("sort_array(array(" + ", ".join(entries) + "))"))
-    srt = F.col("__sorted")
-    blank = F.col("__blank")
-    return scored.select(
-        *[c for c in df.columns],
-        F.when(blank, F.array().cast("array<string>")).otherwise(srt["label"]).alias("labels"),
-        F.when(blank, F.array().cast("array<double>")).otherwise(srt["score"]).alias("scores"),
-        F.when(blank, F.array().cast("array<string>")).otherwise(
-            F.filter(srt, lambda p: p["score"] >= threshold)["label"]).alias("detected_topics"),
-        F.col("__sample").alias("sample"))
+        terms = [f"if(contains(__words, {sql_string(k)}), {weights[k]}D, 0D)" for k in _label_keywords(label)]
+        evidence.append(" + ".join(terms))
+    entries = [f"named_struct('neg', -__ev[{i}], 'ord', {i}, 'label', {sql_string(label)}, 'score', __ev[{i}])"
+               for i, label in enumerate(labels)]
+    scored = (df.withColumn("__words", F.expr(_words_sql(text_col)))
+              .withColumn("__ev", F.expr(f"array({', '.join(evidence)})"))
+              .withColumn("__ev", F.expr("transform(__ev, e -> exp(e - array_max(__ev)))"))
+              .withColumn("__ev", F.expr("transform(__ev, e -> e / aggregate(__ev, 0D, (a, b) -> a + b))"))
+              .withColumn("__sorted", F.expr(f"sort_array(array({', '.join(entries)}))")))
+    text_value = F.coalesce(text_col, F.lit(""))
+    found = F.when(F.trim(text_value) == "", F.array().cast(scored.schema["__sorted"].dataType)).otherwise(F.col("__sorted"))
+    return scored.withColumn("__sorted", found).select(
+        *df.columns, F.col("__sorted.label").alias("labels"), F.col("__sorted.score").alias("scores"),
+        F.filter("__sorted", lambda p: p["score"] >= threshold)["label"].alias("detected_topics"),
+        F.substring(text_value, 1, 100).alias("sample"))
 
 
 def score_texts(df: DataFrame, text_col: str, labels: Sequence[str] = rules.CLASSIFIER_LABELS,
                 threshold: float = rules.CLASSIFIER_THRESHOLD) -> DataFrame:
-    """Add ``labels, scores, detected_topics, sample`` for a text column."""
-    return with_topic_scores(df, F.col(text_col), labels, threshold)
+    """:func:`with_topic_scores` with keyword weights from the texts themselves."""
+    return with_topic_scores(df, text_col, keyword_weights(df, text_col, labels), labels, threshold)
 
 
 def classify_videos(raw: DataFrame, labels: Sequence[str] = rules.CLASSIFIER_LABELS,
@@ -138,7 +153,7 @@ def classify_videos(raw: DataFrame, labels: Sequence[str] = rules.CLASSIFIER_LAB
     sn = F.from_json("payload", "snippet STRUCT<title: STRING, description: STRING>")["snippet"]
     rows = spread(raw.where(F.col("source") == source)).select("id", "external_id", sn.alias("s"))
     joined = F.concat(F.coalesce(F.col("s.title"), F.lit("")), F.lit(" "), F.coalesce(F.col("s.description"), F.lit("")))
-    scored = with_topic_scores(rows.select("id", "external_id", joined.alias("text")), F.col("text"), labels, threshold)
+    scored = score_texts(rows.select("id", "external_id", joined.alias("text")), "text", labels, threshold)
     return scored.select("id", "external_id", F.struct(
         F.col("detected_topics"),
         F.map_from_arrays(F.col("labels"), F.col("scores")).alias("topic_scores"),
@@ -167,17 +182,22 @@ def with_model_scores(df: DataFrame, text_col: str, make_scorer, labels: Sequenc
 
     def score_batches(batches):
         scorer = make_scorer()
+
+        def scores_of(texts: list[str]) -> list:
+            """Scores per text. When a batch fails, its halves are tried, so that only the faulty texts have none."""
+            try:
+                return list(scorer(texts)) if texts else []
+            except Exception:
+                middle = len(texts) // 2
+                return scores_of(texts[:middle]) + scores_of(texts[middle:]) if middle else [None]
+
         for pdf in batches:
             texts = pdf[text_col].fillna("").astype(str).tolist()
             blank = [not t.strip() for t in texts]
-            try:
-                raw = scorer([t for t, b in zip(texts, blank) if not b])
-            except Exception:
-                raw = None
-            it = iter(raw or [])
+            it = iter(scores_of([t for t, b in zip(texts, blank) if not b]))
             lab, sco, det = [], [], []
             for b in blank:
-                row = None if b or raw is None else next(it, None)
+                row = None if b else next(it)
                 if row is None:
                     lab.append([]), sco.append([]), det.append([])
                     continue

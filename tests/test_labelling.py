@@ -40,37 +40,45 @@ def test_topic_scores_single_label_mode(spark):
     assert again[1] == rows[1]["scores"]
 
 
-def _keyword_softmax_scorer():
-    """A plain-Python stand-in model: the same keyword evidence and softmax
-    as the native scorer, loaded once per task."""
-    import math
+def scored(spark, *texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    return [dict(zip(r.labels, r.scores)) | {"found": r.detected_topics}
+            for r in inference.score_texts(df, "text").orderBy("id").collect()]
 
-    from reelsight import rules
-    from reelsight.functions.text import keyword_weight
 
-    words = [inference._label_keywords(lbl) for lbl in rules.CLASSIFIER_LABELS]
+def test_topics_need_whole_words(spark):
+    marathon, cloud, learning = scored(
+        spark, "Training for a marathon", "Moving our shop to AWS", "Why deep-learning needs PyTorch")
+    assert marathon["found"] == [] and cloud["found"] == ["Cloud Computing"]
+    assert learning["found"][0] == "Machine Learning"
 
+
+def test_rare_keywords_tell_more(spark):
+    both = scored(spark, "python and kubernetes", *["python basics"] * 20)[0]
+    assert both["Cloud Computing"] > both["Programming"] > both["N8N"]
+
+
+def test_videos_are_classified_like_their_texts(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/raw_content.parquet")
+    rows = inference.classify_videos(raw).collect()
+    assert len(rows) == raw.where("source = 'youtube'").count()
+    for found in (r.ml_classification for r in rows):
+        assert set(found.detected_topics) == {k for k, v in found.topic_scores.items() if v >= found.confidence_threshold}
+
+
+def _word_counter():
+    """A stand-in model made up for the test: the score of each label is its share of the text's words."""
     def score(texts):
-        out = []
-        for t in texts:
-            low = t.lower()
-            ev = [math.exp(sum(keyword_weight(k) for k in dict.fromkeys(ws) if k in low)) for ws in words]
-            total = sum(ev)
-            out.append([e / total for e in ev])
-        return out
+        if any("broken" in t for t in texts):
+            raise ValueError("this text can't be scored")
+        return [[t.split().count(label) / len(t.split()) for label in ("x", "y")] for t in texts]
 
     return score
 
 
-def test_model_scores_match_native_scores(spark, data_dir):
-    raw = spark.read.parquet(f"{data_dir}/sf0.001/raw_content.parquet")
-    texts = raw.select("id", F.concat_ws(" ", F.get_json_object("payload", "$.snippet.title"),
-                                         F.get_json_object("payload", "$.snippet.description")).alias("text"))
-    texts = texts.unionByName(spark.createDataFrame([(-1, "  "), (-2, None)], "id long, text string"))
-    native = {r["id"]: r for r in inference.score_texts(texts, "text").collect()}
-    model = {r["id"]: r for r in inference.with_model_scores(texts.repartition(3), "text", _keyword_softmax_scorer).collect()}
-    assert set(native) == set(model)
-    for k, r in native.items():
-        assert model[k]["detected_topics"] == r["detected_topics"]
-        assert model[k]["scores"] == pytest.approx(r["scores"])
-    assert model[-1]["labels"] == [] and model[-2]["labels"] == []
+def test_a_text_that_fails_blanks_only_its_own_row(spark):
+    texts = ["x x y", "broken", "y", "  ", None, "z broken z", "x"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1)
+    rows = inference.with_model_scores(df, "text", _word_counter, ("x", "y"), 0.5).orderBy("id").collect()
+    assert [r.detected_topics for r in rows] == [["x"], [], ["y"], [], [], [], ["x"]]
+    assert rows[0].scores == pytest.approx([2 / 3, 1 / 3]) and rows[1].labels == []
