@@ -37,7 +37,7 @@ def test_building_the_mart_runs_nothing(spark, data_dir):
     try:
         spark.read.parquet(f"{data_dir}/sf0.001/raw_content.parquet")
         before = len(tracker.getJobIdsForGroup("mart"))
-        jobs.engagement_features(spark, f"{data_dir}/sf0.001")
+        jobs.trending_videos(spark, f"{data_dir}/sf0.001")  # plans the whole mart; engagement_features also writes it
         assert len(tracker.getJobIdsForGroup("mart")) <= before + 1  # reading the table's schema
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
