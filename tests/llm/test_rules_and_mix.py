@@ -43,6 +43,17 @@ def test_documents_made_of_frequent_lines_are_rejected(make_documents, prose):
     assert not any(kept[i] for i in range(8)) and all(kept[i] for i in kept if i >= 10)
 
 
+def test_line_limit_follows_the_size_of_the_host(make_documents, prose):
+    """A line that all pages of a small host share goes; one in a hundredth of a large host's texts stays."""
+    menu = "Home About us Contact page 1 All rights reserved by this site"
+    rows = [(i, f"{menu}\nonly {i} here", None if i % 2 else "small") for i in range(40)]
+    rows += [(100 + i, f"{menu}\nonly {i} here" if i < 8 else prose(i, 12), "large") for i in range(800)]
+    found = {r.doc_id: (r.kept, r.share_left) for r in apply_line_rules(make_documents(rows)).collect()}
+    assert len(found) == len(rows)
+    assert all(not found[i][0] and found[i][1] < 0.5 for i in range(40))
+    assert all(found[i][1] == 1 for i in range(100, 900))
+
+
 def test_targets_by_filling_step_by_step(spark):
     draw = random.Random(4)
     for count in (1, 2, 3, 7, 20):
