@@ -2,12 +2,17 @@
 
 Known shapes are assignments to a password-like name, access keys and long
 hexadecimal runs. All other runs of 20 or more key characters are candidates.
-From its characters each candidate gets an encoding (hexadecimal, base-32,
-letters and digits, base-64), and under it a battery of tests:
+From its characters, without padding at the end, each candidate gets an encoding
+(hexadecimal, base-32, letters and digits, base-64), and under it a battery of tests:
 
 * chi-squared: how evenly it uses the encoding's alphabet. The p-value is the
   chance that ordinary text of the same length, whose letters coincide far
   more often, looks as even, so short strings need more evidence;
+* likelihood ratio, for hexadecimal and base-32, whose few characters coincide
+  often in random strings too: how much likelier the string is as an even draw
+  from the alphabet than as ordinary text with as many digits, whose letters
+  seldom stay within A to F and are seldom rare ones. Ordinary text reaches a
+  ratio of r with a chance of 1/r at most, which is the p-value;
 * runs above and below the middle of the alphabet, and correlation of
   neighbouring characters: a random string must pass both.
 
@@ -38,10 +43,13 @@ KINDS = ("assign", "access", "hex", "random")
 
 _UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 # Encodings from the smallest alphabet to the largest: what the string looks like, and the alphabet in order.
-ENCODINGS = ((r"^[0-9a-f]+$", _DIGITS + "abcdef"), (r"^[0-9A-F]+$", _DIGITS + "ABCDEF"), (r"^[A-Z2-7]+=*$", _UPPER + "234567"),
+ENCODINGS = ((r"^[0-9a-f]+$", _DIGITS + "abcdef"), (r"^[0-9A-F]+$", _DIGITS + "ABCDEF"), (r"^[A-Z2-7]+$", _UPPER + "234567"),
              (r"^[A-Za-z0-9]+$", _UPPER + _LOWER + _DIGITS), (r"", _UPPER + _LOWER + _DIGITS + "+/-_="))
+SMALL_ALPHABET = 32
 # How often two letters of ordinary text are the same.
 COINCIDENCE = 0.066
+# How often each letter from a to z occurs among 1000 letters of ordinary text.
+LETTER_COUNTS = (80, 15, 30, 40, 120, 22, 20, 50, 72, 3, 8, 42, 27, 70, 75, 22, 2, 64, 66, 88, 29, 11, 17, 3, 18, 3)
 
 
 def _normal_below(z: Column) -> Column:
@@ -75,15 +83,30 @@ def pattern_spans(text: Column, pattern: str, kind: int) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
 
 
-def evidence(match: Column) -> Column:
+def _ordinary_chance(match: Column, chars: Column, k: Column) -> Column:
+    """Largest chance of ordinary text to look as much like an even draw from ``k`` characters."""
+    n = F.size(chars).cast("double")
+    digits = F.char_length(F.regexp_replace(match, "[^0-9]", "")).cast("double")
+    logs = F.array(*[F.lit(math.log(count / sum(LETTER_COUNTS))) for count in LETTER_COUNTS])
+    within = F.aggregate(chars, F.lit(0.0), lambda total, c: total + F.coalesce(
+        F.get(logs, F.ascii(F.lower(c)) - ord("a")), F.lit(math.log(0.1))))
+    ordinary = within + digits * F.log(digits / n) + (n - digits) * F.log((n - digits) / n)
+    return F.least(F.exp(ordinary + n * F.log(k)), F.lit(1.0))
+
+
+def evidence(candidate: Column) -> Column:
     """p-value of a candidate; 1 if it fails a test of order or holds no digit, or no letter."""
+    match = F.rtrim(candidate, F.lit("="))
+
     def of_alphabet(alphabet: Column) -> Column:
         def of_characters(chars: Column) -> Column:
             n, k = F.size(chars).cast("double"), F.char_length(alphabet).cast("double")
             squares = F.aggregate(F.array_distinct(chars), F.lit(0.0), lambda total, c: total + F.pow(
                 F.char_length(match) - F.char_length(F.replace(match, c, F.lit(""))), F.lit(2.0)))
             shift = n * (k * COINCIDENCE - 1)
-            even = (k * squares / n - n - shift - (k - 1)) / F.sqrt(2 * (k - 1) + 4 * F.abs(shift))
+            uneven = k * squares / n - n - (k - 1)
+            chance = F.when(k > SMALL_ALPHABET, _normal_below((uneven - shift) / F.sqrt(2 * (k - 1) + 4 * F.abs(shift)))).when(
+                uneven < 4 * F.sqrt(2 * (k - 1)), _ordinary_chance(match, chars, k)).otherwise(F.lit(1.0))
             places = F.transform(chars, lambda c: F.instr(alphabet, c).cast("double") - (k + 1) / 2)
 
             def in_order(x: Column) -> Column:
@@ -95,7 +118,7 @@ def evidence(match: Column) -> Column:
                 return ((F.abs(turns - (n - 1) / 2) < 3.3 * F.sqrt(n - 1) / 2)
                         & (F.abs(product / spread) < 3.3 / F.sqrt(n)))
 
-            return F.when(let(places, in_order), _normal_below(even)).otherwise(F.lit(1.0))
+            return F.when(let(places, in_order), chance).otherwise(F.lit(1.0))
 
         return let(F.filter(F.split(match, ""), lambda c: c != ""), of_characters)
 

@@ -85,3 +85,24 @@ def test_random_strings_are_found_and_names_are_not(make_documents, spark):
     found = {r.doc_id: [(s.start, s.end) for s in r.random] for r in find_secrets(make_documents(rows)).collect()}
     assert sum(found[i] == [(6, 54)] for i in range(40)) >= 35
     assert not any(found[i] for i in range(40, 80))
+
+
+def test_random_strings_are_found_in_every_encoding(make_documents):
+    """Invented keys of several lengths, and ordinary identifiers that use the same characters."""
+    draw = random.Random(9)
+    digits, upper = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    alphabets = {"hex": digits + "ABCDEF", "base-32": upper + "234567", "letters and digits": upper + upper.lower() + digits,
+                 "base-64": upper + upper.lower() + digits + "+/"}
+    keys = [(name, length, "".join(draw.choices(letters, k=length)) + "======" * (name == "base-32" and i % 2))
+            for name, letters in alphabets.items() for length in (20, 32, 40, 64) for i in range(50)]
+    names = ["CUSTOMERACCOUNTSETTINGS22", "MAXIMUMRETRYINTERVAL256", "EXPORTQUARTERLYREPORTS2023", "DE00123400560078009000",
+             "20240115093000000000E", "ACCEDED2FACADE2DECADE2BEADED", "ABABABABAB12121212121212ABABABAB", "VERKEHRSZEICHENLISTE2345",
+             "ZEITZONENKONFIGURATION27", "SOLICITUDDEPRESUPUESTO2025"]
+    rows = [(i, f"see {text} here", "s") for i, text in enumerate([key for *_, key in keys] + names)]
+    found = {r.doc_id: [(s.start, s.end) for s in r.random] for r in find_secrets(make_documents(rows)).collect()}
+    hits = {}
+    for i, (name, length, key) in enumerate(keys):
+        hits[name, length] = hits.get((name, length), 0) + (found[i] == [(4, 4 + len(key))])
+    least = {20: 30, 32: 43, 40: 45, 64: 47}
+    assert not {group: n for group, n in hits.items() if n < least[group[1]]}
+    assert not [text for i, text in enumerate(names, len(keys)) if found[i]]
