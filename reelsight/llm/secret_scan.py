@@ -138,9 +138,8 @@ def scan(documents: DataFrame) -> DataFrame:
     found = documents.select("doc_id", text_or_empty().alias("text")).select(
         "doc_id", known.alias("spans"), pattern_spans(text, CANDIDATE, 3).alias("others"))
     apart = F.filter("others", lambda o: ~F.exists(F.col("spans"), lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])))
-    return found.select("doc_id", "spans", F.filter(
-        F.transform(apart, lambda o: F.struct(o["start"].alias("start"), o["kind"].alias("kind"), o["end"].alias("end"),
-                                              evidence(o["match"]).alias("p"))), lambda o: o["p"] < 1).alias("others"))
+    return found.select("doc_id", "spans", F.transform(apart, lambda o: F.struct(
+        o["start"].alias("start"), o["kind"].alias("kind"), o["end"].alias("end"), evidence(o["match"]).alias("p"))).alias("others"))
 
 
 def _length_class(span: Column) -> Column:
@@ -151,6 +150,7 @@ def _length_class(span: Column) -> Column:
 def discovery_limits(scanned: DataFrame, rate: float = 0.01) -> dict[int, float]:
     """Largest p-value that counts as a discovery, per length class.
 
+    Candidates that failed a test outright, with a p-value of 1, count too.
     p-values are counted in steps of a tenth of a power of ten, rounded up, so
     at most a few hundred counts per class are compared.
     """

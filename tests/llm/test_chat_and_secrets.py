@@ -106,3 +106,15 @@ def test_random_strings_are_found_in_every_encoding(make_documents):
     least = {20: 30, 32: 43, 40: 45, 64: 47}
     assert not {group: n for group, n in hits.items() if n < least[group[1]]}
     assert not [text for i, text in enumerate(names, len(keys)) if found[i]]
+
+
+def test_more_ordinary_candidates_ask_for_more_evidence(make_documents, spark):
+    """An invented string of middling evidence is a secret alone, but not among hundreds of long words."""
+    draw = random.Random(10)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    strings = spark.createDataFrame([("".join(draw.choices(letters, k=20)),) for _ in range(200)], "s string")
+    middling = strings.where(evidence(F.col("s")).between(0.001, 0.007)).first().s
+    words = [(i, "interdepartmentally" + "abcdefghij"[i % 10], "s") for i in range(1, 300)]
+    for others, expected in ([], 1), (words, 0):
+        found = find_secrets(make_documents([(0, middling, "s")] + others)).collect()
+        assert sum(len(r.random) for r in found) == expected
