@@ -12,17 +12,18 @@ no text can imitate a mark, and reading the marks back gives the exact turns.
 The loss mask lists where the assistant's texts lie.
 
 Null texts and roles count as empty. Turns come in order of position, then
-role and text; repeated turns all stay. One conversation is one row of output,
-so its turns must fit in a task's memory together.
+role and text; repeated turns all stay. A long conversation is written in
+stretches of whole turns, so that no row or task holds all its text at once.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,32 +135,94 @@ def read_chat(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _MARKED.findall(formatted)]
 
 
-def format_conversations(turns: DataFrame) -> DataFrame:
-    """Per conversation the marked-up text (``formatted``) and its ``loss_mask``."""
-    @F.pandas_udf("formatted string, loss_mask array<struct<start:int,end:int>>")
-    def write(conversations: pd.Series) -> pd.DataFrame:
-        rows = [write_chat([(t["role"] or "", t["text"]) for t in turns]) for turns in conversations]
-        return pd.DataFrame({"formatted": [r[0] for r in rows],
-                             "loss_mask": [[{"start": a, "end": b} for a, b in r[1]] for r in rows]})
+_STRETCH = pa.schema([("conversation", pa.string()), ("start", pa.int64()), ("formatted", pa.string()),
+                      ("loss_mask", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
+_DIGEST = pa.schema([("conversation", pa.string()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
+                     ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
 
-    in_order = F.sort_array(F.collect_list(F.struct("position", "item", "role", "text")))
-    return (turns.where("layout is not null and item is not null").groupBy("conversation").agg(in_order.alias("turns"))
-            .select("conversation", write("turns").alias("_")).select("conversation", "_.*"))
+
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*[column.to_pylist() for column in batch.columns])
+
+
+def format_conversations(turns: DataFrame, stretch_chars: int = 1 << 20) -> DataFrame:
+    """Marked-up text of every conversation (``formatted``) and its ``loss_mask``, in stretches of whole turns.
+
+    A stretch ends with the turn that brings its texts to ``stretch_chars``. ``start`` is its place in the conversation's
+    text; the mask counts from there. Stretches of a conversation follow each other in one partition.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversation, start, held, chars = None, 0, [], 0
+
+        def stretch() -> dict:
+            text, spans = write_chat(held)
+            return {"conversation": conversation, "start": start, "formatted": text,
+                    "loss_mask": [{"start": a, "end": b} for a, b in spans]}
+
+        for batch in batches:
+            done = []
+            for name, role, text in _rows(batch):
+                if held and (name != conversation or chars >= stretch_chars):
+                    done.append(stretch())
+                    start = start + len(done[-1]["formatted"]) if name == conversation else 0
+                    held, chars = [], 0
+                conversation = name
+                held.append((role or "", text))
+                chars += len(text or "")
+            yield pa.RecordBatch.from_pylist(done, schema=_STRETCH)
+        if held:
+            yield pa.RecordBatch.from_pylist([stretch()], schema=_STRETCH)
+
+    in_order = turns.where("layout is not null and item is not null").repartition("conversation").sortWithinPartitions(
+        "conversation", "position", "item", "role", "text")
+    return in_order.select("conversation", "role", "text").mapInArrow(
+        write, "conversation string, start long, formatted string, loss_mask array<struct<start:int,end:int>>")
+
+
+class _Digest:
+    """Counts and digests of one conversation, fed stretch by stretch."""
+
+    def __init__(self, conversation: str | None):
+        self.conversation, self.n_turns, self.loss_chars, self.chars = conversation, 0, 0, 0
+        self.turns, self.loss = sha256(), sha256()
+
+    def add(self, text: str, mask: list[dict]) -> None:
+        for role, turn in read_chat(text):
+            self.turns.update(f"{role}\n{turn}\n".encode())
+            self.n_turns += 1
+        for span in mask:
+            learned = unescape(text[span["start"]:span["end"]])
+            self.loss.update(learned.encode())
+            self.loss_chars += len(learned)
+        self.chars += len(text)
+
+    def row(self) -> dict:
+        return dict(zip(_DIGEST.names, (self.conversation, self.n_turns, self.turns.hexdigest(), self.loss_chars,
+                                        self.loss.hexdigest(), self.chars)))
 
 
 def chat_digest(formatted: DataFrame) -> DataFrame:
-    """Read marked-up conversations back: number and digest of turns, and of the text under the loss mask."""
-    @F.pandas_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
-    def digest(texts: pd.Series, masks: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, mask in zip(texts, masks):
-            turns = read_chat(text)
-            learned = "".join(unescape(text[span["start"]:span["end"]]) for span in mask)
-            rows.append((len(turns), sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest(),
-                         len(learned), sha256(learned.encode()).hexdigest(), len(text)))
-        return pd.DataFrame(rows, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
-
-    return formatted.select("conversation", digest("formatted", "loss_mask").alias("_")).select("conversation", "_.*")
+    """Read marked-up conversations back: number and digest of turns, and of the text under the loss mask.
+
+    Takes the stretches as ``format_conversations`` gives them, and fails if one is missing or out of order.
+    """
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            done = []
+            for conversation, start, text, mask in _rows(batch):
+                if start == 0:
+                    done += [current.row()] if current else []
+                    current = _Digest(conversation)
+                if current is None or (current.conversation, current.chars) != (conversation, start):
+                    raise ValueError(f"conversation {conversation}: the stretch at {start} does not follow the one before")
+                current.add(text, mask)
+            yield pa.RecordBatch.from_pylist(done, schema=_DIGEST)
+        if current:
+            yield pa.RecordBatch.from_pylist([current.row()], schema=_DIGEST)
+
+    return formatted.select("conversation", "start", "formatted", "loss_mask").mapInArrow(
+        digest, "conversation string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
 
 
 def turn_table_digest(conversations: DataFrame) -> DataFrame:

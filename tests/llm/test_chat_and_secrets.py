@@ -1,10 +1,11 @@
 import random
 import re
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from reelsight.llm.chat_format import (canonical_turns, format_conversations, read_chat, turn_table_digest, unescape,
-                                       write_chat)
+from reelsight.llm.chat_format import (canonical_turns, chat_digest, format_conversations, read_chat, turn_table_digest,
+                                       unescape, write_chat)
 from reelsight.llm.secret_scan import KINDS, evidence, find_secrets, span_list
 from tests.llm.conftest import ODD_TEXTS
 
@@ -48,6 +49,24 @@ def test_turn_table_with_nulls_and_ties(spark):
     assert {i: (r.n_turns, r.loss_chars) for i, r in found.items()} == {1: (3, 0), 2: (1, 0), 3: (1, 2)}
 
 
+def test_long_conversations_are_written_in_stretches(spark):
+    """Made-up turns, most of them without a conversation's name."""
+    rows = [(None if i % 4 else f"c{i % 3}", i, 0, ("user", "assistant")[i % 2], f"<{i}> é" * (i % 7), "turn") for i in range(3000)]
+    turns = spark.createDataFrame(rows, "conversation string, position long, item int, role string, text string, layout string")
+    formatted = format_conversations(turns.repartition(5), stretch_chars=500)
+    stretches = formatted.collect()
+    assert max(len(read_chat(r.formatted)) for r in stretches) < 100
+    digests = {r.conversation: r for r in chat_digest(formatted).collect()}
+    assert len(digests) == 4
+    for name, found in digests.items():
+        said = [(role, text) for conversation, _, _, role, text, _ in rows if conversation == name]
+        learned = "".join(text for role, text in said if role == "assistant")
+        whole = "".join(r.formatted for r in sorted((r for r in stretches if r.conversation == name), key=lambda r: r.start))
+        assert whole == write_chat(said)[0]
+        assert found[1:] == (len(said), sha256("".join(f"{r}\n{t}\n" for r, t in said).encode()).hexdigest(),
+                             len(learned), sha256(learned.encode()).hexdigest(), len(whole))
+
+
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 
 
