@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsight.llm import (exact_duplicates, line_rules, mixing, near_duplicates, quality_ranker, secret_scan,
-                           token_files, toxicity, word_bpe)
+from reelsight.llm import (exact_duplicates, line_rules, mixing, near_duplicates, periodic_runs, quality_ranker,
+                           secret_scan, token_files, toxicity, word_bpe)
 from reelsight.llm.words import fold
 from reelsight.session import scratch_path
 from reelsight.sources.tables import read_table
@@ -93,3 +93,20 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose four-word shingles overlap by 80 % or more."""
     return near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"), words=4, percent=80)
+
+
+def run_digest(documents: DataFrame) -> DataFrame:
+    """Periodic runs of every text: how many, the longest, and digests of all runs and of the collapsed text.
+
+    Of equally long runs the first counts, then the one with the shortest period. Texts without runs have nulls there.
+    """
+    found = documents.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("_")).select("doc_id", "_.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("_longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_longest.before")).alias("start"),
+                    F.col("_longest.length").alias("length"), (-F.col("_longest.shorter")).alias("period"),
+                    F.expr("1000 * _longest.length div -_longest.shorter").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
