@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsight.llm import (exact_duplicates, line_rules, mixing, near_duplicates, periodic_runs, quality_ranker,
-                           secret_scan, token_files, toxicity, word_bpe)
+from reelsight.llm import (collocations, exact_duplicates, line_rules, mixing, near_duplicates, periodic_runs,
+                           quality_ranker, secret_scan, token_files, toxicity, word_bpe)
 from reelsight.llm.words import fold
 from reelsight.session import scratch_path
 from reelsight.sources.tables import read_table
@@ -110,3 +110,8 @@ def run_digest(documents: DataFrame) -> DataFrame:
                     F.expr("1000 * _longest.length div -_longest.shorter").alias("exponent_milli"),
                     F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
                     F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 firmest phrases of two to four words in each language of the documents."""
+    return collocations.collocations(read_table(spark, root, "documents"))
