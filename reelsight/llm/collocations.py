@@ -5,14 +5,15 @@ Frequent phrases are mined as relations, one length after the other:
 1. The occurrences of all words are a relation sorted by place. A place counts words
    in reading order and skips a number after every piece of a text, so that
    phrases never reach over punctuation or into the next text.
-2. Occurrences are counted per phrase, and phrases below the limit go.
-3. The occurrences of the others are kept (a semi-join) and written to the shared folder.
+2. Occurrences are counted by the phrase's hash, and those below the limit go.
+3. The occurrences of the others are kept (a semi-join), written to the shared folder
+   and counted by the phrase itself.
 4. A merge join of this relation with itself, on neighbouring places, gives the
    occurrences of phrases that are one word longer.
 
-The semi-join uses a bit map of the frequent phrases' hashes, of a fixed size
-whatever the number of phrases. A phrase that passes it by chance is counted
-in vain and goes in the next step, so the counts stay exact.
+The semi-join uses a bit map of the frequent hashes, of a fixed size whatever
+the number of phrases. A phrase that passes by chance is only counted in
+vain, so the counts are exact.
 
 A relation is stored in blocks of one language and some megabytes of text.
 Null and empty texts have no words; a null language is called ``und``.
@@ -33,63 +34,69 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelsight.llm.words import mix, position_multiplier
 from reelsight.session import scratch_path
 
 # Lower-cases A-Z, and makes every mark that ends a piece a full stop.
 _CLEAN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9)
-_RELATION = "lang string, phrases array<string>, steps array<int>, items array<int>"
-_COUNTS = "lang string, phrase string, n long"
+_RELATION = "lang string, phrases array<string>, hashes array<long>, steps array<int>, items array<int>, total long"
 FILTER_BITS = 1 << 27
 
 
 class Occurrences(NamedTuple):
-    """Phrases of one length, and which of them (``items``) starts at each of the ascending ``places``."""
+    """Which phrase (``items``) starts at each of the ascending ``places``, for phrases of one length.
+
+    ``spell`` gives the phrases of some items, and ``hashes`` the hash of every item.
+    """
 
     lang: str
-    phrases: pa.Array
     places: np.ndarray
     items: np.ndarray
-
-    def among(self, frequent: np.ndarray) -> Occurrences:
-        """Occurrences of the phrases that the bit map ``frequent`` holds."""
-        seed = xxhash.xxh64_intdigest(self.lang, 42)
-        hashes = np.fromiter((xxhash.xxh64_intdigest(phrase, seed) % FILTER_BITS for phrase in self.phrases.to_pylist()),
-                             np.int64, len(self.phrases))
-        known = frequent[hashes >> 3] >> (hashes & 7) & 1 == 1
-        kept = known[self.items]
-        number = np.cumsum(known) - 1
-        return Occurrences(self.lang, self.phrases.filter(pa.array(known)), self.places[kept], number[self.items[kept]])
+    hashes: np.ndarray
+    spell: Callable[[np.ndarray], pa.Array]
 
     def joined(self) -> Occurrences:
         """Occurrences one word longer, from each two at neighbouring places."""
-        left = np.flatnonzero(self.places[1:] == self.places[:-1] + 1)
-        pairs, items = np.unique(self.items[left].astype(np.int64) << 32 | self.items[left + 1], return_inverse=True)
-        last = pa.array([phrase.rpartition(" ")[2] for phrase in self.phrases.to_pylist()], pa.string())
-        phrases = pc.binary_join_element_wise(self.phrases.take(pairs >> 32), last.take(pairs & 0xFFFFFFFF), " ")
-        return Occurrences(self.lang, phrases, self.places[left], items)
-
-    def counts(self) -> pa.RecordBatch:
-        """How often each phrase occurs; the row without a phrase counts all occurrences."""
-        numbers = np.append(np.bincount(self.items, minlength=len(self.phrases)), len(self.items))
-        phrases = pa.concat_arrays([self.phrases, pa.nulls(1, pa.string())])
-        return pa.record_batch([pa.repeat(self.lang, len(numbers)), phrases, pa.array(numbers)], ["lang", "phrase", "n"])
-
-    def stored(self) -> pa.RecordBatch:
-        """One row. Places are stored as steps, which are mostly 1 and take little room."""
-        steps = np.diff(self.places, prepend=0).astype(np.int32)
-        return pa.record_batch([pa.array([self.lang]), *(
-            pa.ListArray.from_arrays([0, len(values)], values)
-            for values in (self.phrases, pa.array(steps), pa.array(self.items.astype(np.int32))))],
-            ["lang", "phrases", "steps", "items"])
+        first = np.flatnonzero(self.places[1:] == self.places[:-1] + 1)
+        pairs, items = np.unique(self.items[first].astype(np.int64) << 32 | self.items[first + 1], return_inverse=True)
+        left, right = pairs >> 32, pairs & 0xFFFFFFFF
+
+        def spell(chosen: np.ndarray) -> pa.Array:
+            last = [phrase.rpartition(" ")[2] for phrase in self.spell(right[chosen]).to_pylist()]
+            return pc.binary_join_element_wise(self.spell(left[chosen]), pa.array(last, pa.string()), " ")
+
+        hashes = mix(self.hashes[left] * position_multiplier(0) + self.hashes[right] * position_multiplier(1))
+        return Occurrences(self.lang, self.places[first], items.astype(np.int32), hashes, spell)
+
+    def hash_counts(self) -> pa.RecordBatch:
+        counts = np.bincount(self.items, minlength=len(self.hashes))
+        return pa.record_batch([pa.array(self.hashes.view(np.int64)), pa.array(counts)], ["hash", "n"])
+
+    def among(self, frequent: np.ndarray) -> pa.RecordBatch:
+        """One row with the occurrences of phrases whose hashes the bit map ``frequent`` holds.
+
+        Places are stored as steps, which are mostly 1 and take little room.
+        """
+        bits = self.hashes % np.uint64(FILTER_BITS)
+        known = frequent[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 == 1
+        kept = known[self.items]
+        items = (np.cumsum(known, dtype=np.int32) - 1)[self.items[kept]]
+        steps = np.diff(self.places[kept], prepend=0).astype(np.int32)
+        lists = [self.spell(np.flatnonzero(known)), pa.array(self.hashes[known].view(np.int64)), pa.array(steps), pa.array(items)]
+        return pa.record_batch(
+            [pa.array([self.lang]), *(pa.ListArray.from_arrays([0, len(values)], values) for values in lists),
+             pa.array([len(self.items)])], ["lang", "phrases", "hashes", "steps", "items", "total"])
 
 
 def _words_of(lang: str, texts: list[bytes]) -> Occurrences:
     words = b" . ".join(texts).translate(_CLEAN).replace(b".", b" . ").split()
     numbers: dict[bytes, int] = defaultdict(count().__next__)
     numbers[b"."]
-    items = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+    items = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
     places = np.flatnonzero(items)
-    return Occurrences(lang, pa.array(list(numbers)[1:], pa.string()), places, items[places] - 1)
+    phrases, seed = list(numbers)[1:], xxhash.xxh64_intdigest(lang)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in phrases), np.uint64, len(phrases))
+    return Occurrences(lang, places, items[places] - 1, hashes, pa.array(phrases, pa.string()).take)
 
 
 def _read_texts(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[Occurrences]:
@@ -103,16 +110,16 @@ def _read_texts(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator
             if sizes[lang] > block_bytes:
                 yield _words_of(lang, waiting.pop(lang))
                 del sizes[lang]
-    for lang, texts in waiting.items():
-        yield _words_of(lang, texts)
+    while waiting:
+        yield _words_of(*waiting.popitem())
 
 
 def _read_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
     for batch in batches:
         for i in range(batch.num_rows):
-            phrases, steps, items = (batch.column(name)[i].values for name in ("phrases", "steps", "items"))
-            yield Occurrences(batch.column("lang")[i].as_py(), phrases, np.cumsum(steps.to_numpy(), dtype=np.int64),
-                              items.to_numpy()).joined()
+            phrases, hashes, steps, items = (batch.column(name)[i].values for name in ("phrases", "hashes", "steps", "items"))
+            yield Occurrences(batch.column("lang")[i].as_py(), np.cumsum(steps.to_numpy(), dtype=np.int64), items.to_numpy(),
+                              hashes.to_numpy().view(np.uint64), phrases.take).joined()
 
 
 def _written(rows: DataFrame, name: str, **options) -> DataFrame:
@@ -121,49 +128,55 @@ def _written(rows: DataFrame, name: str, **options) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _bit_map(phrases: DataFrame) -> np.ndarray:
-    """Bits of the phrases' hashes, at most 16 MB however many phrases there are."""
-    place = F.xxhash64("lang", "phrase").bitwiseAND(F.lit(FILTER_BITS - 1))
-    parts = phrases.select(place.alias("_place")).groupBy(F.expr("_place div 32768").alias("part")).agg(
-        F.bitmap_construct_agg(F.col("_place") % 32768).alias("bits"))
+def _frequent_hashes(relation: DataFrame, read: Callable, least: int) -> np.ndarray:
+    """Bit map of the hashes that occur ``least`` times: at most 16 MB, however many there are."""
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (occurrences.hash_counts() for occurrences in read(batches))
+
+    frequent = relation.mapInArrow(counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    place = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
+    parts = frequent.select(place.alias("place")).groupBy(F.expr("place div 32768").alias("part")).agg(
+        F.bitmap_construct_agg(F.col("place") % 32768).alias("bits"))
     bits = np.zeros((FILTER_BITS // 32768, 4096), dtype=np.uint8)
     for row in parts.collect():
         bits[row.part] = np.frombuffer(row.bits, np.uint8)
     return bits.ravel()
 
 
-def _count(relation: DataFrame, read: Callable, least: int) -> DataFrame:
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (occurrences.counts() for occurrences in read(batches))
-
-    found = relation.mapInArrow(counts, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return _written(found.where((F.col("n") >= least) | F.col("phrase").isNull()), "phrases")
-
-
-def _keep(relation: DataFrame, read: Callable, frequent: DataFrame) -> DataFrame:
-    bits = relation.sparkSession.sparkContext.broadcast(_bit_map(frequent))
+def _keep(relation: DataFrame, read: Callable, frequent: np.ndarray) -> DataFrame:
+    bits = relation.sparkSession.sparkContext.broadcast(frequent)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (occurrences.among(bits.value).stored() for occurrences in read(batches))
+        return (occurrences.among(bits.value) for occurrences in read(batches))
 
     # Few blocks a file, as Spark reads a file's rows together.
     return _written(relation.mapInArrow(kept, _RELATION), "occurrences", maxRecordsPerFile=8)
 
 
-def frequent_phrases(documents: DataFrame, longest: int = 4, least: int = 30,
-                     block_bytes: int = 8 << 20) -> list[DataFrame]:
-    """For each number of words up to ``longest``: ``lang, phrase, n`` of phrases that occur ``least`` times or more.
+def _phrase_counts(relation: DataFrame) -> DataFrame:
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, phrases, items in zip(*(batch.column(name) for name in ("lang", "phrases", "items"))):
+                numbers = np.bincount(items.values.to_numpy(), minlength=len(phrases.values))
+                yield pa.record_batch([pa.repeat(lang, len(numbers)), phrases.values, pa.array(numbers)], ["lang", "phrase", "n"])
 
-    The row without a phrase counts every occurrence of that length that was looked at: for words, all.
-    """
+    return (relation.select("lang", "phrases", "items").mapInArrow(counts, "lang string, phrase string, n long")
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
+
+
+def frequent_phrases(documents: DataFrame, longest: int = 4, least: int = 30,
+                     block_bytes: int = 8 << 20) -> tuple[DataFrame, DataFrame]:
+    """Phrases of up to ``longest`` words that occur ``least`` times (``lang, phrase, n``), and all words (``lang, n``)."""
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     relation = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), text.alias("text"))
     read, found = partial(_read_texts, block_bytes=block_bytes), []
-    for length in range(1, longest + 1):
-        found.append(_count(relation, read, least))
-        if length < longest:
-            relation, read = _keep(relation, read, found[-1].where("phrase is not null")), _read_longer
-    return found
+    for _ in range(longest):
+        relation, read = _keep(relation, read, _frequent_hashes(relation, read, least)), _read_longer
+        found.append(relation)
+    counts = _phrase_counts(found[0])
+    for longer in found[1:]:
+        counts = counts.union(_phrase_counts(longer))
+    return _written(counts.where(F.col("n") >= least), "phrases"), found[0].groupBy("lang").agg(F.sum("total").alias("n"))
 
 
 def collocations(documents: DataFrame, longest: int = 4, least: int = 30, top: int = 2000, part_percent: int = 80) -> DataFrame:
@@ -173,12 +186,8 @@ def collocations(documents: DataFrame, longest: int = 4, least: int = 30, top: i
     and ``r`` its parts. Phrases that mostly occur inside one longer phrase (``part_percent`` of their
     occurrences or more) are left out. ``n`` counts all words of the language.
     """
-    found = frequent_phrases(documents, longest, least)
-    totals = found[0].where("phrase is null").select("lang", "n")
-    counts = found[0]
-    for longer in found[1:]:
-        counts = counts.union(longer)
-    counts = counts.where("phrase is not null").select("lang", "phrase", F.col("n").alias("a"))
+    counts, totals = frequent_phrases(documents, longest, least)
+    counts = counts.withColumnRenamed("n", "a")
     phrases = counts.withColumn("words", F.split("phrase", " ")).where("size(words) > 1")
 
     cuts = (phrases.withColumn("k", F.explode(F.expr("sequence(1, size(words) - 1)")))

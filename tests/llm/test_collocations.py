@@ -70,11 +70,12 @@ def test_ranking_equals_full_counts(documents, texts):
 
 
 def test_counts_stay_exact_in_small_blocks_and_with_a_full_filter(documents, texts, monkeypatch):
-    monkeypatch.setattr(module, "_bit_map", lambda phrases: np.full(module.FILTER_BITS // 8, 255, np.uint8))
+    monkeypatch.setattr(module, "_frequent_hashes", lambda *_: np.full(module.FILTER_BITS // 8, 255, np.uint8))
+    phrases, words = frequent_phrases(documents, least=15, block_bytes=500)
     counts, totals = counted(texts)
-    for size, frequent in enumerate(frequent_phrases(documents, least=15, block_bytes=500), 1):
-        expected = {(lang, " ".join(p)): n for lang, c in counts.items() for p, n in c.items() if len(p) == size and n >= 15}
-        assert {(r.lang, r.phrase): r.n for r in frequent.where("phrase is not null").collect()} == expected
+    expected = {(lang, " ".join(p)): n for lang, c in counts.items() for p, n in c.items() if n >= 15}
+    assert {(r.lang, r.phrase): r.n for r in phrases.collect()} == expected
+    assert {r.lang: r.n for r in words.collect()} == totals
 
 
 def test_no_documents_give_no_phrases(documents):
