@@ -39,7 +39,7 @@ from reelsight.session import scratch_path
 
 # Lower-cases A-Z, and makes every mark that ends a piece a full stop.
 _CLEAN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9)
-_RELATION = "lang string, phrases array<string>, hashes array<long>, steps array<int>, items array<int>, total long"
+_RELATION = "lang string, phrases array<string>, steps array<int>, items array<int>, total long"
 FILTER_BITS = 1 << 27
 
 
@@ -82,10 +82,15 @@ class Occurrences(NamedTuple):
         kept = known[self.items]
         items = (np.cumsum(known, dtype=np.int32) - 1)[self.items[kept]]
         steps = np.diff(self.places[kept], prepend=0).astype(np.int32)
-        lists = [self.spell(np.flatnonzero(known)), pa.array(self.hashes[known].view(np.int64)), pa.array(steps), pa.array(items)]
+        lists = self.spell(np.flatnonzero(known)), pa.array(steps), pa.array(items)
         return pa.record_batch(
             [pa.array([self.lang]), *(pa.ListArray.from_arrays([0, len(values)], values) for values in lists),
-             pa.array([len(self.items)])], ["lang", "phrases", "hashes", "steps", "items", "total"])
+             pa.array([len(self.items)])], ["lang", "phrases", "steps", "items", "total"])
+
+
+def _hashes(lang: str, phrases: list[str] | list[bytes]) -> np.ndarray:
+    seed = xxhash.xxh64_intdigest(lang)
+    return np.fromiter((xxhash.xxh64_intdigest(phrase, seed) for phrase in phrases), np.uint64, len(phrases))
 
 
 def _words_of(lang: str, texts: list[bytes]) -> Occurrences:
@@ -94,9 +99,8 @@ def _words_of(lang: str, texts: list[bytes]) -> Occurrences:
     numbers[b"."]
     items = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
     places = np.flatnonzero(items)
-    phrases, seed = list(numbers)[1:], xxhash.xxh64_intdigest(lang)
-    hashes = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in phrases), np.uint64, len(phrases))
-    return Occurrences(lang, places, items[places] - 1, hashes, pa.array(phrases, pa.string()).take)
+    phrases = list(numbers)[1:]
+    return Occurrences(lang, places, items[places] - 1, _hashes(lang, phrases), pa.array(phrases, pa.string()).take)
 
 
 def _read_texts(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[Occurrences]:
@@ -117,9 +121,10 @@ def _read_texts(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator
 def _read_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
     for batch in batches:
         for i in range(batch.num_rows):
-            phrases, hashes, steps, items = (batch.column(name)[i].values for name in ("phrases", "hashes", "steps", "items"))
-            yield Occurrences(batch.column("lang")[i].as_py(), np.cumsum(steps.to_numpy(), dtype=np.int64), items.to_numpy(),
-                              hashes.to_numpy().view(np.uint64), phrases.take).joined()
+            lang = batch.column("lang")[i].as_py()
+            phrases, steps, items = (batch.column(name)[i].values for name in ("phrases", "steps", "items"))
+            yield Occurrences(lang, np.cumsum(steps.to_numpy(), dtype=np.int64), items.to_numpy(),
+                              _hashes(lang, phrases.to_pylist()), phrases.take).joined()
 
 
 def _written(rows: DataFrame, name: str, **options) -> DataFrame:
@@ -150,15 +155,23 @@ def _keep(relation: DataFrame, read: Callable, frequent: np.ndarray) -> DataFram
         return (occurrences.among(bits.value) for occurrences in read(batches))
 
     # Few blocks a file, as Spark reads a file's rows together.
-    return _written(relation.mapInArrow(kept, _RELATION), "occurrences", maxRecordsPerFile=8)
+    return _written(relation.mapInArrow(kept, _RELATION), "occurrences", maxRecordsPerFile=4, compression="zstd")
 
 
-def _phrase_counts(relation: DataFrame) -> DataFrame:
+def _phrase_counts(relation: DataFrame, together: int = 1_000_000) -> DataFrame:
+    """Exact counts. A task adds up its blocks before Spark adds up the tasks, some ``together`` phrases at a time."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
         for batch in batches:
             for lang, phrases, items in zip(*(batch.column(name) for name in ("lang", "phrases", "items"))):
                 numbers = np.bincount(items.values.to_numpy(), minlength=len(phrases.values))
-                yield pa.record_batch([pa.repeat(lang, len(numbers)), phrases.values, pa.array(numbers)], ["lang", "phrase", "n"])
+                block = pa.table([pa.repeat(lang, len(numbers)), phrases.values, pa.array(numbers)], held.column_names)
+                held = pa.concat_tables([held, block]).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
+                held = held.rename_columns(["lang", "phrase", "n"])
+                if len(held) > together:
+                    yield from held.to_batches()
+                    held = held.slice(0, 0)
+        yield from held.to_batches()
 
     return (relation.select("lang", "phrases", "items").mapInArrow(counts, "lang string, phrase string, n long")
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
