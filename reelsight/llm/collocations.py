@@ -154,8 +154,7 @@ def _keep(relation: DataFrame, read: Callable, frequent: np.ndarray) -> DataFram
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (occurrences.among(bits.value) for occurrences in read(batches))
 
-    # Few blocks a file, as Spark reads a file's rows together.
-    return _written(relation.mapInArrow(kept, _RELATION), "occurrences", maxRecordsPerFile=4, compression="zstd")
+    return relation.mapInArrow(kept, _RELATION)
 
 
 def _phrase_counts(relation: DataFrame, together: int = 1_000_000) -> DataFrame:
@@ -183,8 +182,11 @@ def frequent_phrases(documents: DataFrame, longest: int = 4, least: int = 30,
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     relation = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), text.alias("text"))
     read, found = partial(_read_texts, block_bytes=block_bytes), []
-    for _ in range(longest):
+    for length in range(1, longest + 1):
         relation, read = _keep(relation, read, _frequent_hashes(relation, read, least)), _read_longer
+        if length < longest:
+            # Few blocks a file, as Spark reads a file's rows together.
+            relation = _written(relation, "occurrences", maxRecordsPerFile=4, compression="zstd")
         found.append(relation)
     counts = _phrase_counts(found[0])
     for longer in found[1:]:
