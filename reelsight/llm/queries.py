@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsight.llm import (collocations, exact_duplicates, line_rules, mixing, near_duplicates, periodic_runs,
-                           quality_ranker, secret_scan, token_files, toxicity, word_bpe)
+                           quality_ranker, secret_scan, token_files, toxicity, url_filter, word_bpe)
 from reelsight.llm.words import fold
 from reelsight.session import scratch_path
 from reelsight.sources.tables import read_table
@@ -115,3 +115,13 @@ def run_digest(documents: DataFrame) -> DataFrame:
 def document_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 firmest phrases of two to four words in each language of the documents."""
     return collocations.collocations(read_table(spark, root, "documents"))
+
+
+URL_RULES = [url_filter.Rule("net/", "block"), url_filter.Rule("example.net/en/", "allow"),
+             url_filter.Rule("example.com/de/", "block"), url_filter.Rule("org/fr/", "allow")]
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages to keep by their URL: by rule where one fits, else by the words in host and path."""
+    judged = url_filter.judge_urls(read_table(spark, root, "pages").select("page_id", "url", "html"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score", "words")
