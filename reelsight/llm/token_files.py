@@ -20,14 +20,13 @@ Other columns of the input are ignored; an empty table gives no files.
 from __future__ import annotations
 
 import zlib
-from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,48 +35,77 @@ from tokenizers import Tokenizer
 from reelsight.llm.elias_fano import EliasFano, encode
 
 _HEAD = np.dtype([("magic", "S4"), ("width", "<u4"), ("nameless", "<u8"), ("part", "<u4"), ("number", "<u4")])
-# White space and the word after it: the vocabulary never joins text across the start of such a chunk.
-_CHUNK = regex.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
 class ChunkEncoder:
-    """Encodes texts in chunks that start at a space, and remembers up to ``limit`` chunks."""
+    """Encodes texts in pieces that start at a space, and remembers about ``limit`` pieces.
 
-    def __init__(self, path: str, limit: int = 1_200_000):
+    Every piece met has a number. New pieces are encoded together, fifty as one text,
+    and their ids are then cut at those that start with a space.
+    """
+
+    def __init__(self, path: str, limit: int = 1_000_000):
         self.library = Tokenizer.from_file(path)
         self.library.no_padding()
         self.library.no_truncation()
-        self.width = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
-        # What follows a space, and the ids of the two. None where white space runs on across the next space.
-        self.known: dict[str, bytes | None] = {}
+        size = self.library.get_vocab_size()
+        self.width = 2 if size <= 1 << 16 else 4
+        self.starts_piece = np.array([(self.library.id_to_token(i) or "").startswith("\u0120") for i in range(size)])
         self.limit = limit
-
-    def _ids(self, chunks: list[str]) -> list[bytes]:
-        kind = "H" if self.width == 2 else "I"
-        return [array(kind, found.ids).tobytes()
-                for found in self.library.encode_batch_fast(chunks, add_special_tokens=False)]
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
+        # Ids of all pieces in a row, and where each piece's end. Pieces that white space follows have none of their own.
+        self.ids = np.zeros(1 << 16, dtype=f"<u{self.width}")
+        self.ends = np.zeros(1 << 16, dtype=np.int64)
+        self.runs_on = np.zeros(1 << 16, dtype=bool)
+
+    def _encode(self, texts: list[str]) -> np.ndarray:
+        """Ids of all texts in a row."""
+        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(text.ids for text in found), self.ids.dtype)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Add the ids of ``pieces``, which have the highest numbers."""
+        first, last = len(self.numbers) - len(pieces), len(self.numbers)
+        begin = int(self.ends[first - 1]) if first else 0
+        runs_on = np.array([not piece or piece[-1].isspace() for piece in pieces])
+        whole = [" " + piece for piece, skip in zip(pieces, runs_on) if not skip]
+        ids = self._encode(["".join(whole[i:i + 50]) for i in range(0, len(whole), 50)])
+        borders = np.append(np.flatnonzero(self.starts_piece[ids]), len(ids))
+        sizes = np.zeros(len(pieces), dtype=np.int64)
+        sizes[~runs_on] = np.diff(borders)
+        self.ids, self.ends, self.runs_on = (
+            np.concatenate((part, np.zeros(max(len(part), size), part.dtype))) if size > len(part) else part
+            for part, size in ((self.ids, begin + len(ids)), (self.ends, last), (self.runs_on, last)))
+        self.ids[begin:begin + len(ids)] = ids
+        self.ends[first:last] = begin + np.cumsum(sizes)
+        self.runs_on[first:last] = runs_on
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian numbers of ``width`` bytes."""
-        known, pieces = self.known, [text.split(" ") for text in texts]
-        starts = self._ids([p.pop(0) for p in pieces])
-        new = list(set(chain.from_iterable(pieces)).difference(known))
-        for at in range(0, len(new), 5000):
-            part = new[at:at + 5000]
-            known.update(zip(part, self._ids([" " + piece for piece in part])))
-        known.update((piece, None) for piece in new if not piece or piece[-1].isspace())
-        result = []
+        pieces = [text.split(" ") for text in texts]
+        starts = [found.ids for found in self.library.encode_batch_fast([p.pop(0) for p in pieces], add_special_tokens=False)]
+        before = len(self.numbers)
+        found = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(pieces)), np.int64)
+        new = len(self.numbers) - before
+        if new:
+            self._learn(list(islice(reversed(self.numbers), new))[::-1])
+        ends = self.ends[found]
+        sizes = ends - np.where(found > 0, self.ends[found - 1], 0)
+        total = np.cumsum(sizes)
+        ids = self.ids[np.repeat(ends - total, sizes) + np.arange(total[-1] if len(total) else 0)]
+        total, runs_on = np.append(0, total), np.append(0, np.cumsum(self.runs_on[found]))
+        result, at = [], 0
         for text, start, rest in zip(texts, starts, pieces):
-            space = text.find(" ")
-            runs_on = space == 0 or space > 0 and text[space - 1].isspace()
-            found = [None] if runs_on else list(map(known.__getitem__, rest))
-            if None in found:
-                result.append(b"".join(self._ids(_CHUNK.findall(text))))
+            space, end = text.find(" "), at + len(rest)
+            if runs_on[end] > runs_on[at] or space == 0 or space > 0 and text[space - 1].isspace():
+                result.append(self._encode([text]).tobytes())
             else:
-                result.append(start + b"".join(found))
-        if len(known) > self.limit:
-            for piece in new:
-                del known[piece]
+                result.append(np.array(start, dtype=ids.dtype).tobytes() + ids[total[at]:total[end]].tobytes())
+            at = end
+        if len(self.numbers) > self.limit:
+            for _ in range(new):
+                self.numbers.popitem()
+            self.numbers.default_factory = count(before).__next__
         return result
 
 
