@@ -19,6 +19,7 @@ Other columns of the input are ignored; an empty table gives no files.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -44,7 +45,7 @@ class ChunkEncoder:
     and their ids are then cut at those that start with a space.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 800_000):
         self.library = Tokenizer.from_file(path)
         self.library.no_padding()
         self.library.no_truncation()
@@ -59,9 +60,12 @@ class ChunkEncoder:
         self.runs_on = np.zeros(1 << 16, dtype=bool)
 
     def _encode(self, texts: list[str]) -> np.ndarray:
-        """Ids of all texts in a row."""
-        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return np.fromiter(chain.from_iterable(text.ids for text in found), self.ids.dtype)
+        """Ids of all texts in a row. The library keeps much more than the ids of a call, so few texts go at a time."""
+        parts = [np.empty(0, dtype=self.ids.dtype)]
+        for i in range(0, len(texts), 100):
+            found = self.library.encode_batch_fast(texts[i:i + 100], add_special_tokens=False)
+            parts.append(np.fromiter(chain.from_iterable(text.ids for text in found), self.ids.dtype))
+        return np.concatenate(parts)
 
     def _learn(self, pieces: list[str]) -> None:
         """Add the ids of ``pieces``, which have the highest numbers."""
@@ -111,7 +115,8 @@ class ChunkEncoder:
 
 @lru_cache(maxsize=2)
 def load(path: str) -> ChunkEncoder:
-    """One encoder per task process."""
+    """One encoder per task process. Spark gives a task one core, so the library starts no threads of its own."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return ChunkEncoder(path)
 
 
