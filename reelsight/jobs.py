@@ -20,7 +20,7 @@ from reelsight.functions import metrics
 from reelsight.operators import quality, reshape
 from reelsight.operators.dedup import top_row_per_key
 from reelsight.plans import (competitors, export, features, forecast, inference, ingest, maintenance, pages, relevance, reports,
-                             snapshots, staging, suite, trends)
+                             snapshots, staging, suite, topic_model, trends)
 from reelsight.session import DEFAULT_CONF, scratch_path
 from reelsight.sources import tables as T
 from reelsight.streaming import ingest as stream_ing
@@ -167,7 +167,7 @@ def topic_scores(spark: SparkSession, root: str) -> DataFrame:
     sn = F.from_json("payload", "snippet STRUCT<title: STRING, description: STRING>")["snippet"]
     rows = T.spread(T.raw_content(spark, root).where(F.col("source") == "youtube")).select(
         "id", F.concat_ws(" ", F.coalesce(sn["title"], F.lit("")), F.coalesce(sn["description"], F.lit(""))).alias("text"))
-    return inference.score_texts(rows, "text").drop("text")
+    return inference.with_learned_scores(rows, "text", inference.train_topics(rows, "text")).drop("text")
 
 
 @job
@@ -175,6 +175,14 @@ def classify_videos(spark: SparkSession, root: str) -> DataFrame:
     return inference.classify_videos(T.raw_content(spark, root))
 
 
+@job
+def learned_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Topic of each video that its words beside the lexicon's keywords suggest; the test accuracy lies beside the rows."""
+    predicted = topic_model.learned_topics(T.raw_content(spark, root))
+    topic_model.topic_accuracy(predicted).write.json(scratch_path(spark, "topic-accuracy"))
+    return predicted
+
+
 @job
 def url_parts(spark: SparkSession, root: str) -> DataFrame:
     return reports.url_parts(T.raw_content(spark, root))

@@ -8,8 +8,9 @@ partitions and keep whole-stage code generation:
   letter sequences (counted over the whole text), and picks the best;
 * the topic scorer finds each label's keywords as whole words, weighs them by
   their rarity among all texts, and turns the evidence into a softmax over the candidate labels (single-label mode: the scores sum to 1), then
-  keeps the labels at or above the threshold.  Its name is reported in
-  ``model_used`` so stored results say which scorer produced them.
+  keeps the labels at or above the threshold;
+* the learned scorer starts from these keywords and learns which other words
+  tell a topic (:mod:`reelsight.plans.topic_model`).  Stored results name it in ``model_used``.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from reelsight import rules
 from reelsight.functions import text
 from reelsight.functions.text import sql_string
+from reelsight.plans import topic_model
 from reelsight.sources.tables import spread
 
 # Frequent function words per language (public stop-word knowledge).
@@ -84,7 +86,7 @@ def label_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 # --- zero-shot topic scores ---------------------------------------------------------
 
-LEXICON_SCORER = "keyword-rarity-softmax-v2"
+LEARNED_SCORER = "keyword-seeded-bayes-v1"
 # Evidence of a keyword that every text has. Alone, it lifts one label of ten above a score of 0.3.
 LEAST_WEIGHT = 1.5
 
@@ -113,6 +115,15 @@ def keyword_weights(df: DataFrame, text_col: str, labels: Sequence[str] = rules.
     return {k: LEAST_WEIGHT + math.log((1 + found[0]) / (1 + n)) for k, n in zip(keywords, found[1:])}
 
 
+def _keyword_evidence_sql(weights: dict[str, float], labels: Sequence[str]) -> str:
+    """SQL for the summed weights of each label's keywords in ``__words``."""
+    evidence = []
+    for label in labels:
+        terms = [f"if(contains(__words, {sql_string(k)}), {weights[k]}D, 0D)" for k in _label_keywords(label)]
+        evidence.append(" + ".join(terms))
+    return f"array({', '.join(evidence)})"
+
+
 def with_topic_scores(df: DataFrame, text_col: str, weights: dict[str, float],
                       labels: Sequence[str] = rules.CLASSIFIER_LABELS,
                       threshold: float = rules.CLASSIFIER_THRESHOLD) -> DataFrame:
@@ -120,21 +131,22 @@ def with_topic_scores(df: DataFrame, text_col: str, weights: dict[str, float],
     with a softmax score of the weights of its keywords in the text (labels by
     falling score), the labels at or above ``threshold``, and the first 100
     characters of the text.  Blank text gives empty arrays."""
-    evidence = []
-    for label in labels:
-        terms = [f"if(contains(__words, {sql_string(k)}), {weights[k]}D, 0D)" for k in _label_keywords(label)]
-        evidence.append(" + ".join(terms))
-    entries = [f"named_struct('neg', -__ev[{i}], 'ord', {i}, 'label', {sql_string(label)}, 'score', __ev[{i}])"
-               for i, label in enumerate(labels)]
     scored = (df.withColumn("__words", F.expr(_words_sql(text_col)))
-              .withColumn("__ev", F.expr(f"array({', '.join(evidence)})"))
+              .withColumn("__ev", F.expr(_keyword_evidence_sql(weights, labels)))
               .withColumn("__ev", F.expr("transform(__ev, e -> exp(e - array_max(__ev)))"))
-              .withColumn("__ev", F.expr("transform(__ev, e -> e / aggregate(__ev, 0D, (a, b) -> a + b))"))
-              .withColumn("__sorted", F.expr(f"sort_array(array({', '.join(entries)}))")))
+              .withColumn("__ev", F.expr("transform(__ev, e -> e / aggregate(__ev, 0D, (a, b) -> a + b))")))
+    return _ranked(scored, df.columns, text_col, labels, threshold)
+
+
+def _ranked(scored: DataFrame, columns: Sequence[str], text_col: str, labels: Sequence[str], threshold: float) -> DataFrame:
+    """``columns`` with the scores in ``__ev`` as ``labels, scores, detected_topics, sample``."""
+    entries = [f"named_struct('neg', -__ev[{i}], 'ord', {i}, 'label', {sql_string(label)}, 'score', __ev[{i}])"
+               for i, label in enumerate(labels)]
+    scored = (scored.withColumn("__sorted", F.expr(f"sort_array(array({', '.join(entries)}))")))
     text_value = F.coalesce(text_col, F.lit(""))
     found = F.when(F.trim(text_value) == "", F.array().cast(scored.schema["__sorted"].dataType)).otherwise(F.col("__sorted"))
     return scored.withColumn("__sorted", found).select(
-        *df.columns, F.col("__sorted.label").alias("labels"), F.col("__sorted.score").alias("scores"),
+        *columns, F.col("__sorted.label").alias("labels"), F.col("__sorted.score").alias("scores"),
         F.filter("__sorted", lambda p: p["score"] >= threshold)["label"].alias("detected_topics"),
         F.substring(text_value, 1, 100).alias("sample"))
 
@@ -145,6 +157,21 @@ def score_texts(df: DataFrame, text_col: str, labels: Sequence[str] = rules.CLAS
     return with_topic_scores(df, text_col, keyword_weights(df, text_col, labels), labels, threshold)
 
 
+def train_topics(df: DataFrame, text_col: str, labels: Sequence[str] = rules.CLASSIFIER_LABELS) -> topic_model.TopicModel:
+    """Learn the labels from all texts. Texts with keywords of a label are its first examples."""
+    weights = keyword_weights(df, text_col, labels)
+    texts = df.select(F.col(text_col), F.expr(_words_sql(text_col)).alias("__words"))
+    return topic_model.train(texts, text_col, F.expr(_keyword_evidence_sql(weights, labels)), labels)
+
+
+def with_learned_scores(df: DataFrame, text_col: str, model: topic_model.TopicModel,
+                        threshold: float = rules.CLASSIFIER_THRESHOLD) -> DataFrame:
+    """Like :func:`with_topic_scores`, by all words of the text. What the scores lack to 1 is the chance of no label."""
+    texts = df.withColumn("__slots", topic_model.word_slots(F.col(text_col)))
+    scored = texts.withColumn("__ev", topic_model.topic_shares(texts, model, "__slots"))
+    return _ranked(scored, df.columns, text_col, model.topics[:-1], threshold)
+
+
 def classify_videos(raw: DataFrame, labels: Sequence[str] = rules.CLASSIFIER_LABELS,
                     threshold: float = rules.CLASSIFIER_THRESHOLD, source: str = "youtube") -> DataFrame:
     """Score each stored video's title + ' ' + description and attach
@@ -153,11 +180,12 @@ def classify_videos(raw: DataFrame, labels: Sequence[str] = rules.CLASSIFIER_LAB
     sn = F.from_json("payload", "snippet STRUCT<title: STRING, description: STRING>")["snippet"]
     rows = spread(raw.where(F.col("source") == source)).select("id", "external_id", sn.alias("s"))
     joined = F.concat(F.coalesce(F.col("s.title"), F.lit("")), F.lit(" "), F.coalesce(F.col("s.description"), F.lit("")))
-    scored = score_texts(rows.select("id", "external_id", joined.alias("text")), "text", labels, threshold)
+    texts = rows.select("id", "external_id", joined.alias("text"))
+    scored = with_learned_scores(texts, "text", train_topics(texts, "text", labels), threshold)
     return scored.select("id", "external_id", F.struct(
         F.col("detected_topics"),
         F.map_from_arrays(F.col("labels"), F.col("scores")).alias("topic_scores"),
-        F.lit(LEXICON_SCORER).alias("model_used"),
+        F.lit(LEARNED_SCORER).alias("model_used"),
         F.lit(float(threshold)).alias("confidence_threshold")).alias("ml_classification"))
 
 
