@@ -21,7 +21,7 @@ from reelsight.operators import quality, reshape
 from reelsight.operators.dedup import top_row_per_key
 from reelsight.plans import (competitors, export, features, forecast, inference, ingest, maintenance, pages, relevance, reports,
                              snapshots, staging, suite, topic_model, trends)
-from reelsight.session import DEFAULT_CONF, scratch_path
+from reelsight.session import DEFAULT_CONF, scratch_path, stored
 from reelsight.sources import tables as T
 from reelsight.streaming import ingest as stream_ing
 from reelsight.streaming import snapshots as stream_snap
@@ -107,7 +107,8 @@ def publish_heatmap(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def engagement_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    return reports.engagement_by_segment(_mart(spark, root))
+    mart = _mart(spark, root).select("content_type", "age_bucket", "engagement_ratio_raw", "is_trending", "view_count")
+    return reports.engagement_by_segment(stored(mart, "segments"))
 
 
 @job
@@ -642,16 +643,9 @@ def haversine(spark: SparkSession, root: str) -> DataFrame:
 
 # --- week by week ----------------------------------------------------------------------
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """Write rows that a job reads more than once to the shared folder."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _observations(spark: SparkSession, root: str) -> DataFrame:
     scored = trends.weekly_observations(T.raw_content(spark, root), T.snapshots(spark, root))
-    return _stored(scored.select("video_id", "channel_id", "week", "observed_at", "view_count", "content_type", "age_bucket",
+    return stored(scored.select("video_id", "channel_id", "week", "observed_at", "view_count", "content_type", "age_bucket",
                                  "views_per_hour", "is_trending"), "observations")
 
 
@@ -665,7 +659,7 @@ def channel_velocity_trend(spark: SparkSession, root: str) -> DataFrame:
 def trend_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Whether videos flagged as trending gained more views in the week after than others."""
     gains = trends.observation_gains(_observations(spark, root), T.snapshots(spark, root))
-    return trends.trend_backtest(_stored(gains, "gains"))
+    return trends.trend_backtest(stored(gains, "gains"))
 
 
 @job
@@ -678,7 +672,7 @@ def category_engagement_drift(spark: SparkSession, root: str) -> DataFrame:
 def title_feature_effect(spark: SparkSession, root: str) -> DataFrame:
     """Which title features go with success, within each format."""
     mart = _mart(spark, root).select("content_type", "vph_pct_in_category", "is_trending", *trends.TITLE_FEATURES)
-    return trends.title_feature_effect(_stored(mart, "title-features"))
+    return trends.title_feature_effect(stored(mart, "title-features"))
 
 
 @job
@@ -690,7 +684,7 @@ def rising_title_phrases(spark: SparkSession, root: str) -> DataFrame:
 @job
 def view_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Views of each video a week after publishing, forecast from its first day; the test error lies beside the rows."""
-    videos = _stored(forecast.first_day_and_week(T.raw_content(spark, root), T.snapshots(spark, root)), "first-days")
+    videos = stored(forecast.first_day_and_week(T.raw_content(spark, root), T.snapshots(spark, root)), "first-days")
     predicted = forecast.with_forecast(videos)
     forecast.forecast_errors(predicted).write.json(scratch_path(spark, "forecast-errors"))
     return predicted.drop("early_hours")
@@ -708,7 +702,7 @@ def competitor_catalogue(spark: SparkSession, root: str) -> DataFrame:
 def competitor_suggestions(spark: SparkSession, root: str) -> DataFrame:
     """Channels worth adding to the competitors: those tagged most like them."""
     profiles = competitors.tag_profiles(staging.stage_videos(T.raw_content(spark, root), AS_OF))
-    return competitors.competitor_suggestions(_stored(profiles, "tag-profiles"), resolve_handles(spark, root))
+    return competitors.competitor_suggestions(stored(profiles, "tag-profiles"), resolve_handles(spark, root))
 
 
 @job

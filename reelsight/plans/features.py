@@ -19,6 +19,7 @@ from reelsight import rules
 from reelsight.functions import text
 from reelsight.operators.ranking import cohort_percent_rank
 from reelsight.plans.staging import as_of_literal, stage_videos
+from reelsight.session import stored
 
 MART_COLUMNS = [
     "video_id", "title", "description", "channel_id", "channel_title", "published_at", "category_id",
@@ -122,9 +123,12 @@ def trending_reason() -> Column:
 
 
 def score(enriched: DataFrame, within: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
-    """Add both cohort percentiles, the flag and the reason. Cohorts are split further by the columns in ``within``."""
-    ranked = cohort_percent_rank(enriched, ("category_id", "age_bucket", *within), "views_per_hour", "vph_pct_in_category")
-    ranked = cohort_percent_rank(ranked, ("channel_id", "age_bucket", *within), "views_per_hour", "vph_pct_in_channel")
+    """Add both cohort percentiles, the flag and the reason. Cohorts are split further by the columns in ``within``.
+
+    Ranking reads the rows several times, so they are written to the shared folder first: raw documents are parsed once."""
+    rows = stored(enriched, "enriched")
+    ranked = cohort_percent_rank(rows, ("category_id", "age_bucket", *within), "views_per_hour", "vph_pct_in_category")
+    ranked = cohort_percent_rank(ranked, ("channel_id", "age_bucket", *within), "views_per_hour", "vph_pct_in_channel", rows)
     return ranked.select(*MART_COLUMNS[:-2], trending_flag().alias("is_trending"),
                          trending_reason().alias("trending_reason"), *within, *keep)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelsight import rules
 from reelsight.functions import text as text_functions
-from reelsight.session import scratch_path
+from reelsight.session import stored
 
 SLOTS = 1 << 17
 OTHER = "other"
@@ -82,11 +82,9 @@ def train(texts: DataFrame, text_col: str, seeds: Column, labels: Sequence[str],
           unlabelled_weight: float = 0.3) -> TopicModel:
     """Learn ``labels`` and ``OTHER`` from all texts. ``seeds`` has the evidence for each label, all 0 where there is none."""
     total = F.aggregate("seeds", F.lit(0.0), lambda a, b: a + b)
-    path = scratch_path(texts.sparkSession, "topic-texts")
-    (texts.select(word_slots(F.col(text_col)).alias("slots"), seeds.alias("seeds"))
-     .select("slots", F.when(total > 0, F.concat(F.transform("seeds", lambda s: s / total), F.array(F.lit(0.0)))).alias("known"))
-     .write.parquet(path))
-    examples = texts.sparkSession.read.parquet(path)
+    known = F.when(total > 0, F.concat(F.transform("seeds", lambda s: s / total), F.array(F.lit(0.0))))
+    examples = stored(texts.select(word_slots(F.col(text_col)).alias("slots"), seeds.alias("seeds"))
+                      .select("slots", known.alias("known")), "topic-texts")
     topics = [*labels, OTHER]
     guess = F.array(*[F.lit(0.0)] * len(labels), F.lit(1.0))
     for _ in range(rounds):
@@ -132,9 +130,7 @@ def learned_topics(raw: DataFrame, test_from: str = "2026-11-01 00:00:00", sourc
     labelled = text_functions.with_keyword_topics(videos, F.col("s.title"), F.col("s.description")).select(
         "external_id", "split", F.try_element_at("topics", F.lit(1)).alias("topic"),
         word_slots(without_keywords(text, keywords)).alias("slots"))
-    path = scratch_path(raw.sparkSession, "topic-videos")
-    labelled.write.parquet(path)
-    labelled = raw.sparkSession.read.parquet(path)
+    labelled = stored(labelled, "topic-videos")
 
     topics = [topic for topic, _ in rules.TOPIC_LEXICON]
     shares = F.array(*[F.when(F.col("topic") == topic, 1.0).otherwise(0.0) for topic in topics])

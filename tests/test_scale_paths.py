@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelsight import jobs
-from reelsight.operators.ranking import cohort_percent_rank, exact_median
+from reelsight.operators.ranking import cohort_percent_rank, cohort_slices, exact_median
 
 
 def test_percent_rank_with_nulls_ties_and_a_hot_cohort(spark):
@@ -31,13 +31,26 @@ def test_exact_median(spark):
     assert {r.g: r.m for r in exact_median(df, ["g"], "v", "m").collect()} == pytest.approx(want)
 
 
-def test_building_the_mart_runs_nothing(spark, data_dir):
-    tracker = spark.sparkContext.statusTracker()
-    spark.sparkContext.setJobGroup("mart", "building only")
-    try:
-        spark.read.parquet(f"{data_dir}/sf0.001/raw_content.parquet")
-        before = len(tracker.getJobIdsForGroup("mart"))
-        jobs.trending_videos(spark, f"{data_dir}/sf0.001")  # plans the whole mart; engagement_features also writes it
-        assert len(tracker.getJobIdsForGroup("mart")) <= before + 1  # reading the table's schema
-    finally:
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+@pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 10, 999, 1000, 1001, 2000, 30000])
+def test_exact_median_at_any_size(spark, size):
+    rnd = random.Random(size)
+    values = [rnd.choice([0.0, rnd.random() / 10]) for _ in range(size)]
+    df = spark.createDataFrame([("x", v) for v in values], "g string, v double")
+    found = exact_median(df, ["g"], "v", "m", count="n").first()
+    assert (found.m, found.n) == (pytest.approx(statistics.median(values)), size)
+
+
+def test_small_ratios_are_sliced_evenly(spark):
+    """A third of the ratios are 0 and the others lie below 0.1: no task sorts more than a few hundredths of the cohort."""
+    ratio = F.when(F.col("id") % 3 == 0, 0.0).otherwise(F.rand(1) / 10)
+    rows = spark.range(60000).select(F.lit("all").alias("cohort"), ratio.alias("v"))
+    sizes = {part["slice"]: part["size"] for part in cohort_slices(rows, ["cohort"], "v").first()["__sizes"]}
+    assert sum(sizes.values()) == 60000
+    assert max(n for part, n in sizes.items() if part % 2 == 0) < 60000 * 0.03
+    assert sizes[1] == 20000  # equal values need no sorting
+
+
+def test_the_mart_parses_raw_documents_once(spark, data_dir):
+    """The enriched rows are stored before both cohorts are ranked, so what is left to run reads no raw document."""
+    plan = jobs.trending_videos(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "payload" not in plan and "from_json" not in plan
