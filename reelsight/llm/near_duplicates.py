@@ -196,7 +196,7 @@ def links_across(leaders: DataFrame, groups: DataFrame, documents: DataFrame, wo
     members = members.join(groups, F.col("a") == F.col("node"), "left").select(
         F.col("a").alias("_id"), "b", F.coalesce("component", "a").alias("component"))
     counts = members.groupBy("b", "component").agg(F.count("*").alias("rows"))
-    common = (counts.groupBy("b").agg(F.max_by("component", "rows").alias("common"), F.sum("rows").alias("all"),
+    common = (counts.groupBy("b").agg(F.max_by("component", F.struct("rows", -F.col("component"))).alias("common"), F.sum("rows").alias("all"),
                                       F.max("rows").alias("most")).where("most < all")
               .select("b", "common", F.ceil((F.col("all") - F.col("most")) / block).cast("int").alias("blocks"),
                       F.ceil(F.col("all") / stretch).cast("int").alias("stretches")))
