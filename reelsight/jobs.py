@@ -251,12 +251,13 @@ def search_candidates(spark: SparkSession, root: str) -> DataFrame:
 @job
 def channel_upload_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Video ids from the competitors' upload playlists, with the channel each
-    seed handle resolves to (NULL for unknown handles), first seen wins."""
+    seed handle resolves to, first seen wins. Handles without a channel find nothing."""
     landed = T.api_pages(spark, root)
-    found = ingest.program_candidates(landed, "competitors")
-    handles = pages.resolve_handles(T.channel_seeds(spark, root), landed).select(
-        F.lower("handle").alias("__h"), "channel_id")
-    return found.join(handles, F.lower(pages.normalize_handle(F.col("request"))) == F.col("__h"), "left").drop("__h")
+    handles = pages.resolve_handles(T.channel_seeds(spark, root), landed).where("channel_id is not null").select(
+        F.lower("handle").alias("__h"), "channel_id").distinct()
+    of_handle = F.lower(pages.normalize_handle(F.col("request"))) == F.col("__h")
+    found = ingest.program_candidates(landed.join(handles, of_handle, "left_semi"), "competitors")
+    return found.join(handles, of_handle).drop("__h")
 
 
 @job
@@ -589,7 +590,7 @@ def dq_cardinality_equality(spark: SparkSession, root: str) -> DataFrame:
 def stream_snapshot_append(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-snapshots")
     return stream_snap.stream_snapshot_append(spark, T.table_path(root, T.API_PAGES), T.api_pages(spark, root).schema,
-                                              f"{base}/table", f"{base}/checkpoint")
+                                              f"{base}/table", f"{base}/checkpoint", stored=T.snapshots(spark, root))
 
 
 @job

@@ -55,14 +55,24 @@ def channel_metadata(channels: DataFrame) -> DataFrame:
 
 
 def add_json_key(doc: Column, key: str, value_json: Column) -> Column:
-    """Set ``key`` in a JSON object's text: in place of its flat value if it has
+    """Set the top-level ``key`` in a JSON object's text: in place of its flat value if it has
     one, else before the closing brace; every other byte stays as it was."""
-    old = F.regexp_extract(doc, rf'"{key}"\s*:\s*(\{{[^{{}}]*\}}|null)', 0)
-    replaced = F.replace(doc, old, F.concat(F.lit(f'"{key}": '), value_json))
+    def in_place(before: str) -> Column:
+        found = rf'(?s)^({before})"{key}"\s*:\s*(?:\{{[^{{}}]*\}}|null)'
+        rest = F.substr(doc, F.length(F.regexp_extract(doc, found, 0)) + 1)
+        return F.concat(F.regexp_extract(doc, found, 1), F.lit(f'"{key}": '), value_json, rest)
+
+    def is_set(text: Column) -> Column:
+        wanted = F.concat(F.lit(f'{{"{key}": '), value_json, F.lit("}"))
+        return F.get_json_object(text, f"$.{key}").eqNullSafe(F.get_json_object(wanted, f"$.{key}"))
+
+    # A nested object may have the key too, before or after.
+    last, first = in_place(".*"), in_place(".*?")
     empty = doc.rlike(r"^\s*\{\s*\}\s*$")
     body = F.regexp_replace(doc, r"\}\s*$", "")
     entry = F.concat(F.lit(f'"{key}": '), value_json, F.lit("}"))
-    return F.when(old != "", replaced).when(empty, F.concat(F.lit("{"), entry)).otherwise(F.concat(body, F.lit(", "), entry))
+    present = F.coalesce(F.array_contains(F.json_object_keys(doc), key), F.lit(False))
+    return F.when(present, F.when(is_set(last), last).otherwise(first)).when(empty, F.concat(F.lit("{"), entry)).otherwise(F.concat(body, F.lit(", "), entry))
 
 
 def meta_json(meta: Column) -> Column:

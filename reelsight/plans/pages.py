@@ -21,9 +21,10 @@ WHITE_SPACE_TRIM = r"(?U)^\s+|\s+$"
 def body_keys(body: Column) -> Column:
     """Top-level keys of a JSON object body; NULL when the body is not one.
 
-    The key reader stops at the closing brace. As the only item of an array the
-    whole text has to be valid."""
-    whole = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    The key reader stops at the closing brace, so the text is also read as the only item of an array. A text that
+    closes this array itself has as many items with another one after it, and a whole text has one more."""
+    items = [F.json_array_length(F.concat(F.lit("["), body, F.lit(end))) for end in ("]", ", 1]")]
+    whole = (items[0] == 1) & (items[1] == 2)
     return F.when(whole, F.json_object_keys(body))
 
 

@@ -13,7 +13,7 @@ from reelsight.plans.pages import page_items, usable_pages
 from reelsight.plans.relevance import funnel_pct
 from reelsight.sources import sinks
 from reelsight.streaming.schemas import FUNNEL_SCHEMA, STORED_SCHEMA
-from reelsight.streaming.common import file_stream, read_batches, write_batch
+from reelsight.streaming.common import file_stream, read_batches, with_batch_ids, write_batch
 
 
 
@@ -29,8 +29,8 @@ def stream_ingest(spark: SparkSession, pages_path: str, pages_schema: StructType
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Store each relevant arriving document whose key was never stored (by
     the table before the stream, or by an earlier batch); the first arriving
-    document of a key wins.  Rows go to ``table_root`` and the raw lake, one
-    folder per batch id; returns ``external_id, landed_at`` of stored keys.
+    document of a key wins.  Rows with all columns of the raw table go to ``table_root``, and
+    their documents to the raw lake, one folder per batch id; returns ``external_id, landed_at`` of stored keys.
 
     Keys are kept partitioned by a hash bucket: the keys of the table before
     the stream are written once per start under ``table_root/batch_id=-1``,
@@ -39,28 +39,29 @@ def stream_ingest(spark: SparkSession, pages_path: str, pages_schema: StructType
     pages = file_stream(spark, pages_path, pages_schema, max_files_per_trigger)
     keyed = StructType(STORED_SCHEMA.fields + [StructField("bucket", IntegerType())])
     before = stored.where(F.col("source") == source).select("external_id").distinct()
-    write_batch(before.select(F.lit(source).alias("source"), "external_id", F.lit(None).cast("timestamp").alias("landed_at"),
-                              F.lit(None).cast("string").alias("payload"), key_bucket(buckets)),
+    write_batch(before.select(F.lit(None).cast("long").alias("id"), F.lit(source).alias("source"), "external_id",
+                              F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("string").alias("payload"), key_bucket(buckets)),
                 table_root, -1, partition_by="bucket")
 
     def each(df: DataFrame, batch_id: int) -> None:
         docs = judge(arriving_documents(df)).where((F.col("video_id") != "") & F.col("is_relevant"))
         firsts = first_seen(docs, "video_id", [F.col("landed_at"), F.col("item_pos")])
-        rows = firsts.select(F.lit(source).alias("source"), F.col("video_id").alias("external_id"), "landed_at",
-                             F.col("doc").alias("payload")).withColumn("bucket", key_bucket(buckets))
+        rows = firsts.select(F.lit(source).alias("source"), F.col("video_id").alias("external_id"),
+                             F.col("landed_at").alias("fetched_at"), F.col("doc").alias("payload")).withColumn("bucket", key_bucket(buckets))
         hit = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
         seen = read_batches(spark, table_root, keyed, below=batch_id).where(F.col("bucket").isin(hit))
         new = sinks.new_rows(rows, seen, ["external_id"])
+        new = with_batch_ids(new, table_root, keyed, batch_id, stored)
         write_batch(new, table_root, batch_id, partition_by="bucket")
         written = spark.read.schema(keyed).parquet(f"{table_root.rstrip('/')}/batch_id={batch_id}")
         (written.select(F.col("payload").alias("value"), F.lit(source).alias("source"),
-                        F.date_format("landed_at", "yyyy-MM-dd").alias("dt"))
+                        F.date_format("fetched_at", "yyyy-MM-dd").alias("dt"))
          .write.mode("overwrite").partitionBy("source", "dt").text(f"{lake_root.rstrip('/')}/batch_id={batch_id}"))
 
     q = pages.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     stored_rows = read_batches(spark, table_root, keyed).where(F.col("batch_id") >= 0)
-    return stored_rows.select("external_id", "landed_at")
+    return stored_rows.select("external_id", F.col("fetched_at").alias("landed_at"))
 
 
 def key_bucket(buckets: int) -> Column:

@@ -26,9 +26,11 @@ def test_funnel_report_and_ingest_agree(spark, data_dir):
 def test_upload_candidates_carry_resolved_channels(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     resolved = {r["handle"].lower(): r["channel_id"] for r in jobs.resolve_handles(spark, root).collect()}
-    for r in jobs.channel_upload_candidates(spark, root).collect():
+    found = jobs.channel_upload_candidates(spark, root).collect()
+    assert found
+    for r in found:
         key = "@" + r["request"].strip().lstrip("@").lower()
-        assert r["channel_id"] == resolved.get(key)
+        assert r["channel_id"] == resolved[key] is not None
 
 
 def test_stage_view_and_mart_keys(spark, data_dir):

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from reelsight.plans import export, features, ingest, maintenance, pages
+from reelsight.plans import export, features, ingest, maintenance, pages, snapshots
 from reelsight.session import shared_dir
 from reelsight.sources import tables as T
 
@@ -90,3 +90,12 @@ def test_quarantine_classifies_every_page_once(spark, data_dir):
     assert sum(counts.values()) == landed.count()
     assert spark.read.parquet(f"{base}/c").count() == counts["ok"] == landed.distinct().where(
         pages.is_usable(F.col("body"))).count()
+
+
+def test_appending_snapshots_twice_gives_new_ids(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    rows, stored, path = snapshots.snapshot_rows(T.api_pages(spark, root)), T.snapshots(spark, root), fresh(spark, "twice")
+    for _ in range(2):
+        snapshots.append_snapshots(rows, stored, path)
+    table = spark.read.parquet(path)
+    assert table.count() == table.select("id").distinct().count() == 2 * rows.count()

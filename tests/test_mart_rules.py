@@ -68,7 +68,8 @@ def test_stop_words_between_no_break_spaces(spark):
 
 
 def test_bodies_with_text_after_the_object_are_unparsable(spark):
-    for body, ok in (('{"items": []} oops', False), (' {"items": []} ', True), ('{"a": 1}, {"b": 2}', False), ("[1]", False), (None, False)):
+    for body, ok in (('{"items": []} oops', False), (' {"items": []} ', True), ('{"a": 1}, {"b": 2}', False), ("[1]", False), (None, False),
+                     ('{"items": []}] oops', False), ('{"a":1}]', False), ("{} , 5]", False), ('{"a": "]"}', True)):
         assert (one(spark, pages.body_keys, body) is not None) is ok
 
 
@@ -77,6 +78,12 @@ def test_a_json_key_is_set_once(spark):
     assert one(spark, put, '{"a": 1, "_channel_metadata": null}') == '{"a": 1, "_channel_metadata": {"n": "$1"}}'
     assert one(spark, put, '{"_channel_metadata": {"n": 2}, "a": 1}') == '{"_channel_metadata": {"n": "$1"}, "a": 1}'
     assert one(spark, put, '{"a": 1}') == '{"a": 1, "_channel_metadata": {"n": "$1"}}'
+    # The same key in a nested object is another field.
+    nested = '"snippet": {"_channel_metadata": null}'
+    assert one(spark, put, f'{{{nested}}}') == f'{{{nested}, "_channel_metadata": {{"n": "$1"}}}}'
+    for order in ('{%s, "_channel_metadata": %s}', '{"_channel_metadata": %s, %s}'):
+        texts = [order % ((nested, value) if order.startswith("{%s") else (value, nested)) for value in ('{"n": 3}', '{"n": "$1"}')]
+        assert one(spark, put, texts[0]) == texts[1]
 
 
 def test_pages_after_the_second_count(spark, data_dir):

@@ -3,6 +3,7 @@ stop and restart from the checkpoint."""
 
 import uuid
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -11,7 +12,9 @@ from reelsight.plans.relevance import filter_funnel
 from reelsight.session import shared_dir
 from reelsight.sources import tables as T
 from reelsight.streaming import ingest as stream_ingest
+from reelsight.streaming import schemas
 from reelsight.streaming import snapshots as stream_snapshots
+from reelsight.streaming.common import read_batches
 from tests.compare import spark_rows
 
 
@@ -50,6 +53,34 @@ def test_stream_snapshot_append_equals_batch(spark, data_dir):
     assert spark_rows(got) == spark_rows(snapshots.snapshot_rows(landed))
 
 
+def test_streamed_rows_have_ids_above_the_stored_ones(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    landed, stored, raw = T.api_pages(spark, root), T.snapshots(spark, root), T.raw_content(spark, root)
+    bases = []
+
+    def start(inbox, base):
+        bases.append(base)
+        stream_snapshots.stream_snapshot_append(spark, inbox, landed.schema, f"{base}/table", f"{base}/ckpt", 1, stored)
+        return stream_ingest.stream_ingest(spark, inbox, landed.schema, raw.limit(5), f"{base}/raw", f"{base}/lake", f"{base}/ckpt2",
+                                           max_files_per_trigger=1)
+
+    run_two_phases(spark, landed, "landed_at", start)
+    for table, before in (("table", stored), ("raw", raw.limit(5))):
+        rows = spark.read.parquet(f"{bases[0]}/{table}").where("batch_id >= 0")
+        found = rows.agg(F.count("*"), F.count_distinct("id"), F.min("id"), F.count("fetched_at")).first()
+        assert found[0] == found[1] == found[3] > 0 and found[2] > before.agg(F.max("id")).first()[0]
+        assert {"id", "source", "external_id", "fetched_at"} <= set(rows.columns)
+
+
+def test_a_damaged_history_is_not_an_empty_one(spark, tmp_path):
+    schema = schemas.DELTA_SCHEMA
+    assert read_batches(spark, str(tmp_path / "nothing"), schema).count() == 0
+    (tmp_path / "batch_id=0").mkdir()
+    (tmp_path / "batch_id=0" / "part.parquet").write_text("damaged")
+    with pytest.raises(Exception):
+        read_batches(spark, str(tmp_path), schema).collect()
+
+
 def test_stream_view_deltas_equals_batch_with_late_rows(spark, data_dir):
     snaps = T.snapshots(spark, f"{data_dir}/sf0.01")
 
