@@ -22,15 +22,18 @@ Special tokens written out in a text count as special tokens.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 # Marks the end of a word, in place of the vocabulary's end-of-word suffix.
@@ -223,6 +226,33 @@ def encoded_text(vocabulary_file: str, text: str = "text") -> Column:
     return encode(F.col(text))
 
 
+def encode_documents(documents: DataFrame, vocabulary_file: str, rows: int = 500) -> DataFrame:
+    """``documents`` with ``n_tokens``, ``ids`` and ``decoded_sha256`` in place of ``text``.
+
+    Only ``rows`` results are held at a time, and copies of a text that follow each other are encoded once."""
+    kept = documents.drop("text", "n_tokens", "ids", "decoded_sha256")
+    names = kept.columns
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe, last, result = load(vocabulary_file), None, None
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows):
+                part, results = batch.slice(start, rows), []
+                for text in part.column("text"):
+                    text = text.as_py() or ""
+                    if text != last or result is None:
+                        found = bpe.encode(text)
+                        last, result = text, (np.array(found.split(), dtype=np.int32), sha256(bpe.decode(found).encode()).hexdigest())
+                    results.append(result)
+                ids = pa.array([ids for ids, _ in results], pa.list_(pa.int32()))
+                yield pa.record_batch([*map(part.column, names), pa.array([len(i) for i, _ in results], pa.int64()), ids,
+                                       pa.array([digest for _, digest in results])], [*names, "n_tokens", "ids", "decoded_sha256"])
+
+    schema = StructType([*kept.schema.fields, StructField("n_tokens", LongType()), StructField("ids", ArrayType(IntegerType())),
+                         StructField("decoded_sha256", StringType())])
+    return documents.select(*names, "text").mapInArrow(encode, schema)
+
+
 def encoding_digest(vocabulary_file: str, text: str = "text") -> Column:
     """Struct of ``n_tokens`` and the SHA-256 of the ids (decimal, joined by a space) and of the decoded text."""
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
