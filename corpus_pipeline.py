@@ -39,9 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the digest of the text decoded from them."""
-    encoded = word_bpe.encoded_text(vocabulary("word_bpe_49k.json"))
-    return docs.select("doc_id", "source", encoded.alias("_")).selectExpr(
-        "doc_id", "source", "_.n_tokens", "_.ids", "sha2(_.decoded, 256) as decoded_sha256")
+    return word_bpe.encode_documents(docs.select("doc_id", "source", "text"), vocabulary("word_bpe_49k.json"))
 
 
 STAGES = [
