@@ -1,8 +1,11 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from reelsight.llm.components import connected_components
-from reelsight.llm.exact_duplicates import build_index, distinct_texts, duplicate_groups, remove_duplicates, text_entries
+from reelsight.llm.exact_duplicates import (build_index, duplicate_groups, insertions, read_buckets, remove_duplicates,
+                                            text_entries)
 from reelsight.llm.near_duplicates import least_matches, near_duplicate_groups, remove_near_duplicates
 from tests.llm.conftest import ODD_TEXTS
 
@@ -34,7 +37,7 @@ def test_exact_removal_leaves_one_row(make_documents):
 
 
 def test_buckets_are_hash_ranges_of_bounded_size(spark, make_documents, tmp_path):
-    texts = distinct_texts(text_entries(make_documents([(i, f"text {i}", "s") for i in range(500)])))
+    texts = insertions(text_entries(make_documents([(i, f"text {i}", "s") for i in range(500)])))
     index = build_index(texts, str(tmp_path / "index"), capacity=40, max_depth=8).collect()
     assert len(index) == 500
     sizes, spans = {}, {}
@@ -46,6 +49,36 @@ def test_buckets_are_hash_ranges_of_bounded_size(spark, make_documents, tmp_path
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
 
 
+def test_texts_with_equal_hashes_form_a_chain(make_documents, tmp_path):
+    """All texts get one of three hashes; the index still finds the copies of each, and owners need no further exchange."""
+    entries = text_entries(make_documents([(i, f"text {i % 50}" + " " * (i % 4), "s") for i in range(300)]))
+    inserted = insertions(entries.withColumn("hash", F.col("hash") % 3))
+    index = build_index(inserted, str(tmp_path / "index"), capacity=10, max_depth=6).collect()
+    assert len(index) == 50 and {row.group_size for row in index} == {6}
+    longest = {i: min((-(j % 4), j) for j in range(i, 300, 50))[1] for i in range(50)}
+    assert {row.keep_id for row in index} == set(longest.values())
+    chains = {}
+    for row in index:
+        chains.setdefault(row.hash, []).append(row.chain)
+    assert all(sorted(chain) == list(range(1, len(chain) + 1)) for chain in chains.values())
+
+
+def test_a_later_batch_is_compared_with_the_stored_index(make_documents, tmp_path):
+    paths = [str(tmp_path / name) for name in ("first", "second")]
+    limits = {"capacity": 20, "max_depth": 8}
+    first = make_documents([(i, f"text {i}", "s") for i in range(400)])
+    assert duplicate_groups(first, paths[0], **limits).where("kept").count() == 400
+    second = make_documents([(1000, "text  7", "s"), (1001, "new", "s"), (1002, "n e w", "s"), (1003, None, "s")])
+    found = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in duplicate_groups(second, paths[1], paths[:1], **limits).collect()}
+    assert found == {1000: (7, 2, False), 1001: (1002, 2, False), 1002: (1002, 2, True), 1003: (1003, 1, True)}
+    third = make_documents([(2000, "text 7", "s"), (2001, "new", "s"), (2002, "newer", "s")])
+    found = {r.doc_id: (r.keep_id, r.kept) for r in duplicate_groups(third, None, paths, **limits).collect()}
+    assert found == {2000: (7, False), 2001: (1002, False), 2002: (2002, True)}
+    # Three texts fall into at most three buckets, and only their files are read.
+    read, stored = read_buckets(text_entries(third), paths[0], 8), list((tmp_path / "first").glob("bucket=*"))
+    assert len(read.select(F.input_file_name()).distinct().collect()) <= 3 < len(stored)
+
+
 def test_components_of_random_graphs(spark):
     draw = random.Random(5)
     for nodes, links in ((60, 30), (60, 90), (40, 39)):
