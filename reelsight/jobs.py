@@ -19,10 +19,11 @@ from reelsight import rules
 from reelsight.functions import metrics
 from reelsight.operators import quality, reshape
 from reelsight.operators.dedup import top_row_per_key
-from reelsight.plans import (competitors, export, features, forecast, inference, ingest, maintenance, pages, relevance, reports,
+from reelsight.plans import (competitors, export, features, forecast, history, inference, ingest, maintenance, pages, relevance, reports,
                              snapshots, staging, suite, topic_model, trends)
 from reelsight.session import DEFAULT_CONF, scratch_path, stored
 from reelsight.sources import tables as T
+from reelsight.sources import versions
 from reelsight.streaming import ingest as stream_ing
 from reelsight.streaming import snapshots as stream_snap
 
@@ -299,9 +300,7 @@ def relevance_filter(spark: SparkSession, root: str) -> DataFrame:
 def skip_recent(spark: SparkSession, root: str) -> DataFrame:
     """Stored YouTube keys fetched in the 7 days before the as-of time: an
     ingest can skip them."""
-    raw = T.raw_content(spark, root)
-    since = staging.as_of_literal(AS_OF) - F.expr("INTERVAL 7 DAYS")
-    return raw.where((F.col("source") == "youtube") & (F.col("fetched_at") >= since)).select("external_id").distinct()
+    return ingest.recent_keys(T.raw_content(spark, root), AS_OF, 7)
 
 
 @job
@@ -691,6 +690,35 @@ def view_forecast(spark: SparkSession, root: str) -> DataFrame:
     return predicted.drop("early_hours")
 
 
+# --- history ---------------------------------------------------------------------------
+
+@job
+def thin_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the snapshot table by all recent snapshots and the last one a day before that; the counts lie beside it."""
+    snaps, path = T.snapshots(spark, root), scratch_path(spark, "thinned")
+    table = versions.publish(history.thin_snapshots(snaps, AS_OF), path)
+    _store_report(spark, {"before": snaps.count(), "after": table.count()}, f"{path}-report")
+    return table
+
+
+@job
+def snapshot_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots whose views grew far faster than the video's usual pace."""
+    return history.snapshot_outliers(T.snapshots(spark, root))
+
+
+@job
+def chart_history(spark: SparkSession, root: str) -> DataFrame:
+    """How long and how high each video was on each region's charts, with its full document."""
+    return history.chart_history(T.api_pages(spark, root), T.raw_content(spark, root))
+
+
+@job
+def channel_history(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of every channel over time, as periods."""
+    return history.extend_channel_history(T.api_pages(spark, root), scratch_path(spark, "channel-readings"))
+
+
 # --- competitors and repairs -----------------------------------------------------------
 
 @job

@@ -20,6 +20,7 @@ from reelsight.functions import text
 from reelsight.operators.ranking import cohort_percent_rank
 from reelsight.plans.staging import as_of_literal, stage_videos
 from reelsight.session import stored
+from reelsight.sources import versions
 
 MART_COLUMNS = [
     "video_id", "title", "description", "channel_id", "channel_title", "published_at", "category_id",
@@ -146,8 +147,9 @@ def trending_videos(mart: DataFrame) -> DataFrame:
 
 
 def publish_mart(mart: DataFrame, path: str, view_name: str = "features_content_engagement") -> DataFrame:
-    """Write a full rebuild of the mart to the new folder ``path`` and point the view at it instead of the previous one."""
-    mart.write.parquet(path)
-    published = mart.sparkSession.read.parquet(path)
+    """Publish a full rebuild of the mart as the current version of the table at ``path``, and point the view at it.
+
+    Other sessions get the whole old or the whole new mart from ``sources.versions.read_current``."""
+    published = versions.publish(mart, path)
     published.createOrReplaceTempView(view_name)
     return published

@@ -20,8 +20,9 @@ from reelsight import rules
 from reelsight.functions import payload
 from reelsight.operators.dedup import first_seen, top_row_per_key
 from reelsight.plans.maintenance import add_json_key, channel_metadata, meta_json
-from reelsight.plans.pages import discovered_ids, latest_channels, page_items, usable_pages
+from reelsight.plans.pages import body_keys, discovered_ids, latest_channels, page_items, usable_pages
 from reelsight.plans.relevance import filter_funnel, verdicts
+from reelsight.plans.staging import as_of_literal
 from reelsight.sources import sinks
 
 # Pages per request that one ingest reads.
@@ -103,10 +104,12 @@ def attach_channel_stats(docs: DataFrame, pages: DataFrame) -> DataFrame:
 def judge(docs: DataFrame, allowed_languages: Sequence[str] = rules.ALLOWED_LANGUAGES,
           allowed_categories: Sequence[str] = rules.ALLOWED_CATEGORIES,
           denied_categories: Sequence[str] = rules.DENIED_CATEGORIES) -> DataFrame:
-    """Relevance verdicts on the non-localized snippet of each document."""
+    """Relevance verdicts on the non-localized snippet of each document. One that can't be read
+    isn't relevant, and ``error`` says why; it is NULL for all others."""
     sn = F.from_json("doc", "snippet STRUCT<title: STRING, description: STRING, categoryId: STRING, "
                             "defaultAudioLanguage: STRING>")["snippet"]
-    with_sn = docs.withColumn("__s", sn)
+    unreadable = F.when(body_keys(F.col("doc")).isNull(), F.lit("not a JSON object"))
+    with_sn = docs.withColumns({"__s": sn, "error": unreadable})
     return verdicts(with_sn, F.col("__s.title"), F.col("__s.description"), F.col("__s.categoryId"),
                     F.col("__s.defaultAudioLanguage"), allowed_languages, allowed_categories, denied_categories)
 
@@ -118,9 +121,17 @@ def filter_metadata(filtered_at: Column) -> Column:
         F.col("audio_ok").alias("audio_language_ok"), filtered_at.alias("filtered_at"))
 
 
-def relevant_documents(pages: DataFrame, max_pages: int | None = None, **rule_args) -> DataFrame:
-    """Merged, enriched and judged documents (all of them, with verdicts)."""
+def recent_keys(stored: DataFrame, as_of: dt.datetime, days: int, source: str = "youtube") -> DataFrame:
+    """``external_id`` of stored rows fetched in the ``days`` days before ``as_of``."""
+    since = as_of_literal(as_of) - F.make_dt_interval(days=F.lit(days))
+    return stored.where((F.col("source") == source) & (F.col("fetched_at") >= since)).select("external_id").distinct()
+
+
+def relevant_documents(pages: DataFrame, max_pages: int | None = None, skip: DataFrame | None = None, **rule_args) -> DataFrame:
+    """Merged, enriched and judged documents (all of them, with verdicts), but for the keys in ``skip``."""
     merged = merge_programs(candidates(pages, max_pages))
+    if skip is not None:
+        merged = merged.join(skip, F.col("video_id") == skip["external_id"], "left_anti")
     return judge(attach_channel_stats(merged, pages), **rule_args)
 
 
@@ -150,8 +161,8 @@ def plan_ingest(pages: DataFrame, stored: DataFrame, fetched_at: dt.datetime, ma
 
 def ingest_run(pages: DataFrame, stored: DataFrame, raw_table_path: str, lake_path: str, staging_root: str,
                fetched_at: dt.datetime | None = None, max_pages: int = INGEST_PAGES, source: str = "youtube",
-               **rule_args) -> tuple[DataFrame, dict]:
-    """Run one ingest.
+               skip_recent_days: int | None = None, **rule_args) -> tuple[DataFrame, dict]:
+    """Run one ingest. Videos that were stored in the last ``skip_recent_days`` days are neither judged nor counted.
 
     The judged documents are written once under ``staging_root`` (cutting the
     lineage of the page parsing and joins); the new rows are derived from
@@ -166,7 +177,8 @@ def ingest_run(pages: DataFrame, stored: DataFrame, raw_table_path: str, lake_pa
     run = f"{staging_root.rstrip('/')}/ingest-{uuid.uuid4().hex[:12]}"
     judged_cols = ["video_id", "program", "doc", "trending", "language", "category_name", "topics", "titled",
                    "audio_ok", "language_ok", "category_ok", "topics_ok", "is_relevant", "__s"]
-    relevant_documents(pages, max_pages, **rule_args).select(*judged_cols).write.parquet(f"{run}/judged")
+    skip = None if skip_recent_days is None else recent_keys(stored, fetched_at, skip_recent_days, source)
+    relevant_documents(pages, max_pages, skip, **rule_args).select(*judged_cols).write.parquet(f"{run}/judged")
     judged = spark.read.parquet(f"{run}/judged")
 
     stored = sinks.with_appended(stored, raw_table_path)

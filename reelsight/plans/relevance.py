@@ -57,7 +57,8 @@ def verdicts(df: DataFrame, title: Column, description: Column, category_id: Col
              denied_categories: Sequence[str] = rules.DENIED_CATEGORIES,
              required_topics: Sequence[str] = rules.REQUIRED_TOPICS) -> DataFrame:
     """Add ``language, category_name, topics, top_score, language_ok,
-    category_ok, topics_ok, audio_ok, titled, is_relevant`` to ``df``.
+    category_ok, topics_ok, audio_ok, titled, title_length, has_description,
+    topic_count, is_relevant`` to ``df``.
 
     The language is judged on ``title + ' ' + description`` with the stop-word
     detector; the topics on the lower-cased same text."""
@@ -68,6 +69,8 @@ def verdicts(df: DataFrame, title: Column, description: Column, category_id: Col
         category_name(category_id).alias("category_name"),
         F.coalesce(F.length(title) > 0, F.lit(False)).alias("titled"),
         audio_ok(audio_lang).alias("audio_ok"),
+        F.coalesce(F.length(title), F.lit(0)).alias("title_length"),
+        description.isNotNull().alias("has_description"),
     )
     topical = text.with_keyword_topics(scored, title, description)
     out = topical.select(
@@ -78,7 +81,7 @@ def verdicts(df: DataFrame, title: Column, description: Column, category_id: Col
     topic_ok = topics_ok(F.col("__kw.topics"), required_topics)
     return out.select(
         *[c for c in out.columns if c != "__kw"], F.col("__kw.topics").alias("topics"),
-        F.col("__kw.top_score").alias("top_score"),
+        F.col("__kw.top_score").alias("top_score"), F.size("__kw.topics").alias("topic_count"),
         language_ok.alias("language_ok"), cat_ok.alias("category_ok"), topic_ok.alias("topics_ok"),
         (language_ok & cat_ok & topic_ok & F.col("audio_ok") & F.col("titled")).alias("is_relevant"))
 
