@@ -19,9 +19,10 @@ Two documents are linked when their sets of word shingles overlap by at least
 5. The shingle sets of the remaining pairs are compared in full. Each leader's
    set is held once while its members stream past.
 6. Where members of one leader are still in different groups, those outside the
-   commonest group are held in blocks while all members stream past, and their
-   sets are compared in full. So no link is missed, and no pairs are written
-   out but links.
+   commonest group are held in blocks while all members stream past. Their
+   signatures are compared first, as in step 4; members that this leaves with a
+   possible partner then meet again in the same way, with their full sets. So no
+   link is missed, and no pairs are written out but links.
 
 Null and empty texts have no shingles and are linked with nothing. Rows with a
 null id are left out, as nothing can name them; repeated rows are one document
@@ -42,7 +43,7 @@ from pyspark.sql import functions as F
 
 from reelsight.llm.components import connected_components
 from reelsight.llm.words import WordHashes, mix, windows
-from reelsight.session import scratch_path
+from reelsight.session import scratch_path, stored
 
 ROWS, BANDS = 6, 42
 BATCH = 42
@@ -108,22 +109,30 @@ def text_signatures(documents: DataFrame, words: int) -> DataFrame:
     return documents.where("doc_id is not null").select("doc_id", sign("text").alias("_")).select("doc_id", "_.*")
 
 
+def surviving(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray, limits: list[int]) -> np.ndarray:
+    """Places in ``i, j`` (row numbers of ``left`` and ``right``) whose signatures leave the threshold possible.
+
+    Signatures are compared batch by batch; only pairs that a batch spares go on to the next one."""
+    keep, matches = np.arange(len(i)), np.zeros(len(i), dtype=int)
+    for n, limit in enumerate(limits):
+        part = slice(n * BATCH, (n + 1) * BATCH)
+        matches[keep] += (left[i[keep], part] == right[j[keep], part]).sum(axis=1)
+        keep = keep[matches[keep] >= limit]
+    return keep
+
+
+def _matrix(signatures: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), np.uint16).reshape(len(signatures), ROWS * BANDS)
+
+
 def similar_signatures(pairs: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
     """The pairs (``a, b``) whose signatures leave the threshold possible."""
     limits = least_matches(similarity)
 
     @F.pandas_udf("boolean")
     def possible(left: pd.Series, right: pd.Series) -> pd.Series:
-        keep = np.arange(len(left))
-        if len(keep):
-            a, b = (np.frombuffer(b"".join(side), np.uint16).reshape(len(side), -1) for side in (left, right))
-            matches = np.zeros(len(keep), dtype=int)
-            for i, limit in enumerate(limits):
-                part = slice(i * BATCH, (i + 1) * BATCH)
-                matches[keep] += (a[keep, part] == b[keep, part]).sum(axis=1)
-                keep = keep[matches[keep] >= limit]
-        result = np.zeros(len(left), dtype=bool)
-        result[keep] = True
+        rows, result = np.arange(len(left)), np.zeros(len(left), dtype=bool)
+        result[surviving(_matrix(left), _matrix(right), rows, rows, limits)] = True
         return pd.Series(result)
 
     side = lambda name: signatures.select(F.col("doc_id").alias(name), F.col("signature").alias(f"_{name}"))
@@ -184,17 +193,12 @@ def _links_between(held: list[tuple], passing: list[tuple], percent: int) -> lis
     return links
 
 
-def links_across(leaders: DataFrame, groups: DataFrame, documents: DataFrame, words: int, percent: int,
-                 block: int = 400, stretch: int = 20_000) -> DataFrame:
-    """Links (``a, b``) between members of one leader that ``groups`` has in different components.
+def _dealt(members: DataFrame, block: int, stretch: int) -> DataFrame:
+    """Deal members (``_id, b, component``) out so that those of one leader meet those in other components.
 
-    ``leaders`` holds each member ``a`` with its leader ``b``. Members outside
-    the leader's commonest component are dealt into blocks of about ``block``;
-    each block meets all members, in stretches of about ``stretch``.
+    Members outside the leader's commonest component are held (``later`` = 0) in blocks of about ``block``;
+    each block meets all members (``later`` = 1), in stretches of about ``stretch``.
     """
-    members = leaders.union(leaders.select("b", "b").distinct())
-    members = members.join(groups, F.col("a") == F.col("node"), "left").select(
-        F.col("a").alias("_id"), "b", F.coalesce("component", "a").alias("component"))
     counts = members.groupBy("b", "component").agg(F.count("*").alias("rows"))
     common = (counts.groupBy("b").agg(F.max_by("component", F.struct("rows", -F.col("component"))).alias("common"), F.sum("rows").alias("all"),
                                       F.max("rows").alias("most")).where("most < all")
@@ -206,8 +210,55 @@ def links_across(leaders: DataFrame, groups: DataFrame, documents: DataFrame, wo
     held = members.where("component <> common").withColumn("block", some("blocks")).withColumn("stretch", every("stretches"))
     passing = members.withColumn("stretch", some("stretches")).withColumn("block", every("blocks"))
     columns = ["_id", "b", "component", "block", "stretch"]
-    wanted = held.select(*columns, F.lit(0).alias("later")).union(passing.select(*columns, F.lit(1).alias("later")))
-    rows = (documents.select("doc_id", "text").join(wanted.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"))
+    return held.select(*columns, F.lit(0).alias("later")).union(passing.select(*columns, F.lit(1).alias("later")))
+
+
+def possible_members(members: DataFrame, signatures: DataFrame, similarity: float, block: int = 400,
+                     stretch: int = 20_000) -> DataFrame:
+    """The members that, by their signatures, may be linked with one of the same leader in another component."""
+    limits = least_matches(similarity)
+    rows = (signatures.select("doc_id", "signature").join(_dealt(members, block, stretch).hint("shuffle_hash"), F.col("doc_id") == F.col("_id"))
+            .select("b", "block", "stretch", "later", "component", "doc_id", "signature"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held = None, []
+        for batch in batches:
+            found, waiting = set(), []
+
+            def meet():
+                if held and waiting:
+                    (ids, components, left), (others, other_components, right) = zip(*held), zip(*waiting)
+                    i, j = np.nonzero(np.array(components)[:, None] != np.array(other_components))
+                    for k in surviving(_matrix(left), _matrix(right), i, j, limits):
+                        found.update(((ids[i[k]], group[0], components[i[k]]), (others[j[k]], group[0], other_components[j[k]])))
+
+            for b, block_, stretch_, later, component, doc_id, signature_ in zip(*(c.to_pylist() for c in batch.columns)):
+                if group != (b, block_, stretch_) or len(waiting) >= 500:
+                    meet()
+                    waiting = []
+                if group != (b, block_, stretch_):
+                    group, held = (b, block_, stretch_), []
+                (waiting if later else held).append((doc_id, component, signature_))
+            meet()
+            yield pa.record_batch([pa.array(list(column), pa.int64()) for column in (zip(*found) if found else ([], [], []))],
+                                  ["_id", "b", "component"])
+
+    return (rows.repartition("b", "block", "stretch").sortWithinPartitions("b", "block", "stretch", "later")
+            .mapInArrow(compare, "_id long, b long, component long").distinct())
+
+
+def links_across(leaders: DataFrame, groups: DataFrame, signatures: DataFrame, documents: DataFrame, words: int, percent: int,
+                 block: int = 400, stretch: int = 20_000) -> DataFrame:
+    """Links (``a, b``) between members of one leader that ``groups`` has in different components.
+
+    ``leaders`` holds each member ``a`` with its leader ``b``. Signatures meet first. Only the texts of members
+    for which they leave a link possible are compared in full, so pages that merely share a template cost no more.
+    """
+    members = leaders.union(leaders.select("b", "b").distinct())
+    members = members.join(groups, F.col("a") == F.col("node"), "left").select(
+        F.col("a").alias("_id"), "b", F.coalesce("component", "a").alias("component"))
+    members = stored(possible_members(members, signatures, percent / 100, block, stretch), "possible-members")
+    rows = (documents.select("doc_id", "text").join(_dealt(members, block, stretch).hint("shuffle_hash"), F.col("doc_id") == F.col("_id"))
             .select("b", "block", "stretch", "later", "component", "doc_id", "text"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,13 +284,6 @@ def links_across(leaders: DataFrame, groups: DataFrame, documents: DataFrame, wo
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: ``doc_id, n_shingles, component_id`` (smallest id of its group) and ``kept``."""
-    spark = documents.sparkSession
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        path = scratch_path(spark, name)
-        rows.write.parquet(path)
-        return spark.read.parquet(path)
-
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(text_signatures(documents, words), "signatures")
     classes = stored(signed.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("class_id")), "classes")
@@ -260,7 +304,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     links = stored(confirmed(similar_signatures(pairs, signatures, similarity), documents, words, percent), "first-links")
     groups = stored(connected_components(links), "first-groups")
 
-    more = stored(links_across(pairs, groups, documents, words, percent), "more-links")
+    more = stored(links_across(pairs, groups, signatures, documents, words, percent), "more-links")
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
                                   .where("a <> b").union(more))
 

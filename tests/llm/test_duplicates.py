@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reelsight.llm.components import connected_components
 from reelsight.llm.exact_duplicates import (build_index, duplicate_groups, insertions, read_buckets, remove_duplicates,
                                             text_entries)
-from reelsight.llm.near_duplicates import least_matches, near_duplicate_groups, remove_near_duplicates
+from reelsight.llm.near_duplicates import (least_matches, near_duplicate_groups, possible_members, remove_near_duplicates,
+                                           text_signatures)
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -141,3 +142,14 @@ def test_pruning_spares_pairs_at_the_threshold():
         matches = [draw.random() < 0.8 for _ in range(252)]
         assert all(sum(matches[:42 * (i + 1)]) >= limit for i, limit in enumerate(limits))
     assert limits[-1] > 0.6 * 252
+
+
+def test_texts_that_share_a_template_are_told_apart_by_signature(make_documents, prose):
+    """60 texts have two thirds of their words in common, and two more of them are near copies of each other."""
+    texts = [prose(1, 200) + " " + prose(100 + i, 100) for i in range(60)]
+    texts.append(texts[7] + " end")
+    documents = make_documents([(i, text, "s") for i, text in enumerate(texts)])
+    members = documents.selectExpr("doc_id as _id", "0L as b", "doc_id as component")
+    for block, stretch in ((400, 20_000), (7, 11)):
+        found = possible_members(members, text_signatures(documents, 5), 0.8, block, stretch)
+        assert {row["_id"] for row in found.collect()} == {7, 60}
