@@ -69,7 +69,7 @@ class RunFinder:
         return rows[np.lexsort((rows[:, 3], rows[:, 1], rows[:, 0]))]
 
     def _grid_points(self, period: int) -> np.ndarray:
-        """Multiples of ``period`` from which the same words come back three times."""
+        """Multiples of ``period`` from which the same words come back three times in one document."""
         long_enough = np.searchsorted(-self.sizes, -REPEATS * period, side="right")
         text = self.text[:self.ends[long_enough - 1]]
         grid = text[::period]
@@ -79,7 +79,8 @@ class RunFinder:
             if len(points):
                 word = text[points + shift]
                 points = points[(word == text[points + shift + period]) & (word == text[points + shift + 2 * period])]
-        return points[self.reach[points] <= points + 3 * period]
+        inside = points + 3 * period < self.ends[np.searchsorted(self.ends, points, side="right")]
+        return points[inside & (self.reach[points] <= points + 3 * period)]
 
     def _extend(self, candidates: np.ndarray) -> None:
         """Add the runs around the candidates, comparing words on a grammar of the documents that hold them."""

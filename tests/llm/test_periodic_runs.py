@@ -40,6 +40,16 @@ def test_runs_equal_those_found_by_trial():
         assert rows == [[i, *run] for i, words in enumerate(documents) for run in runs_by_trial(words)]
 
 
+def test_words_that_come_back_only_in_the_next_document_are_no_run():
+    """The last word of one document comes back every ten words in the one behind it, as do some words there."""
+    first, second = np.arange(50), np.arange(100, 145)
+    first[3] = first[20]
+    first[49] = second[[8, 18, 28]] = 200
+    for place in (1, 3, 7):
+        second[[place, place + 10, place + 20]] = 201 + place
+    assert RunFinder([first, second]).runs().tolist() == []
+
+
 def test_common_stretches_on_the_grammar():
     draw = random.Random(5)
     text = np.array([-1, *repetitive(draw, 400), -2])
