@@ -1,8 +1,8 @@
 """Exact percentile ranks and medians within cohorts of any size.
 
-A window over a whole cohort sorts it in one task. Here a quantile sketch per
-cohort, which every task adds to before rows are exchanged, gives cut points
-that hold about equally many rows between them. A task sorts the rows between two
+A window over a whole cohort sorts it in one task, which only suits small ones. For a
+large one a quantile sketch, which every task adds to before rows are exchanged, gives cut
+points that hold about equally many rows between them. A task sorts the rows between two
 cut points; the rows below, added up in the same way, give their place in the cohort.
 
 A value that many rows share is a cut point itself. Rows on a cut point are equal, so they need no
@@ -17,14 +17,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICES = 64
+# Cohorts with more rows are cut into slices.
+LARGE = 100_000
 # A sketch misses a rank by at most one in this many rows.
 ACCURACY = 10_000
 
 
-def _match(df: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of ``groups``, which has one row per combination of ``keys``; null keys match."""
+def _match(df: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Add the columns of ``groups``, which has one row per combination of ``keys``; null keys match.
+
+    The default is a left join even where every row has a group, as Spark never broadcasts the left side of one:
+    stored rows are small by the size of their files, but not in memory."""
     own = {key: f"__own{i}" for i, key in enumerate(keys)}
-    return df.join(groups.withColumnsRenamed(own), [F.col(key).eqNullSafe(F.col(own[key])) for key in keys]).drop(*own.values())
+    same = [F.col(key).eqNullSafe(F.col(own[key])) for key in keys]
+    return df.join(groups.withColumnsRenamed(own), same, how).drop(*own.values())
 
 
 def _slice(value: str) -> Column:
@@ -45,22 +51,35 @@ def cohort_slices(df: DataFrame, cohort: Sequence[str], value: str) -> DataFrame
     return _match(cuts, sizes, cohort)
 
 
-def cohort_percent_rank(df: DataFrame, cohort: Sequence[str], value: str, out: str, rows: DataFrame | None = None) -> DataFrame:
+def _large_cohort_slices(df: DataFrame, cohort: Sequence[str], value: str) -> DataFrame:
+    """``cohort_slices`` of the large cohorts only: at most one row for every ``LARGE`` rows, so they can be broadcast."""
+    large = df.groupBy(*cohort).agg(F.count("*").alias("__rows")).where(F.col("__rows") > LARGE).drop("__rows")
+    return F.broadcast(cohort_slices(_match(df.select(*cohort, value), F.broadcast(large), cohort, "inner"), cohort, value))
+
+
+def cohort_percent_rank(df: DataFrame, cohort: Sequence[str], value: str, out: str, rows: DataFrame | None = None,
+                        deal_by: Sequence[str] | None = None) -> DataFrame:
     """(rank - 1) / (n - 1) by ascending ``value`` within the cohort; ties share
     the lowest rank, a lone row gets 0, null values rank last and null keys
     form a cohort. The result of ``percent_rank()`` over the whole cohort.
 
-    ``rows`` are the rows of ``df`` as they were stored, if ``df`` has columns that take long to compute."""
+    ``rows`` are the rows of ``df`` as they were stored, if ``df`` has columns that take long to compute.
+    Rows with equal values are dealt out to tasks by the columns in ``deal_by``, or by all. Name a few that tell
+    rows apart, so that columns nobody reads later stay out of the exchange."""
     below = F.aggregate(F.filter("__sizes", lambda part: part["slice"] < F.col("__slice")), F.lit(0).cast("long"),
                         lambda total, part: total + part["size"])
-    # Rows of an odd slice are equal: each part of it ranks them first, so they can be dealt out by their content.
-    plain = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    # Rows of an odd slice are equal: each part of it ranks them first, so they can be dealt out.
+    plain = deal_by or [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
     part = F.when(F.col("__slice") % 2 == 1, F.xxhash64(*plain) % 1024).otherwise(F.lit(0))
-    placed = (_match(df, cohort_slices(rows or df, cohort, value), cohort)
-              .withColumn("__slice", _slice(value)).withColumns({"__below": below, "__part": part}).drop("__cuts", "__sizes"))
-    rank = F.rank().over(Window.partitionBy(*cohort, "__slice", "__part").orderBy(value)) - 1 + F.col("__below")
-    ranked = F.when(F.col("__rows") > 1, rank.cast("double") / (F.col("__rows") - 1)).otherwise(F.lit(0.0))
-    return placed.withColumn(out, ranked).drop("__slice", "__below", "__rows", "__part")
+    placed = (_match(df, _large_cohort_slices(df if rows is None else rows, cohort, value), cohort)
+              .withColumn("__slice", F.when(F.col("__cuts").isNotNull(), _slice(value)).otherwise(0))
+              .withColumns({"__below": F.coalesce(below, F.lit(0)), "__part": part}).drop("__cuts", "__sizes"))
+    together = Window.partitionBy(*cohort, "__slice", "__part")
+    rank = F.rank().over(together.orderBy(F.col(value).asc_nulls_last())) - 1 + F.col("__below")
+    # A small cohort lies in one slice as a whole.
+    placed = placed.withColumns({"__rank": rank, "__all": F.coalesce("__rows", F.count("*").over(together))})
+    ranked = F.when(F.col("__all") > 1, F.col("__rank").cast("double") / (F.col("__all") - 1)).otherwise(F.lit(0.0))
+    return placed.withColumn(out, ranked).drop("__slice", "__below", "__rows", "__part", "__rank", "__all")
 
 
 def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median", count: str | None = None) -> DataFrame:

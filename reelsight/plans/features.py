@@ -34,6 +34,10 @@ MART_COLUMNS = [
     "vph_pct_in_category", "vph_pct_in_channel", "is_trending", "trending_reason",
 ]
 
+# What the percentiles, the flag and the reason are worked out from.
+SCORED_BY = {"video_id", "category_id", "channel_id", "age_bucket", "views_per_hour", "engagement_ratio_raw", "view_count",
+             "is_short", "yt_trending_seen"}
+
 HOURS_MICROS = 3_600_000_000
 
 
@@ -123,20 +127,26 @@ def trending_reason() -> Column:
             .otherwise(F.lit("velocity_percentile")))
 
 
-def score(enriched: DataFrame, within: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+def score(enriched: DataFrame, within: Sequence[str] = (), keep: Sequence[str] = (),
+          columns: Sequence[str] = MART_COLUMNS) -> DataFrame:
     """Add both cohort percentiles, the flag and the reason. Cohorts are split further by the columns in ``within``.
 
-    Ranking reads the rows several times, so they are written to the shared folder first: raw documents are parsed once."""
-    rows = stored(enriched, "enriched")
-    ranked = cohort_percent_rank(rows, ("category_id", "age_bucket", *within), "views_per_hour", "vph_pct_in_category")
-    ranked = cohort_percent_rank(ranked, ("channel_id", "age_bucket", *within), "views_per_hour", "vph_pct_in_channel", rows)
-    return ranked.select(*MART_COLUMNS[:-2], trending_flag().alias("is_trending"),
-                         trending_reason().alias("trending_reason"), *within, *keep)
-
-
-def engagement_features(raw: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
-    """The full mart from stored raw documents."""
-    return score(enrich(stage_videos(raw, as_of), as_of))
+    Ranking reads the rows several times, so they are written to the shared folder first: raw documents are parsed once.
+    Of the mart only ``columns`` are returned, and others are neither stored nor exchanged."""
+    needed = [name for name in MART_COLUMNS[:-4] if name in SCORED_BY.union(columns)]
+    rows = stored(enriched.select(*needed, *within, *keep), "enriched")
+    ranked = cohort_percent_rank(rows, ("category_id", "age_bucket", *within), "views_per_hour", "vph_pct_in_category",
+                                 deal_by=["video_id"])
+    ranked = cohort_percent_rank(ranked, ("channel_id", "age_bucket", *within), "views_per_hour", "vph_pct_in_channel", rows,
+                                 deal_by=["video_id"])
+    scored = ranked.withColumns({"is_trending": trending_flag(), "trending_reason": trending_reason()})
+    return scored.select(*columns, *within, *keep)
+
+
+def engagement_features(raw: DataFrame, as_of: dt.datetime | str | None = None,
+                        columns: Sequence[str] = MART_COLUMNS) -> DataFrame:
+    """The mart from stored raw documents, with all its columns or those named."""
+    return score(enrich(stage_videos(raw, as_of), as_of), columns=columns)
 
 
 def trending_videos(mart: DataFrame) -> DataFrame:

@@ -8,10 +8,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelsight import jobs
+from reelsight.operators import ranking
 from reelsight.operators.ranking import cohort_percent_rank, cohort_slices, exact_median
 
 
-def test_percent_rank_with_nulls_ties_and_a_hot_cohort(spark):
+@pytest.mark.parametrize("large", [0, 500, ranking.LARGE])
+def test_percent_rank_with_nulls_ties_and_a_hot_cohort(spark, monkeypatch, large):
+    monkeypatch.setattr(ranking, "LARGE", large)
     rnd = random.Random(7)
     rows = [("hot" if i % 3 else rnd.choice(["a", "b", None]), rnd.choice([None, 0.0, rnd.uniform(-5, 9000), float(rnd.randint(0, 40))]))
             for i in range(3000)] + [("three", 1.0), ("three", 2.0), ("three", None), ("lone", None)]
@@ -31,6 +34,15 @@ def test_exact_median(spark):
     assert {r.g: r.m for r in exact_median(df, ["g"], "v", "m").collect()} == pytest.approx(want)
 
 
+def test_medians_never_broadcast_the_rows(spark, tmp_path):
+    """Files of few bytes can hold many rows; only the groups may be sent to every task."""
+    spark.range(5000).selectExpr("id % 3 = 0 as g", "1.5D as v").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows").selectExpr("g", "explode(array('a', 'b')) as part", "v")
+    median = exact_median(rows, ["g", "part"], "v")
+    assert "BuildLeft" not in median._jdf.queryExecution().executedPlan().toString()
+    assert [r.median for r in median.collect()] == [1.5] * 4
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 10, 999, 1000, 1001, 2000, 30000])
 def test_exact_median_at_any_size(spark, size):
     rnd = random.Random(size)
