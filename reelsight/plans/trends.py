@@ -6,13 +6,15 @@ channel, category or week is sorted in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsight.functions import metrics, payload
 from reelsight.operators.dedup import top_row_per_key
 from reelsight.operators.ranking import exact_median
-from reelsight.plans.features import enrich, score
+from reelsight.plans.features import MART_COLUMNS, enrich, score
 from reelsight.plans.staging import stage_videos
 
 TITLE_FEATURES = ["title_has_numbers", "has_question_mark", "has_personal_pronouns", "has_emotional_words",
@@ -33,12 +35,13 @@ def week_before(value: str, keys: list[str]) -> Column:
 
 # --- scored observations ------------------------------------------------------
 
-def weekly_observations(raw: DataFrame, snaps: DataFrame, source: str = "youtube") -> DataFrame:
+def weekly_observations(raw: DataFrame, snaps: DataFrame, source: str = "youtube",
+                        columns: Sequence[str] = MART_COLUMNS) -> DataFrame:
     """The feature mart as it stood at each video's last snapshot of each week.
 
     Counters and age come from the snapshot, all else from the stored document.
     Percentiles compare observations of the same week. Adds ``week`` and
-    ``observed_at`` to the mart's columns."""
+    ``observed_at`` to the mart's columns, or to those named in ``columns``."""
     newest = F.max(F.struct("fetched_at", "view_count", "id", "like_count", "comment_count")).alias("s")
     last = (snaps.where((F.col("source") == source) & F.col("view_count").isNotNull())
             .groupBy(F.col("external_id").alias("video_id"), week_of(F.col("fetched_at")).alias("week")).agg(newest))
@@ -48,7 +51,7 @@ def weekly_observations(raw: DataFrame, snaps: DataFrame, source: str = "youtube
         **counters, "observed_at": F.col("s.fetched_at"),
         "engagement_ratio_raw": metrics.engagement_ratio(*counters.values()),
         "engagement_rate": metrics.engagement_rate(*counters.values())})
-    return score(enrich(observed, F.col("observed_at"), keep=["week", "observed_at"]), within=["week"], keep=["observed_at"])
+    return score(enrich(observed, F.col("observed_at"), keep=["week", "observed_at"]), within=["week"], keep=["observed_at"], columns=columns)
 
 
 def channel_velocity_trend(observations: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import regex
 
 from reelsight import jobs
 from reelsight.plans import competitors, maintenance, trends
+from reelsight.sources import tables
 
 RAW = "id long, source string, external_id string, fetched_at timestamp, payload string"
 SNAPS = "id long, source string, external_id string, fetched_at timestamp, view_count long, like_count long, comment_count long"
@@ -56,6 +57,16 @@ def test_velocity_by_channel_and_week(observed):
     assert found["Y", "2026-08-17"].vph_ratio is None
 
 
+def test_observations_store_only_the_columns_asked_for(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    raw, snaps = tables.raw_content(spark, root), tables.snapshots(spark, root)
+    whole = trends.weekly_observations(raw, snaps).select("video_id", "is_trending", "week", "observed_at")
+    narrow = trends.weekly_observations(raw, snaps, columns=["video_id", "is_trending"])
+    assert narrow.columns == whole.columns and sorted(narrow.collect()) == sorted(whole.collect())
+    stored_columns = narrow._jdf.queryExecution().analyzed().toString()
+    assert "description" not in stored_columns and "title" not in stored_columns
+
+
 def test_gain_of_the_week_after(observed):
     gains = {r.video_id: r for r in trends.observation_gains(*observed).collect()}
     # The snapshot of 12 August lies more than seven days after a's observation, that of 11 August exactly seven.
