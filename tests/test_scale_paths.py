@@ -35,12 +35,17 @@ def test_exact_median(spark):
 
 
 def test_medians_never_broadcast_the_rows(spark, tmp_path):
-    """Files of few bytes can hold many rows; only the groups may be sent to every task."""
-    spark.range(5000).selectExpr("id % 3 = 0 as g", "1.5D as v").write.parquet(f"{tmp_path}/rows")
-    rows = spark.read.parquet(f"{tmp_path}/rows").selectExpr("g", "explode(array('a', 'b')) as part", "v")
-    median = exact_median(rows, ["g", "part"], "v")
-    assert "BuildLeft" not in median._jdf.queryExecution().executedPlan().toString()
-    assert [r.median for r in median.collect()] == [1.5] * 4
+    """Many rows can lie in a small file. Even where the sketches are larger than that, the rows stay where they are."""
+    spark.range(20000).selectExpr("id % 1000 / 8 as v").repartition(1).sortWithinPartitions("v").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows").selectExpr("explode(array('a', 'b', 'c', 'd')) as part", "v")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")
+    try:
+        median = exact_median(rows, ["part"], "v")
+        assert [r.median for r in median.collect()] == [999 / 16] * 4
+        assert "BuildLeft" not in median._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 10, 999, 1000, 1001, 2000, 30000])
