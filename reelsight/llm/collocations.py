@@ -5,7 +5,8 @@ Frequent phrases are mined as relations, one length after the other:
 1. The occurrences of all words are a relation sorted by place. A place counts words
    in reading order and skips a number after every piece of a text, so that
    phrases never reach over punctuation or into the next text.
-2. Occurrences are counted by the phrase's hash, and those below the limit go.
+2. Occurrences are counted by the phrase's hash, and those below the limit go. A row
+   holds many hashes of one range, and a range is added up at once.
 3. The occurrences of the others are kept (a semi-join), written to the shared folder
    and counted by the phrase itself.
 4. A merge join of this relation with itself, on neighbouring places, gives the
@@ -41,6 +42,8 @@ from reelsight.session import scratch_path
 _CLEAN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9)
 _RELATION = "lang string, phrases array<string>, steps array<int>, items array<int>, total long"
 FILTER_BITS = 1 << 27
+# Hashes are counted by the part of the bit map that they belong to.
+PART_BITS = 1 << 17
 
 
 class Occurrences(NamedTuple):
@@ -69,8 +72,14 @@ class Occurrences(NamedTuple):
         return Occurrences(self.lang, self.places[first], items.astype(np.int32), hashes, spell)
 
     def hash_counts(self) -> pa.RecordBatch:
-        counts = np.bincount(self.items, minlength=len(self.hashes))
-        return pa.record_batch([pa.array(self.hashes.view(np.int64)), pa.array(counts)], ["hash", "n"])
+        """One row per part of the bit map, with the hashes of the part and how often they occur."""
+        part = (self.hashes % np.uint64(FILTER_BITS) // np.uint64(PART_BITS)).astype(np.uint16)
+        order = np.argsort(part, kind="stable")
+        parts, starts = np.unique(part[order], return_index=True)
+        borders = np.append(starts, len(order)).astype(np.int32)
+        counts = np.bincount(self.items, minlength=len(self.hashes)).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(borders, values[order]) for values in (self.hashes.view(np.int64), counts)]
+        return pa.record_batch([pa.array(parts.astype(np.int32)), *lists], ["part", "hashes", "counts"])
 
     def among(self, frequent: np.ndarray) -> pa.RecordBatch:
         """One row with the occurrences of phrases whose hashes the bit map ``frequent`` holds.
@@ -138,11 +147,16 @@ def _frequent_hashes(relation: DataFrame, read: Callable, least: int) -> np.ndar
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (occurrences.hash_counts() for occurrences in read(batches))
 
-    frequent = relation.mapInArrow(counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    place = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
-    parts = frequent.select(place.alias("place")).groupBy(F.expr("place div 32768").alias("part")).agg(
-        F.bitmap_construct_agg(F.col("place") % 32768).alias("bits"))
-    bits = np.zeros((FILTER_BITS // 32768, 4096), dtype=np.uint8)
+    def frequent(part: pa.Table) -> pa.Table:
+        hashes, counts = (pc.list_flatten(part[name]).to_numpy() for name in ("hashes", "counts"))
+        hashes, place = np.unique(hashes, return_inverse=True)
+        bits = np.zeros(PART_BITS, dtype=bool)
+        bits[hashes[np.bincount(place, counts) >= least] & (PART_BITS - 1)] = True
+        return pa.table({"part": part["part"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    parts = (relation.mapInArrow(counts, "part int, hashes array<long>, counts array<int>")
+             .groupBy("part").applyInArrow(frequent, "part int, bits binary"))
+    bits = np.zeros((FILTER_BITS // PART_BITS, PART_BITS // 8), dtype=np.uint8)
     for row in parts.collect():
         bits[row.part] = np.frombuffer(row.bits, np.uint8)
     return bits.ravel()
@@ -159,18 +173,24 @@ def _keep(relation: DataFrame, read: Callable, frequent: np.ndarray) -> DataFram
 
 def _phrase_counts(relation: DataFrame, together: int = 1_000_000) -> DataFrame:
     """Exact counts. A task adds up its blocks before Spark adds up the tasks, some ``together`` phrases at a time."""
+    names = ["lang", "phrase", "n"]
+
+    def added(blocks: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(blocks).group_by(names[:2]).aggregate([("n", "sum")]).rename_columns(names)
+
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
+        held: list[pa.Table] = []
         for batch in batches:
             for lang, phrases, items in zip(*(batch.column(name) for name in ("lang", "phrases", "items"))):
                 numbers = np.bincount(items.values.to_numpy(), minlength=len(phrases.values))
-                block = pa.table([pa.repeat(lang, len(numbers)), phrases.values, pa.array(numbers)], held.column_names)
-                held = pa.concat_tables([held, block]).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
-                held = held.rename_columns(["lang", "phrase", "n"])
-                if len(held) > together:
-                    yield from held.to_batches()
-                    held = held.slice(0, 0)
-        yield from held.to_batches()
+                held.append(pa.table([pa.repeat(lang, len(numbers)), phrases.values, pa.array(numbers)], names))
+                if sum(map(len, held)) > together:
+                    held = [added(held)]
+                    # Adding up pays as long as it leaves room for more blocks.
+                    if len(held[0]) > together // 2:
+                        yield from held.pop().to_batches()
+        if held:
+            yield from added(held).to_batches()
 
     return (relation.select("lang", "phrases", "items").mapInArrow(counts, "lang string, phrase string, n long")
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
@@ -186,7 +206,7 @@ def frequent_phrases(documents: DataFrame, longest: int = 4, least: int = 30,
         relation, read = _keep(relation, read, _frequent_hashes(relation, read, least)), _read_longer
         if length < longest:
             # Few blocks a file, as Spark reads a file's rows together.
-            relation = _written(relation, "occurrences", maxRecordsPerFile=4, compression="zstd")
+            relation = _written(relation, "occurrences", maxRecordsPerFile=2, compression="zstd")
         found.append(relation)
     counts = _phrase_counts(found[0])
     for longer in found[1:]:
