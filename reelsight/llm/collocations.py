@@ -40,12 +40,21 @@ from reelsight.session import scratch_path
 
 # Lower-cases A-Z, and makes every mark that ends a piece a full stop.
 _CLEAN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9)
-_RELATION = "lang string, phrases array<string>, steps array<int>, items array<int>, total long"
+_RELATION = "lang string, phrases array<string>, steps binary, items binary, total long"
 FILTER_BITS = 1 << 27
 # Hashes are counted by the part of the bit map that they belong to.
 PART_BITS = 1 << 17
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as bytes: first all their low bytes, last all their high ones, which compress to almost nothing."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed.as_buffer(), np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 class Occurrences(NamedTuple):
     """Which phrase (``items``) starts at each of the ascending ``places``, for phrases of one length.
 
@@ -90,11 +99,11 @@ class Occurrences(NamedTuple):
         known = frequent[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 == 1
         kept = known[self.items]
         items = (np.cumsum(known, dtype=np.int32) - 1)[self.items[kept]]
-        steps = np.diff(self.places[kept], prepend=0).astype(np.int32)
-        lists = self.spell(np.flatnonzero(known)), pa.array(steps), pa.array(items)
+        steps = np.diff(self.places[kept], prepend=0)
+        phrases = self.spell(np.flatnonzero(known))
         return pa.record_batch(
-            [pa.array([self.lang]), *(pa.ListArray.from_arrays([0, len(values)], values) for values in lists),
-             pa.array([len(self.items)])], ["lang", "phrases", "steps", "items", "total"])
+            [pa.array([self.lang]), pa.ListArray.from_arrays([0, len(phrases)], phrases), pa.array([_pack(steps)], pa.binary()),
+             pa.array([_pack(items)], pa.binary()), pa.array([len(self.items)])], ["lang", "phrases", "steps", "items", "total"])
 
 
 def _hashes(lang: str, phrases: list[str] | list[bytes]) -> np.ndarray:
@@ -131,8 +140,9 @@ def _read_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
     for batch in batches:
         for i in range(batch.num_rows):
             lang = batch.column("lang")[i].as_py()
-            phrases, steps, items = (batch.column(name)[i].values for name in ("phrases", "steps", "items"))
-            yield Occurrences(lang, np.cumsum(steps.to_numpy(), dtype=np.int64), items.to_numpy(),
+            phrases = batch.column("phrases")[i].values
+            steps, items = (_unpack(batch.column(name)[i]) for name in ("steps", "items"))
+            yield Occurrences(lang, np.cumsum(steps, dtype=np.int64), items,
                               _hashes(lang, phrases.to_pylist()), phrases.take).joined()
 
 
@@ -182,7 +192,7 @@ def _phrase_counts(relation: DataFrame, together: int = 1_000_000) -> DataFrame:
         held: list[pa.Table] = []
         for batch in batches:
             for lang, phrases, items in zip(*(batch.column(name) for name in ("lang", "phrases", "items"))):
-                numbers = np.bincount(items.values.to_numpy(), minlength=len(phrases.values))
+                numbers = np.bincount(_unpack(items), minlength=len(phrases.values))
                 held.append(pa.table([pa.repeat(lang, len(numbers)), phrases.values, pa.array(numbers)], names))
                 if sum(map(len, held)) > together:
                     held = [added(held)]

@@ -78,5 +78,13 @@ def test_counts_stay_exact_in_small_blocks_and_with_a_full_filter(documents, tex
     assert {r.lang: r.n for r in words.collect()} == totals
 
 
+def test_hashes_are_counted_in_few_rows():
+    words = module._words_of("en", [" ".join(f"w{i % 30000}" for i in range(50000)).encode()])
+    rows = words.hash_counts()
+    assert rows.num_rows <= module.FILTER_BITS // module.PART_BITS
+    counts = dict(zip(*(np.concatenate(rows[name].to_numpy(zero_copy_only=False)) for name in ("hashes", "counts"))))
+    assert counts == {h: 2 if i < 20000 else 1 for i, h in enumerate(words.hashes.view(np.int64))}
+
+
 def test_no_documents_give_no_phrases(documents):
     assert collocations(documents.limit(0)).collect() == []
