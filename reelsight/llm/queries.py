@@ -76,10 +76,10 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_line_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Word and line measures of every document and whether the quality rules keep it."""
+    """Word and line measures of every document, whether the quality rules keep it, and a digest of the text they leave."""
     rules = line_rules.apply_line_rules(read_table(spark, root, "documents"))
     return rules.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                        "kept", "share_left")
+                        "kept", "share_left", F.sha2("text_left", 256).alias("left_sha256"))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

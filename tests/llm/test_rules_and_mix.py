@@ -43,6 +43,15 @@ def test_documents_made_of_frequent_lines_are_rejected(make_documents, prose):
     assert not any(kept[i] for i in range(8)) and all(kept[i] for i in kept if i >= 10)
 
 
+def test_texts_are_returned_without_frequent_lines(make_documents, prose):
+    """Lines that differ only in digits, case and spaces are one; every other line stays as it is."""
+    menus = [f"  HOME  About page {i}\n\n" if i % 2 else f"home about\tPage {i}\n\n" for i in range(10)]
+    rows = [(i, f"{menu}{prose(i, 30)}\n {i} \n", "a") for i, menu in enumerate(menus)]
+    rows += [(20, f"{menus[0]}x", "b"), (21, None, "a"), (22, "", None), (23, "\n\n", "a")]
+    found = {r.doc_id: r.text_left for r in apply_line_rules(make_documents(rows)).collect()}
+    assert found == {**{i: f"\n{prose(i, 30)}\n" for i in range(10)}, 20: f"{menus[0]}x", 21: "", 22: "", 23: "\n\n"}
+
+
 def test_line_limit_follows_the_size_of_the_host(make_documents, prose):
     """A line that all pages of a small host share goes; one in a hundredth of a large host's texts stays."""
     menu = "Home About us Contact page 1 All rights reserved by this site"
