@@ -181,8 +181,11 @@ def _keep(relation: DataFrame, read: Callable, frequent: np.ndarray) -> DataFram
     return relation.mapInArrow(kept, _RELATION)
 
 
-def _phrase_counts(relation: DataFrame, together: int = 1_000_000) -> DataFrame:
-    """Exact counts. A task adds up its blocks before Spark adds up the tasks, some ``together`` phrases at a time."""
+def _task_counts(relation: DataFrame, together: int) -> DataFrame:
+    """How often each task met each phrase (``lang, phrase, n``), in one task a core.
+
+    A task adds up its blocks, and holds up to about ``together`` phrases for that. More tasks would each count
+    the same phrases again, so that the rows would grow with the phrases and with the tasks."""
     names = ["lang", "phrase", "n"]
 
     def added(blocks: list[pa.Table]) -> pa.Table:
@@ -196,14 +199,22 @@ def _phrase_counts(relation: DataFrame, together: int = 1_000_000) -> DataFrame:
                 held.append(pa.table([pa.repeat(lang, len(numbers)), phrases.values, pa.array(numbers)], names))
                 if sum(map(len, held)) > together:
                     held = [added(held)]
-                    # Adding up pays as long as it leaves room for more blocks.
+                    # Adding up pays as long as it leaves room for more blocks. The rarer half makes room, as later
+                    # blocks hold few of its phrases.
                     if len(held[0]) > together // 2:
-                        yield from held.pop().to_batches()
+                        frequent = pc.greater(held[0]["n"], pc.approximate_median(held[0]["n"]))
+                        yield from held[0].filter(pc.invert(frequent)).to_batches()
+                        held = [held[0].filter(frequent)]
         if held:
             yield from added(held).to_batches()
 
-    return (relation.select("lang", "phrases", "items").mapInArrow(counts, "lang string, phrase string, n long")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
+    return (relation.select("lang", "phrases", "items").coalesce(relation.sparkSession.sparkContext.defaultParallelism)
+            .mapInArrow(counts, "lang string, phrase string, n long"))
+
+
+def _phrase_counts(relation: DataFrame, together: int = 1_000_000) -> DataFrame:
+    """Exact counts: those of the tasks, added up."""
+    return _task_counts(relation, together).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(documents: DataFrame, longest: int = 4, least: int = 30,

@@ -86,5 +86,24 @@ def test_hashes_are_counted_in_few_rows():
     assert counts == {h: 2 if i < 20000 else 1 for i, h in enumerate(words.hashes.view(np.int64))}
 
 
+@pytest.fixture
+def blocks(spark):
+    """40 blocks in as many partitions, all with 50 frequent words and each with 10 of its own."""
+    texts = [(" ".join([f"w{i}" for i in range(50)] * 3 + [f"own{block}x{i}" for i in range(10)]),) for block in range(40)]
+    documents = spark.createDataFrame(texts, "text string").repartition(40).selectExpr("'en' as lang", "cast(text as binary) as text")
+    everything = np.full(module.FILTER_BITS // 8, 255, np.uint8)
+    return module._keep(documents, lambda batches: module._read_texts(batches, 100), everything)
+
+
+def test_rows_of_the_count_do_not_grow_with_the_partitions(spark, blocks):
+    assert module._task_counts(blocks, 10_000).count() <= 50 * spark.sparkContext.defaultParallelism + 400
+
+
+@pytest.mark.parametrize("together", [1, 70, 150, 10_000])
+def test_counts_stay_exact_where_few_phrases_are_held(blocks, together):
+    expected = {f"w{i}": 120 for i in range(50)} | {f"own{block}x{i}": 1 for block in range(40) for i in range(10)}
+    assert {r.phrase: r.n for r in module._phrase_counts(blocks, together).collect()} == expected
+
+
 def test_no_documents_give_no_phrases(documents):
     assert collocations(documents.limit(0)).collect() == []
