@@ -34,9 +34,9 @@ MART_COLUMNS = [
     "vph_pct_in_category", "vph_pct_in_channel", "is_trending", "trending_reason",
 ]
 
-# What the percentiles, the flag and the reason are worked out from.
-SCORED_BY = {"video_id", "category_id", "channel_id", "age_bucket", "views_per_hour", "engagement_ratio_raw", "view_count",
-             "is_short", "yt_trending_seen"}
+# What the percentiles and the reason are worked out from.
+RANKED_BY = {"category_id", "channel_id", "age_bucket", "views_per_hour"}
+REASONED_BY = {"engagement_ratio_raw", "view_count", "is_short", "yt_trending_seen"}
 
 HOURS_MICROS = 3_600_000_000
 
@@ -98,20 +98,22 @@ def _floor_by_bucket(floors: dict[str, int]) -> Column:
             .otherwise(F.lit(floors["7d_plus"])))
 
 
-def trending_flag() -> Column:
-    """Cohort percentile, engagement, velocity and view floors, all required."""
+def above_floors() -> Column:
+    """Engagement, velocity and view floors, all required of a trending video."""
     short = F.col("is_short")
     vph_floor = F.when(short, _floor_by_bucket(rules.VELOCITY_FLOORS[True])).otherwise(
         _floor_by_bucket(rules.VELOCITY_FLOORS[False]))
     view_floor = F.when(short, F.lit(rules.VIEW_FLOORS[True])).otherwise(F.lit(rules.VIEW_FLOORS[False]))
-    flag = (
-        ((F.col("vph_pct_in_category") >= rules.CATEGORY_PERCENTILE_FLOOR)
-         | (F.col("vph_pct_in_channel") >= rules.CHANNEL_PERCENTILE_FLOOR))
-        & (F.col("engagement_ratio_raw") >= rules.TRENDING_MIN_RATIO)
-        & (F.col("views_per_hour") >= vph_floor)
-        & (F.col("view_count") >= view_floor)
-    )
-    return F.coalesce(flag, F.lit(False))
+    return F.coalesce((F.col("engagement_ratio_raw") >= rules.TRENDING_MIN_RATIO)
+                      & (F.col("views_per_hour") >= vph_floor)
+                      & (F.col("view_count") >= view_floor), F.lit(False))
+
+
+def trending_flag(floors: Column | None = None) -> Column:
+    """A high percentile in one of the cohorts, for a video above all floors. ``floors`` is ``above_floors`` if worked out before."""
+    return (above_floors() if floors is None else floors) & F.coalesce(
+        (F.col("vph_pct_in_category") >= rules.CATEGORY_PERCENTILE_FLOOR)
+        | (F.col("vph_pct_in_channel") >= rules.CHANNEL_PERCENTILE_FLOOR), F.lit(False))
 
 
 def trending_reason() -> Column:
@@ -132,14 +134,17 @@ def score(enriched: DataFrame, within: Sequence[str] = (), keep: Sequence[str] =
     """Add both cohort percentiles, the flag and the reason. Cohorts are split further by the columns in ``within``.
 
     Ranking reads the rows several times, so they are written to the shared folder first: raw documents are parsed once.
-    Of the mart only ``columns`` are returned, and others are neither stored nor exchanged."""
-    needed = [name for name in MART_COLUMNS[:-4] if name in SCORED_BY.union(columns)]
-    rows = stored(enriched.select(*needed, *within, *keep), "enriched")
+    Of the mart only ``columns`` are returned, and others are neither stored nor exchanged: two bytes of a hash
+    tell videos apart, and one flag stands for all floors."""
+    reason = {"trending_reason": trending_reason()} if "trending_reason" in columns else {}
+    read = RANKED_BY.union(columns, REASONED_BY if reason else ())
+    rows = stored(enriched.select(*[name for name in MART_COLUMNS[:-4] if name in read], *within, *keep,
+                                  above_floors().alias("__above"), (F.xxhash64("video_id") % 1024).cast("short").alias("__deal")), "enriched")
     ranked = cohort_percent_rank(rows, ("category_id", "age_bucket", *within), "views_per_hour", "vph_pct_in_category",
-                                 deal_by=["video_id"])
+                                 deal_by=["__deal"])
     ranked = cohort_percent_rank(ranked, ("channel_id", "age_bucket", *within), "views_per_hour", "vph_pct_in_channel", rows,
-                                 deal_by=["video_id"])
-    scored = ranked.withColumns({"is_trending": trending_flag(), "trending_reason": trending_reason()})
+                                 deal_by=["__deal"])
+    scored = ranked.withColumns({"is_trending": trending_flag(F.col("__above")), **reason})
     return scored.select(*columns, *within, *keep)
 
 

@@ -36,22 +36,24 @@ def week_before(value: str, keys: list[str]) -> Column:
 # --- scored observations ------------------------------------------------------
 
 def weekly_observations(raw: DataFrame, snaps: DataFrame, source: str = "youtube",
-                        columns: Sequence[str] = MART_COLUMNS) -> DataFrame:
+                        columns: Sequence[str] = MART_COLUMNS, keep: Sequence[str] = ("observed_at",)) -> DataFrame:
     """The feature mart as it stood at each video's last snapshot of each week.
 
     Counters and age come from the snapshot, all else from the stored document.
     Percentiles compare observations of the same week. Adds ``week`` and
-    ``observed_at`` to the mart's columns, or to those named in ``columns``."""
+    those in ``keep`` to the mart's columns, or to those named in ``columns``."""
     newest = F.max(F.struct("fetched_at", "view_count", "id", "like_count", "comment_count")).alias("s")
     last = (snaps.where((F.col("source") == source) & F.col("view_count").isNotNull())
-            .groupBy(F.col("external_id").alias("video_id"), week_of(F.col("fetched_at")).alias("week")).agg(newest))
-    counters = {name: F.coalesce(F.col(f"s.{name}"), F.lit(0)) for name in ("view_count", "like_count", "comment_count")}
+            .groupBy(F.col("external_id").alias("video_id"), week_of(F.col("fetched_at")).alias("week")).agg(newest)
+            # The week follows from the time, so the exchange for the join does without it.
+            .select("video_id", F.col("s.fetched_at").alias("observed_at"), "s.view_count", "s.like_count", "s.comment_count"))
+    counters = {name: F.coalesce(name, F.lit(0)) for name in ("view_count", "like_count", "comment_count")}
     videos = stage_videos(raw, source=source).where("channel_id is not null and published_at is not null")
     observed = videos.drop(*counters).join(last, "video_id").withColumns({
-        **counters, "observed_at": F.col("s.fetched_at"),
+        **counters, "week": week_of(F.col("observed_at")),
         "engagement_ratio_raw": metrics.engagement_ratio(*counters.values()),
         "engagement_rate": metrics.engagement_rate(*counters.values())})
-    return score(enrich(observed, F.col("observed_at"), keep=["week", "observed_at"]), within=["week"], keep=["observed_at"], columns=columns)
+    return score(enrich(observed, F.col("observed_at"), keep=["week", *keep]), within=["week"], keep=keep, columns=columns)
 
 
 def channel_velocity_trend(observations: DataFrame) -> DataFrame:

@@ -67,6 +67,17 @@ def test_observations_store_only_the_columns_asked_for(spark, data_dir):
     assert "description" not in stored_columns and "title" not in stored_columns
 
 
+def test_velocity_stores_no_more_than_it_reads(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    raw, snaps = tables.raw_content(spark, root), tables.snapshots(spark, root)
+    columns = ["channel_id", "views_per_hour", "is_trending"]
+    narrow = trends.weekly_observations(raw, snaps, columns=columns, keep=[])
+    assert narrow.columns == [*columns, "week"]
+    assert sorted(narrow.collect(), key=str) == sorted(trends.weekly_observations(raw, snaps).select(*narrow.columns).collect(), key=str)
+    plan = narrow._jdf.queryExecution().analyzed().toString()
+    assert not [name for name in ("video_id", "observed_at", "view_count", "engagement_ratio_raw", "yt_trending_seen") if name in plan]
+
+
 def test_gain_of_the_week_after(observed):
     gains = {r.video_id: r for r in trends.observation_gains(*observed).collect()}
     # The snapshot of 12 August lies more than seven days after a's observation, that of 11 August exactly seven.
